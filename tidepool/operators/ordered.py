@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # How the running value of a kind is built from its per-row input, per-block totals and carries.
-_ROW_FN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-_CARRY_FN = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
+_ROW_FN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "last": lambda c: F.last(c, ignorenulls=True)}
+_CARRY_FN = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "last": lambda c: F.last(c, ignorenulls=True)}
 
 
 def _combine(kind: str, local: Column, carry: Column) -> Column:
@@ -34,17 +34,11 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
         return F.when(local.isNull(), carry).when(carry.isNull(), local).otherwise(local + carry)
     if kind == "max":
         return F.greatest(local, carry)
+    if kind == "last":
+        return F.coalesce(local, carry)
     return F.least(local, carry)
 
 
-def _keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -55,8 +49,9 @@ def running_aggregates(
 ) -> DataFrame:
     """Add running aggregates per key along ``order`` (inclusive of the current row).
 
-    ``aggs`` lists ``(output_name, kind, column)`` with kind one of sum, count, max, min; nulls are
-    skipped as in SQL aggregates (a running sum over only nulls is null).  With ``with_previous``
+    ``aggs`` lists ``(output_name, kind, column)`` with kind one of sum, count, max, min, last (the
+    latest non-null value); nulls are skipped as in SQL aggregates (a running sum over only nulls
+    is null).  With ``with_previous``
     each output also gets ``<name>_prev``: the value after the previous row of the key (null for a
     key's first row).  ``order`` must be unique within a key for a deterministic result.
     """
@@ -76,8 +71,15 @@ def running_aggregates(
             *[F.lag(f"_loc_{name}").over(in_block).alias(f"_lag_{name}") for name, _, _ in aggs],
         )
 
+    order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+
+    def block_total(kind: str, col: Column) -> Column:
+        if kind == "last":
+            return F.max_by(col, F.when(col.isNotNull(), order_struct))
+        return _ROW_FN[kind](col)
+
     per_block = staged.groupBy(*keys, "_blk").agg(
-        *[_ROW_FN[kind](F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, kind, _ in aggs]
+        *[block_total(kind, F.col(f"_in_{name}")).alias(f"_tot_{name}") for name, kind, _ in aggs]
     )
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(
@@ -87,11 +89,9 @@ def running_aggregates(
     )
     carry = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col("_blk").alias("_cblk"), *[f"_car_{n}" for n, _, _ in aggs])
 
-    cond = None
+    cond = local["_blk"] == carry["_cblk"]
     for k in keys:
-        part = local[k].eqNullSafe(carry[f"_ck_{k}"])
-        cond = part if cond is None else cond & part
-    cond = cond & (local["_blk"] == carry["_cblk"])
+        cond = cond & local[k].eqNullSafe(carry[f"_ck_{k}"])
     joined = local.join(carry, cond, "inner")
 
     outputs = []
