@@ -170,15 +170,13 @@ def user_events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events")
 
 
-# CSV writing options: keep spaces, quote with double quotes and double inner quotes, write a
-# null as an empty unquoted field and an empty string as a quoted empty field.
+# CSV writing options: keep spaces, quote with double quotes and double inner quotes.  Spark
+# writes a null as an empty unquoted field and an empty string as a quoted empty field.
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
 }
 
 
