@@ -175,3 +175,30 @@ def test_round_trips(spark, odd_dir, log):
     assert len(avro) == len(names)
     for r in avro:
         assert decode_record(bytes(r["value"])) == (r["seq"], names[r["seq"]]) and r["decoded"] == names[r["seq"]]
+
+
+@pytest.mark.parametrize("block", [1 << 20, 61])
+def test_timer_totals(spark, odd_dir, log, block):
+    two = dt.timedelta(seconds=2)
+    top = None
+    totals = defaultdict(float)
+    pending = {}
+    fired = {}
+    for r in log:
+        totals[r["name"]] += r["price"] or 0.0
+        top = r["ts"] if top is None else max(top, r["ts"])
+        wm = top - two - dt.timedelta(milliseconds=1)
+        key = (r["name"], r["ts"] + two)
+        if key not in fired and key not in pending:
+            pending[key] = True
+        for k in [k for k in pending if k[1] <= wm]:
+            fired[k] = totals[k[0]]
+            del pending[k]
+    for k in pending:
+        fired[k] = totals[k[0]]
+    from tidepool.plans.purchases import timer_firings
+
+    got = {(r["name"], r["timer_time"]): r["total"] for r in rows_of(timer_firings(P.purchases(spark, odd_dir), block=block, value_block_seconds=600))}
+    assert set(got) == set(fired)
+    for k, v in fired.items():
+        assert close(got[k], v, 1e-9), k

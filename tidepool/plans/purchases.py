@@ -263,3 +263,52 @@ def purchases_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Avro-encode (seq, name) of every purchase as message values and decode them back."""
     encoded = purchases(spark, data_dir).select("seq", to_avro_seq_name("seq", "name").alias("value"))
     return encoded.select("seq", "value", from_avro_seq_name("value")["name"].alias("decoded"))
+
+
+MAX_SEQ = 9223372036854775807
+
+
+def timer_firings(df: DataFrame, delay_seconds: int = 2, block: int = SEQ_BLOCK, value_block_seconds: int = HOUR_BLOCK) -> DataFrame:
+    """Event-time timers: each purchase asks for a timer at ts + delay for its buyer.
+
+    In arrival order the watermark after a purchase is the largest ts so far minus the delay and
+    1 ms.  A distinct (buyer, timer time) fires right after the first purchase, at or after the one
+    that asked for it, whose watermark reaches the timer time; timers still waiting fire at the end
+    of input.  Each firing reports the buyer's total over the purchases processed until then.
+
+    Everything is expressed as blocked running aggregates: the watermark is a running maximum in
+    arrival order; the firing purchase of a timer is a running minimum over watermark steps taken
+    in descending time; the total is a running sum per buyer in arrival order.
+    """
+    delay = F.expr(f"INTERVAL {delay_seconds} SECONDS") + F.expr("INTERVAL 1 MILLISECOND")
+    base = df.select("seq", "name", "ts", F.coalesce(_price(), F.lit(0.0)).alias("_p"))
+
+    marks = running_aggregates(base, [], ["seq"], [("_top", "max", "ts")], seq_block("seq", block), with_previous=True)
+    steps = marks.where(F.col("_top_prev").isNull() | (F.col("_top") > F.col("_top_prev"))).select(
+        (F.col("_top") - delay).alias("_at"), F.col("seq").alias("_s"), F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("long").alias("_ask")
+    )
+    timers = base.groupBy("name", (F.col("ts") + F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_at")).agg(F.min("seq").alias("_ask"))
+    probes = timers.select("_at", F.lit(None).cast("long").alias("_s"), F.lit(1).alias("_kind"), "name", "_ask")
+    both = steps.unionByName(probes).withColumn("_neg", -F.unix_micros("_at"))
+    scanned = running_aggregates(
+        both,
+        [],
+        ["_neg", "_kind"],
+        [("_first", "min", "_s")],
+        F.floor(F.col("_neg") / F.lit(value_block_seconds * 1_000_000)).cast("long"),
+    )
+    fired = scanned.where(F.col("_kind") == 1).select(
+        "name",
+        F.col("_at").alias("timer_time"),
+        F.when(F.col("_first").isNull(), F.lit(MAX_SEQ)).otherwise(F.greatest("_ask", "_first")).alias("seq"),
+        F.lit(1).alias("_kind"),
+        F.lit(0.0).alias("_p"),
+    )
+    buys = base.select("name", F.lit(None).cast("timestamp").alias("timer_time"), "seq", F.lit(0).alias("_kind"), "_p")
+    totals = running_aggregates(buys.unionByName(fired), ["name"], ["seq", "_kind"], [("total", "sum", "_p")], seq_block("seq", block))
+    return totals.where(F.col("_kind") == 1).select("name", "timer_time", "total")
+
+
+def purchases_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every distinct (buyer, ts + 2 s) timer, the buyer's total when the timer fires."""
+    return timer_firings(purchases(spark, data_dir))
