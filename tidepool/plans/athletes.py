@@ -113,12 +113,16 @@ def athletes_partition_rewrite(spark: SparkSession, data_dir: str, max_records_p
     """
     catalog = Catalog(spark, job_dir(spark, "athletes-layout"))
     rows = roster(spark, data_dir).withColumn(PART_CODE, encoded(F.col("countryOfOriginCode")))
-    catalog.create_if_missing(TABLE, rows, partition_by=[PART_CODE], sort_by=["countryOfOriginCode"])
+    catalog.create_if_missing(TABLE, rows, partition_by=[PART_CODE], sort_by=["countryOfOriginCode", "competitorId"])
     old = catalog.read(TABLE, schema=f"{SCHEMA}, {PART_CODE} string")
 
     rewritten = old.withColumn("name_prefix", name_prefix(F.col("firstName"))).withColumn(PART_PREFIX, encoded(F.col("name_prefix")))
     catalog.replace(
-        TABLE, rewritten, partition_by=[PART_CODE, PART_PREFIX], sort_by=["countryOfOriginCode"], max_records_per_file=max_records_per_file
+        TABLE,
+        rewritten,
+        partition_by=[PART_CODE, PART_PREFIX],
+        sort_by=["countryOfOriginCode", "competitorId"],
+        max_records_per_file=max_records_per_file,
     )
     table = catalog.read(TABLE, schema=f"{SCHEMA}, name_prefix string, {PART_CODE} string, {PART_PREFIX} string")
     return table.groupBy("countryOfOriginCode", "name_prefix").agg(F.count(F.lit(1)).alias("rows"))

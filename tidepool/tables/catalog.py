@@ -83,10 +83,15 @@ class Catalog:
         version = self._next_version(table)
         writer_df = df
         if partition_by:
-            writer_df = writer_df.repartition(*partition_by)
-        if sort_by:
+            # Range-partition on the layout columns, then the sort columns: each task writes a
+            # contiguous run of partition values (few files), and a partition value holding a
+            # large share of the rows is split over several tasks instead of one.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer_df = writer_df.repartitionByRange(tasks, *partition_by, *[c for c in sort_by if c not in partition_by])
+            writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_by)
+        elif sort_by:
             writer_df = writer_df.sortWithinPartitions(*sort_by)
-        writer = writer_df.write.mode("errorifexists")
+        writer = writer_df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
