@@ -126,3 +126,24 @@ def athletes_partition_rewrite(spark: SparkSession, data_dir: str, max_records_p
     )
     table = catalog.read(TABLE, schema=f"{SCHEMA}, name_prefix string, {PART_CODE} string, {PART_PREFIX} string")
     return table.groupBy("countryOfOriginCode", "name_prefix").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+COUNTRY_COUNTS_SQL = """SELECT countryOfOriginCode, COUNT(*) AS rows, COUNT(DISTINCT competitorId) AS athletes
+FROM athlete_roster GROUP BY countryOfOriginCode"""
+DELETE_COUNTRY_SQL = "SELECT * FROM athlete_roster WHERE countryOfOriginCode IS DISTINCT FROM 'FR'"
+BRANCH_DELETE_MERGE_SQL = """SELECT COUNT(*) AS total_main,
+  COUNT(*) FILTER (WHERE countryOfOriginCode IS DISTINCT FROM 'FR') AS total_branch,
+  COUNT(*) AS total_main_before_merge,
+  COUNT(*) FILTER (WHERE countryOfOriginCode IS DISTINCT FROM 'FR') AS total_main_after_merge
+FROM athlete_roster"""
+PARTITION_REWRITE_SQL = """SELECT countryOfOriginCode, substr(firstName, 1, 1) AS name_prefix, COUNT(*) AS rows
+FROM athlete_roster GROUP BY ALL"""
+LOAD_TABLE_SQL = "SELECT * FROM athlete_roster"
+
+REFERENCE_SQL = {
+    "athletes_country_counts": (athletes_country_counts, COUNTRY_COUNTS_SQL),
+    "athletes_delete_country": (athletes_delete_country, DELETE_COUNTRY_SQL),
+    "athletes_branch_delete_merge": (athletes_branch_delete_merge, BRANCH_DELETE_MERGE_SQL),
+    "athletes_partition_rewrite": (athletes_partition_rewrite, PARTITION_REWRITE_SQL),
+}

@@ -244,3 +244,67 @@ def contacts_index_static(spark: SparkSession, data_dir: str) -> DataFrame:
 def contacts_index_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts as keyed documents in one index per lower-cased country; null countries skipped."""
     return _write_index(spark, contact_documents(spark, data_dir), "index-by-country")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+CONTACT_FIELDS_SQL = """
+WITH c AS (SELECT DISTINCT id, data FROM contact_records),
+p AS (SELECT id, data, COALESCE(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, FALSE) AS obj FROM c),
+f AS (SELECT id, data, obj,
+  CASE WHEN obj AND json_type(data, '$.name') = 'VARCHAR' THEN json_extract_string(data, '$.name') END AS name,
+  CASE WHEN obj AND json_type(data, '$.tel') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(data, '$.tel') AS BIGINT)
+       WHEN obj AND json_type(data, '$.tel') = 'VARCHAR' AND regexp_full_match(json_extract_string(data, '$.tel'), '[0-9]+')
+       THEN TRY_CAST(json_extract_string(data, '$.tel') AS BIGINT) END AS tel,
+  CASE WHEN obj AND json_type(data, '$.addr.country') = 'VARCHAR' THEN json_extract_string(data, '$.addr.country') END AS country,
+  CASE WHEN obj AND json_type(data, '$.addr.city') = 'VARCHAR' THEN json_extract_string(data, '$.addr.city') END AS city
+FROM p)
+"""
+
+JSON_FIELDS_SQL = CONTACT_FIELDS_SQL + "SELECT id, country FROM f"
+PARSE_LATERAL_SQL = CONTACT_FIELDS_SQL + "SELECT id, name, tel, country FROM f WHERE obj"
+TEL_INCREMENT_FILTER_SQL = CONTACT_FIELDS_SQL + "SELECT id, name, tel + 1 AS tel, country FROM f WHERE contains(country, 'land')"
+ID_LABEL_SQL = CONTACT_FIELDS_SQL + "SELECT CAST(id AS VARCHAR) || '_' || name AS id, data FROM f"
+JOIN_AGES_SQL = "SELECT c.id, c.data, a.id AS r_id, a.age FROM (SELECT DISTINCT id, data FROM contact_records) c JOIN contact_ages a ON c.id = a.id"
+NAME_SPLIT_SQL = CONTACT_FIELDS_SQL + """, s AS (SELECT id, string_split(name, 'i') AS parts FROM f WHERE name IS NOT NULL)
+SELECT id, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS token FROM s"""
+DISTINCT_COUNTRIES_SQL = CONTACT_FIELDS_SQL + "SELECT DISTINCT country FROM f"
+COUNTRY_STATS_SQL = CONTACT_FIELDS_SQL + "SELECT country, COUNT(*) AS contacts, MAX(tel) AS max_tel FROM f GROUP BY country"
+COUNTRY_CHANGELOG_SQL = CONTACT_FIELDS_SQL + """, r AS (
+  SELECT id, country,
+    COUNT(*) OVER w AS cnt, MAX(tel) OVER w AS max_tel,
+    COUNT(*) OVER wp AS cnt_prev, MAX(tel) OVER wp AS max_tel_prev
+  FROM f WINDOW w AS (PARTITION BY country ORDER BY id ROWS UNBOUNDED PRECEDING),
+                wp AS (PARTITION BY country ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT id, '+I' AS op, country, cnt, max_tel FROM r WHERE cnt = 1
+UNION ALL SELECT id, '-U', country, cnt_prev, max_tel_prev FROM r WHERE cnt > 1
+UNION ALL SELECT id, '+U', country, cnt, max_tel FROM r WHERE cnt > 1"""
+RUNNING_TEL_SUM_SQL = CONTACT_FIELDS_SQL + """SELECT id, country,
+  CAST(SUM(COALESCE(tel, 0)) OVER (PARTITION BY country ORDER BY id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_tel FROM f"""
+COUNTRY_UDAF_SQL = CONTACT_FIELDS_SQL + "SELECT country, COUNT(*) AS cnt, CAST(COALESCE(SUM(tel), 0) AS BIGINT) AS total_tel FROM f GROUP BY country"
+TOP2_TEL_SQL = CONTACT_FIELDS_SQL + """, r AS (SELECT country, tel, ROW_NUMBER() OVER (PARTITION BY country ORDER BY tel DESC) AS rank
+  FROM f WHERE tel IS NOT NULL)
+SELECT country, CAST(rank AS INTEGER) AS rank, tel FROM r WHERE rank <= 2"""
+FLAT_MAP_CITIES_SQL = CONTACT_FIELDS_SQL + "SELECT id AS f0, city AS f1 FROM f WHERE obj"
+ROW_MAP_SQL = CONTACT_FIELDS_SQL + "SELECT id, country FROM f"
+DATA_LENGTH_SQL = "SELECT id, data, id + length(data) AS total FROM (SELECT DISTINCT id, data FROM contact_records)"
+MULTI_SINK_SQL = CONTACT_FIELDS_SQL + """SELECT 'first' AS route, id, data FROM f WHERE tel > 500
+UNION ALL SELECT 'second', id, data FROM f WHERE contains(data, 'land')"""
+
+REFERENCE_SQL = {
+    "contacts_json_fields": (contacts_json_fields, JSON_FIELDS_SQL),
+    "contacts_parse_lateral": (contacts_parse_lateral, PARSE_LATERAL_SQL),
+    "contacts_tel_increment_filter": (contacts_tel_increment_filter, TEL_INCREMENT_FILTER_SQL),
+    "contacts_id_label": (contacts_id_label, ID_LABEL_SQL),
+    "contacts_join_ages": (contacts_join_ages, JOIN_AGES_SQL),
+    "contacts_name_split": (contacts_name_split, NAME_SPLIT_SQL),
+    "contacts_distinct_countries": (contacts_distinct_countries, DISTINCT_COUNTRIES_SQL),
+    "contacts_country_stats": (contacts_country_stats, COUNTRY_STATS_SQL),
+    "contacts_country_changelog": (contacts_country_changelog, COUNTRY_CHANGELOG_SQL),
+    "contacts_running_tel_sum": (contacts_running_tel_sum, RUNNING_TEL_SUM_SQL),
+    "contacts_country_udaf": (contacts_country_udaf, COUNTRY_UDAF_SQL),
+    "contacts_top2_tel": (contacts_top2_tel, TOP2_TEL_SQL),
+    "contacts_flat_map_cities": (contacts_flat_map_cities, FLAT_MAP_CITIES_SQL),
+    "contacts_row_map": (contacts_row_map, ROW_MAP_SQL),
+    "contacts_data_length": (contacts_data_length, DATA_LENGTH_SQL),
+    "contacts_multi_sink": (contacts_multi_sink, MULTI_SINK_SQL),
+}

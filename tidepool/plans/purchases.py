@@ -312,3 +312,102 @@ def timer_firings(df: DataFrame, delay_seconds: int = 2, block: int = SEQ_BLOCK,
 def purchases_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every distinct (buyer, ts + 2 s) timer, the buyer's total when the timer fires."""
     return timer_firings(purchases(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+PURCHASES_SQL = "(SELECT DISTINCT * FROM purchase_log)"
+
+TUMBLE_SUM_SQL = f"""
+SELECT name, to_timestamp(floor(epoch_us(ts) / 5000000) * 5) AS window_start,
+       to_timestamp(floor(epoch_us(ts) / 5000000) * 5 + 5) AS window_end,
+       SUM(CAST(price AS DOUBLE)) AS total, COUNT(*) AS n
+FROM {PURCHASES_SQL} GROUP BY ALL
+"""
+
+SLIDE_SUM_SQL = f"""
+WITH w AS (
+  SELECT name, price, UNNEST(generate_series(CAST(floor((epoch_us(ts) - 5000000) / 2000000) AS BIGINT) + 1,
+                                             CAST(floor(epoch_us(ts) / 2000000) AS BIGINT))) AS k
+  FROM {PURCHASES_SQL})
+SELECT name, to_timestamp(k * 2) AS window_start, to_timestamp(k * 2 + 5) AS window_end,
+       SUM(CAST(price AS DOUBLE)) AS total, COUNT(*) AS n
+FROM w GROUP BY ALL
+"""
+
+SESSION_SUM_SQL = f"""
+WITH p AS (SELECT * FROM {PURCHASES_SQL}),
+m AS (SELECT *, MAX(ts) OVER (PARTITION BY name ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM p),
+f AS (SELECT *, SUM(CASE WHEN prev_max IS NULL OR ts > prev_max + INTERVAL 5 SECOND THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY name ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM m)
+SELECT name, MIN(ts) AS session_start, MAX(ts) + INTERVAL 5 SECOND AS session_end,
+       SUM(CAST(price AS DOUBLE)) AS total, COUNT(*) AS n
+FROM f GROUP BY name, sid
+"""
+
+SESSION_DYNAMIC_SQL = f"""
+WITH p AS (SELECT *, ts + to_minutes(CAST(1 + seq % 12 AS BIGINT)) AS fin FROM {PURCHASES_SQL}),
+m AS (SELECT *, MAX(fin) OVER (PARTITION BY name ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM p),
+f AS (SELECT *, SUM(CASE WHEN prev_end IS NULL OR ts > prev_end THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY name ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM m)
+SELECT name, MIN(ts) AS session_start, MAX(fin) AS session_end, COUNT(*) AS n
+FROM f GROUP BY name, sid
+"""
+
+OVER_MAX_SQL = f"""
+SELECT seq, name, ts, price,
+       MAX(price) OVER (PARTITION BY name ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS max_price
+FROM {PURCHASES_SQL}
+"""
+
+WINDOW_MEAN_SQL = f"""
+SELECT name, to_timestamp(floor(epoch_us(ts) / 5000000) * 5) AS window_start,
+       to_timestamp(floor(epoch_us(ts) / 5000000) * 5 + 5) AS window_end,
+       AVG(CAST(price AS DOUBLE)) AS mean_price
+FROM {PURCHASES_SQL} GROUP BY ALL
+"""
+
+RUNNING_TOTAL_SQL = f"""
+SELECT seq, name, SUM(COALESCE(CAST(price AS DOUBLE), 0)) OVER (PARTITION BY name ORDER BY seq ROWS UNBOUNDED PRECEDING) AS total
+FROM {PURCHASES_SQL}
+"""
+
+RUNNING_TOTAL_TTL_SQL = f"""
+WITH p AS (SELECT *, LAG(ts) OVER (PARTITION BY name ORDER BY seq) AS prev_ts FROM {PURCHASES_SQL}),
+f AS (SELECT *, SUM(CASE WHEN prev_ts IS NULL OR ts - prev_ts > INTERVAL 1 SECOND THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY name ORDER BY seq ROWS UNBOUNDED PRECEDING) AS seg FROM p)
+SELECT seq, name, SUM(COALESCE(CAST(price AS DOUBLE), 0)) OVER (PARTITION BY name, seg ORDER BY seq ROWS UNBOUNDED PRECEDING) AS total
+FROM f
+"""
+
+COUNT_WINDOW_SUM_SQL = f"""
+WITH p AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY name ORDER BY seq) - 1) // 2 AS window_index FROM {PURCHASES_SQL})
+SELECT name, window_index, MIN(seq) AS first_seq, MAX(seq) AS last_seq, SUM(CAST(price AS DOUBLE)) AS total
+FROM p GROUP BY name, window_index HAVING COUNT(*) = 2
+"""
+
+MAX_BY_BUYER_SQL = f"SELECT name, MAX(price) AS max_price, COUNT(*) AS purchases FROM {PURCHASES_SQL} GROUP BY name"
+
+TOTAL_CHANGELOG_SQL = f"""
+WITH p AS (SELECT name, seq, COALESCE(CAST(price AS DOUBLE), 0) AS pr FROM {PURCHASES_SQL}),
+r AS (SELECT *, SUM(pr) OVER (PARTITION BY name ORDER BY seq ROWS UNBOUNDED PRECEDING) AS t,
+             SUM(pr) OVER (PARTITION BY name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_prev,
+             ROW_NUMBER() OVER (PARTITION BY name ORDER BY seq) AS k FROM p)
+SELECT name, seq, '+I' AS op, t AS total FROM r WHERE k = 1
+UNION ALL SELECT name, seq, '-U', t_prev FROM r WHERE k > 1 AND pr <> 0
+UNION ALL SELECT name, seq, '+U', t FROM r WHERE k > 1 AND pr <> 0
+"""
+
+LATE_ROWS_SQL = f"""
+WITH p AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS watermark,
+                  to_timestamp(floor(epoch_us(ts) / 5000000) * 5 + 5) AS window_end FROM {PURCHASES_SQL})
+SELECT seq, name, ts, window_end, watermark FROM p WHERE window_end <= watermark
+"""
+
+DAILY_TOP_BUYERS_SQL = f"""
+WITH d AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, name, COALESCE(SUM(CAST(price AS DOUBLE)), 0) AS total, COUNT(*) AS n
+           FROM {PURCHASES_SQL} WHERE name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY total DESC, encode(name) ASC) AS rank FROM d)
+SELECT day, CAST(rank AS INTEGER) AS rank, name, total, n FROM r WHERE rank <= 10
+"""
+
+BATCH_ROUNDTRIP_SQL = "SELECT seq, ts, name, price FROM purchase_log"

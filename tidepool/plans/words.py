@@ -144,3 +144,25 @@ def generated_word_counts(spark: SparkSession, data_dir: str, seed: int = 7) ->
     return generated_word_ids(lines, seed).select(id_to_word(F.col("word_id")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+TOKENS_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM text_lines),
+t AS (SELECT file_name, line_no, list_filter(regexp_split_to_array(line, '[\s\p{Z}\x0b\x1c-\x1f\x85]+'), lambda x: x <> '') AS toks FROM l),
+o AS (SELECT file_name, line_no, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS word FROM t)
+"""
+WORD_COUNTS_SQL = TOKENS_SQL + "SELECT word, COUNT(*) AS count FROM o GROUP BY word"
+TOP_K_SQL = TOKENS_SQL + """, c AS (SELECT word, COUNT(*) AS count FROM o GROUP BY word)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM c ORDER BY count DESC, word LIMIT 20"""
+RUNNING_COUNTS_SQL = TOKENS_SQL + """SELECT file_name, line_no, pos, word,
+  COUNT(*) OVER (PARTITION BY word ORDER BY file_name, line_no, pos ROWS UNBOUNDED PRECEDING) AS count FROM o"""
+CHANGELOG_SQL = TOKENS_SQL + """, r AS (SELECT *, COUNT(*) OVER (PARTITION BY word ORDER BY file_name, line_no, pos ROWS UNBOUNDED PRECEDING) AS c FROM o)
+SELECT file_name, line_no, pos, 'INSERT' AS type, word, c AS count FROM r
+UNION ALL SELECT file_name, line_no, pos, 'DELETE', word, c - 1 FROM r WHERE c > 1"""
+
+REFERENCE_SQL = {
+    "word_top_k": (word_top_k, TOP_K_SQL),
+    "word_running_counts": (word_running_counts, RUNNING_COUNTS_SQL),
+    "word_count_changelog": (word_count_changelog, CHANGELOG_SQL),
+}
