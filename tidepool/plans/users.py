@@ -242,3 +242,78 @@ def enriched_user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 mi
     )
     enriched = enrich_with_latest(sessions, latest_countries(spark, data_dir))
     return enriched.select("userId", "session_start", "session_end", "countryCode", "countryName", "events")
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+USER_EVENTS_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(value) AS body FROM user_feed),
+mo AS (SELECT *, COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) AS ok FROM m),
+e AS (SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN json_extract_string(body, '$.userId') END AS userId,
+             CASE WHEN ok THEN json_extract_string(body, '$.countryCode') END AS countryCode
+      FROM mo WHERE ok),
+cm AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(value) AS body FROM country_feed),
+co AS (SELECT *, COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) AS ok FROM cm),
+ct AS (SELECT *, CASE WHEN ok THEN json_type(body, '$.countryCode') END AS code_type,
+              CASE WHEN ok THEN json_type(body, '$.countryName') END AS name_type,
+              CASE WHEN ok THEN json_type(body, '$.population') END AS pop_type FROM co),
+v AS (SELECT "partition", "offset", "timestamp", CASE WHEN ok THEN json_extract_string(body, '$.countryCode') END AS countryCode,
+             CASE WHEN name_type = 'VARCHAR' THEN json_extract_string(body, '$.countryName') END AS countryName,
+             CASE WHEN pop_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(body, '$.population') AS BIGINT) END AS population
+      FROM ct WHERE ok AND code_type = 'VARCHAR'),
+d AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY countryCode ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS k FROM v) WHERE k = 1)
+"""
+
+LATEST_DIM_SQL = USER_EVENTS_SQL + "SELECT countryCode, countryName, population, \"timestamp\" FROM d"
+ENRICH_SQL = USER_EVENTS_SQL + """SELECT e."partition", e."offset", e.userId, e.countryCode,
+  CASE WHEN d.countryCode IS NULL THEN 'Unknown' ELSE d.countryName END AS countryName,
+  CASE WHEN d.countryCode IS NULL THEN -1 ELSE d.population END AS countryPopulation
+FROM e LEFT JOIN d ON e.countryCode = d.countryCode"""
+ENRICH_UPDATING_SQL = USER_EVENTS_SQL + """, last_at AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY countryCode, "timestamp" ORDER BY "partition" DESC, "offset" DESC) AS j FROM v) WHERE j = 1)
+SELECT e."partition", e."offset", e."timestamp", e.userId, e.countryCode,
+  CASE WHEN x.countryCode IS NULL THEN 'Unknown' ELSE x.countryName END AS countryName,
+  CASE WHEN x.countryCode IS NULL THEN -1 ELSE x.population END AS countryPopulation
+FROM e ASOF LEFT JOIN last_at x ON e.countryCode = x.countryCode AND e."timestamp" >= x."timestamp\""""
+COUNTRY_HOURLY_SQL = USER_EVENTS_SQL + """, en AS (
+  SELECT e.*, CASE WHEN d.countryCode IS NULL THEN 'Unknown' ELSE d.countryName END AS countryName
+  FROM e LEFT JOIN d ON e.countryCode = d.countryCode)
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS window_start,
+       to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600 + 3600) AS window_end,
+       countryName, COUNT(*) AS events, COUNT(DISTINCT userId) AS users
+FROM en GROUP BY ALL"""
+DECODE_SQL = USER_EVENTS_SQL + "SELECT \"partition\", \"offset\", \"timestamp\", userId, countryCode FROM e"
+TUMBLE_COUNTS_SQL = USER_EVENTS_SQL + """SELECT userId, to_timestamp(floor(epoch_us("timestamp") / 300000000) * 300) AS window_start,
+  to_timestamp(floor(epoch_us("timestamp") / 300000000) * 300 + 300) AS window_end, COUNT(*) AS events
+FROM e WHERE userId IS NOT NULL GROUP BY ALL"""
+SLIDE_COUNTS_SQL = USER_EVENTS_SQL + """, w AS (SELECT userId, UNNEST(generate_series(
+    CAST(floor((epoch_us("timestamp") - 300000000) / 120000000) AS BIGINT) + 1, CAST(floor(epoch_us("timestamp") / 120000000) AS BIGINT))) AS k
+  FROM e WHERE userId IS NOT NULL)
+SELECT userId, to_timestamp(k * 120) AS window_start, to_timestamp(k * 120 + 300) AS window_end, COUNT(*) AS events FROM w GROUP BY ALL"""
+SESSION_COUNTS_SQL = USER_EVENTS_SQL + """, m2 AS (SELECT *, MAX("timestamp") OVER (PARTITION BY userId ORDER BY "timestamp", "partition", "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM e WHERE userId IS NOT NULL),
+f AS (SELECT *, SUM(CASE WHEN prev_max IS NULL OR "timestamp" > prev_max + INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+      OVER (PARTITION BY userId ORDER BY "timestamp", "partition", "offset" ROWS UNBOUNDED PRECEDING) AS sid FROM m2)
+SELECT userId, MIN("timestamp") AS session_start, MAX("timestamp") + INTERVAL 5 MINUTE AS session_end, COUNT(*) AS events
+FROM f GROUP BY userId, sid"""
+ENRICHED_SESSIONS_SQL = USER_EVENTS_SQL + """, m2 AS (SELECT *, MAX("timestamp") OVER (PARTITION BY userId ORDER BY "timestamp", "partition", "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM e WHERE userId IS NOT NULL),
+f AS (SELECT *, SUM(CASE WHEN prev_max IS NULL OR "timestamp" > prev_max + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+      OVER (PARTITION BY userId ORDER BY "timestamp", "partition", "offset" ROWS UNBOUNDED PRECEDING) AS sid FROM m2),
+s AS (SELECT userId, MIN("timestamp") AS session_start, MAX("timestamp") + INTERVAL 30 MINUTE AS session_end,
+             arg_max_null(countryCode, ("timestamp", "partition", "offset")) AS countryCode, COUNT(*) AS events
+      FROM f GROUP BY userId, sid)
+SELECT s.userId, s.session_start, s.session_end, s.countryCode,
+  CASE WHEN d.countryCode IS NULL THEN 'Unknown' ELSE d.countryName END AS countryName, s.events
+FROM s LEFT JOIN d ON s.countryCode = d.countryCode"""
+
+REFERENCE_SQL = {
+    "latest_country_dim": (latest_country_dim, LATEST_DIM_SQL),
+    "enrich_user_events": (enrich_user_events, ENRICH_SQL),
+    "enrich_user_events_updating": (enrich_user_events_updating, ENRICH_UPDATING_SQL),
+    "country_event_counts_hourly": (country_event_counts_hourly, COUNTRY_HOURLY_SQL),
+    "user_events_decode": (user_events_decode, DECODE_SQL),
+    "user_tumble_counts": (user_tumble_counts, TUMBLE_COUNTS_SQL),
+    "user_slide_counts": (user_slide_counts, SLIDE_COUNTS_SQL),
+    "user_session_counts": (user_session_counts, SESSION_COUNTS_SQL),
+    "enriched_user_sessions": (enriched_user_sessions, ENRICHED_SESSIONS_SQL),
+}
