@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import tokens
 from tidepool.operators.ordered import running_aggregates
+from tidepool.session import prepare
 from tidepool.sources.tables import table_path
 
 LINES = "text_lines"
@@ -19,6 +20,7 @@ LINE_BLOCK = 4096
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line table read with its declared schema; a repeated (file, line) is one line."""
+    prepare(spark)
     return spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES)).dropDuplicates(["file_name", "line_no"])
 
 
@@ -140,6 +142,7 @@ def id_to_word(word_id: Column) -> Column:
 
 def generated_word_counts(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     """Batch form of the generated word stream: counts of the words drawn for every line."""
+    prepare(spark)
     lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES))
     return generated_word_ids(lines, seed).select(id_to_word(F.col("word_id")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("count")

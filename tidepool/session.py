@@ -24,6 +24,7 @@ def build_session(app_name: str = "tidepool", master: str | None = None, partiti
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+    ship_package(spark)
     return spark
 
 
@@ -64,3 +65,35 @@ def default_parallelism(spark: SparkSession) -> int:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except Exception:
         return 200
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (user functions, pandas steps, state).
+
+    When the package is not installed on the workers, a zip of it is added to the context's
+    Python files once per context.  Clusters that install the package need nothing from this.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    _SHIPPED.add(id(sc))
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tidepool-py-"), "tidepool.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC session time and an importable package on workers."""
+    use_utc(spark)
+    ship_package(spark)

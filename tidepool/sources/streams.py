@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.session import prepare
 from tidepool.sources.tables import table_path
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
@@ -14,6 +15,7 @@ MESSAGE_SCHEMA = "topic string, partition int, offset bigint, key binary, value
 
 def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of a landed topic table, oldest first."""
+    prepare(spark)
     path = table_path(data_dir, name)
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)

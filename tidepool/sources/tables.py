@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.session import use_utc
+from tidepool.session import prepare
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,5 +17,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filters reach the Parquet scan because callers only select and filter
     declaratively on the returned frame.
     """
-    use_utc(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))

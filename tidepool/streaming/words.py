@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.words import LINES_SCHEMA, STREAM_WORDS, generated_word_ids, id_to_word, word_counts
+from tidepool.session import prepare
 from tidepool.streaming.versioned import version_writer
 
 
@@ -19,6 +20,7 @@ def word_count_file_stream(
     aggregation state, so a restarted query neither loses nor double-counts a file.  Each
     micro-batch writes the complete counts as a new version under ``output_dir``.
     """
+    prepare(spark)
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
@@ -35,6 +37,7 @@ def generated_word_stream(
     spark: SparkSession, lines_dir: str, output_dir: str, checkpoint: str, seed: int = 7, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Stream one generated word per line of the line table and keep running counts per word."""
+    prepare(spark)
     lines = (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
