@@ -23,6 +23,7 @@ CASES = {
     "purchases_late_rows": (purchases.purchases_late_rows, purchases.LATE_ROWS_SQL),
     "purchases_daily_top_buyers": (purchases.purchases_daily_top_buyers, purchases.DAILY_TOP_BUYERS_SQL),
     "purchases_batch_roundtrip": (purchases.purchases_batch_roundtrip, purchases.BATCH_ROUNDTRIP_SQL),
+    "purchases_on_time_window_sums": (purchases.purchases_on_time_window_sums, purchases.ON_TIME_WINDOW_SUMS_SQL),
 }
 for _mod in (athletes, contacts, users, words):
     CASES.update(getattr(_mod, "REFERENCE_SQL", {}))

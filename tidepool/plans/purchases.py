@@ -411,3 +411,19 @@ SELECT day, CAST(rank AS INTEGER) AS rank, name, total, n FROM r WHERE rank <= 1
 """
 
 BATCH_ROUNDTRIP_SQL = "SELECT seq, ts, name, price FROM purchase_log"
+
+
+def purchases_on_time_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer, 5-second tumbling window sums of the purchases that arrived on time under a
+    watermark 3 s behind the latest event time: what a streaming window sum reports once late
+    purchases are dropped."""
+    marked = late_purchases(purchases(spark, data_dir))
+    return _windowed(marked.filter(~F.col("late")), "5 seconds")
+
+
+ON_TIME_WINDOW_SUMS_SQL = f"""
+WITH p AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS watermark,
+                  to_timestamp(floor(epoch_us(ts) / 5000000) * 5 + 5) AS window_end FROM {PURCHASES_SQL})
+SELECT name, window_end - INTERVAL 5 SECOND AS window_start, window_end, SUM(CAST(price AS DOUBLE)) AS total, COUNT(*) AS n
+FROM p WHERE watermark IS NULL OR window_end > watermark GROUP BY ALL
+"""
