@@ -89,7 +89,9 @@ def running_aggregates(
     )
     carry = carry.select(*[F.col(k).alias(f"_ck_{k}") for k in keys], F.col("_blk").alias("_cblk"), *[f"_car_{n}" for n, _, _ in aggs])
 
-    cond = local["_blk"] == carry["_cblk"]
+    # Null-safe on the block too, so no not-null filter is inferred below the join: both branches
+    # then share their input plan and Spark reuses its exchanges instead of reading twice.
+    cond = local["_blk"].eqNullSafe(carry["_cblk"])
     for k in keys:
         cond = cond & local[k].eqNullSafe(carry[f"_ck_{k}"])
     joined = local.join(carry, cond, "inner")

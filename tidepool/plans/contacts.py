@@ -22,8 +22,8 @@ ID_BLOCK = 1 << 20
 
 
 def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per contact id (a repeated id is an exact copy)."""
-    return read_table(spark, data_dir, CONTACTS).dropDuplicates(["id"])
+    """One row per contact id: a repeated id is an exact copy, so identical rows are merged."""
+    return read_table(spark, data_dir, CONTACTS).distinct()
 
 
 def parsed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,13 @@ def _price():
     return F.col("price").cast("double")
 
 
-def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per purchase (rows sharing a seq are copies)."""
-    return read_table(spark, data_dir, PURCHASES).dropDuplicates(["seq"])
+def purchases(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("ts", "name", "price")) -> DataFrame:
+    """One row per purchase with ``seq`` and ``columns``.
+
+    Rows sharing a seq are identical copies, so identical (seq, columns) rows are merged: a hash
+    aggregate with a map-side partial step, reading only the columns the job needs.
+    """
+    return read_table(spark, data_dir, PURCHASES).select("seq", *columns).distinct()
 
 
 def _windowed(df: DataFrame, size: str, slide: str | None = None) -> DataFrame:
@@ -133,7 +137,7 @@ def running_totals(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
 
 def purchases_running_total(spark: SparkSession, data_dir: str, block: int = SEQ_BLOCK) -> DataFrame:
     """Per-buyer running total in arrival order, one row per purchase."""
-    return running_totals(purchases(spark, data_dir).select("seq", "name", "price"), block).select("seq", "name", "total")
+    return running_totals(purchases(spark, data_dir, ("name", "price")), block).select("seq", "name", "total")
 
 
 def purchases_running_total_ttl(spark: SparkSession, data_dir: str, ttl_seconds: float = 1.0, block: int = SEQ_BLOCK) -> DataFrame:
@@ -156,7 +160,7 @@ def purchases_running_total_ttl(spark: SparkSession, data_dir: str, ttl_seconds:
 
 def purchases_count_window_sum(spark: SparkSession, data_dir: str, size: int = 2, block: int = SEQ_BLOCK) -> DataFrame:
     """Sums over count windows of ``size`` consecutive purchases per buyer; incomplete tails dropped."""
-    base = purchases(spark, data_dir).select("seq", "name", "price")
+    base = purchases(spark, data_dir, ("name", "price"))
     numbered = running_aggregates(base, ["name"], ["seq"], [("_k", "count", F.lit(1))], seq_block("seq", block))
     return (
         numbered.withColumn("window_index", F.floor((F.col("_k") - 1) / F.lit(size)).cast("long"))
@@ -174,14 +178,14 @@ def purchases_count_window_sum(spark: SparkSession, data_dir: str, size: int = 2
 
 def purchases_max_by_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final largest price and purchase count per buyer."""
-    return purchases(spark, data_dir).groupBy("name").agg(
+    return purchases(spark, data_dir, ("name", "price")).groupBy("name").agg(
         F.max("price").alias("max_price"), F.count(F.lit(1)).alias("purchases")
     )
 
 
 def purchases_total_changelog(spark: SparkSession, data_dir: str, block: int = SEQ_BLOCK) -> DataFrame:
     """Each buyer's updating total as changes: ``+I`` first, then ``-U``/``+U`` pairs when it changes."""
-    base = purchases(spark, data_dir).select("seq", "name", F.coalesce(_price(), F.lit(0.0)).alias("_p"))
+    base = purchases(spark, data_dir, ("name", "price")).select("seq", "name", F.coalesce(_price(), F.lit(0.0)).alias("_p"))
     run = running_aggregates(base, ["name"], ["seq"], [("t", "sum", "_p")], seq_block("seq", block), with_previous=True)
     changes = (
         F.when(F.col("t_prev").isNull(), F.array(F.struct(F.lit("+I").alias("op"), F.col("t").alias("total"))))
@@ -261,7 +265,7 @@ def purchases_batch_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Avro-encode (seq, name) of every purchase as message values and decode them back."""
-    encoded = purchases(spark, data_dir).select("seq", to_avro_seq_name("seq", "name").alias("value"))
+    encoded = purchases(spark, data_dir, ("name",)).select("seq", to_avro_seq_name("seq", "name").alias("value"))
     return encoded.select("seq", "value", from_avro_seq_name("value")["name"].alias("decoded"))
 
 

@@ -15,11 +15,10 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 def unique_messages(frame: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Rows sharing a message id are identical copies, so any survivor is right.  ``dropDuplicates``
-    plans a hash aggregate with a map-side partial step, so copies are removed before the shuffle.
-    On a stream, pair it with a watermark to bound the state.
+    Rows sharing a message id are identical copies, so removing identical rows is enough; that is
+    a hash aggregate with a map-side partial step, so copies are removed before the shuffle.
     """
-    return frame.dropDuplicates(MESSAGE_ID)
+    return frame.distinct()
 
 
 def decoded_body(value: str | Column = "value") -> Column:
