@@ -129,7 +129,8 @@ def purchases_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
-    """Per buyer, in arrival order, the sum of non-null prices so far (0 before any)."""
+    """Per buyer, in arrival order, the sum of non-null prices so far (0 before any); extra
+    columns of ``df`` are kept."""
     staged = df.withColumn("_p", F.coalesce(_price(), F.lit(0.0)))
     out = running_aggregates(staged, ["name"], ["seq"], [("total", "sum", "_p")], seq_block("seq", block))
     return out.drop("_p")
@@ -146,8 +147,14 @@ def purchases_running_total_ttl(spark: SparkSession, data_dir: str, ttl_seconds:
     In arrival order, a purchase more than the TTL after the buyer's previous purchase restarts the
     total at its own price; a late purchase (earlier than the previous one) never restarts it.
     """
+    return expiring_totals(purchases(spark, data_dir), ttl_seconds, block).select("seq", "name", "total")
+
+
+def expiring_totals(df: DataFrame, ttl_seconds: float = 1.0, block: int = SEQ_BLOCK) -> DataFrame:
+    """Per buyer in arrival order, the total since the buyer's last restart (see
+    :func:`purchases_running_total_ttl`); extra columns of ``df`` are kept."""
     blk = seq_block("seq", block)
-    base = purchases(spark, data_dir).select("seq", "name", "ts", F.coalesce(_price(), F.lit(0.0)).alias("_p"))
+    base = df.withColumn("_p", F.coalesce(_price(), F.lit(0.0)))
     prev = running_aggregates(base, ["name"], ["seq"], [("_last_ts", "last", "ts")], blk, with_previous=True)
     gap_us = F.unix_micros("ts") - F.unix_micros("_last_ts_prev")
     flagged = prev.withColumn(
@@ -155,7 +162,7 @@ def purchases_running_total_ttl(spark: SparkSession, data_dir: str, ttl_seconds:
     ).drop("_last_ts", "_last_ts_prev")
     segments = running_aggregates(flagged, ["name"], ["seq"], [("_segment", "sum", "_restart")], blk)
     totals = running_aggregates(segments, ["name", "_segment"], ["seq"], [("total", "sum", "_p")], blk)
-    return totals.select("seq", "name", "total")
+    return totals.drop("_segment", "_p")
 
 
 def purchases_count_window_sum(spark: SparkSession, data_dir: str, size: int = 2, block: int = SEQ_BLOCK) -> DataFrame:

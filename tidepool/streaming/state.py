@@ -97,3 +97,72 @@ def expiring_total_stream(purchases: DataFrame, ttl_seconds: float = 1.0) -> Dat
         "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+# --- Per-key state kept as a table, updated once per micro-batch --------------------------------
+#
+# ``applyInPandasWithState`` calls Python once per key and micro-batch, which is costly when a
+# batch touches many keys.  The writer below keeps the same per-key state (a buyer's total, last
+# event time and last seq) as a versioned Parquet table instead, and applies each micro-batch with
+# native DataFrame operations:
+#
+# 1. the state rows of the keys present in the batch are added to the batch as "seed" rows placed
+#    before the batch's first purchase (their seq is the key's last seq, their price the total);
+# 2. the batch computation (running total, or total with expiry) runs over seeds and purchases,
+#    so each key continues from its state;
+# 3. the purchases' results are written under the batch id, and the last row per touched key
+#    replaces that key's state in the next state version.
+#
+# Outputs and state versions are named by batch id, so a batch replayed after a failure rewrites
+# the same files, and a restarted query continues from the last committed state version.
+
+
+def _latest_state(spark, state_root: str, before: int):
+    from pyspark.sql import functions as F
+
+    from tidepool.tables.upsert import finished_versions
+
+    versions = [v for v in finished_versions(spark, state_root) if v < before]
+    if not versions:
+        return spark.createDataFrame([], "name string, seq long, ts timestamp, total double")
+    return spark.read.parquet(f"{state_root}/v={versions[-1]:06d}").select("name", "seq", "ts", F.col("total"))
+
+
+def keyed_total_writer(output: str, state_root: str, compute):
+    """``foreachBatch`` writer applying ``compute`` (a frame of seq, name, ts, price -> the same
+    frame plus ``total``) per buyer with the buyer's state carried between micro-batches."""
+    from pyspark.sql import functions as F
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = _latest_state(spark, state_root, batch_id)
+        # Land the micro-batch first: the rest of the work then runs as an ordinary batch plan
+        # (with adaptive execution) over a table in the shared folder, and a replay rewrites it.
+        landed = f"{output}/_input/batch_id={batch_id}"
+        batch.select("seq", "name", "ts", F.col("price").cast("double").alias("price")).write.mode("overwrite").parquet(landed)
+        fresh = spark.read.parquet(landed).distinct()
+        last = state.select(F.col("name").alias("_sname"), F.col("seq").alias("_last"))
+        fresh = (
+            fresh.join(last, fresh["name"].eqNullSafe(last["_sname"]), "left")
+            .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+            .drop("_sname", "_last")
+            .withColumn("_seed", F.lit(False))
+        )
+        touched = fresh.select("name").distinct()
+        seeds = state.join(touched, state["name"].eqNullSafe(touched["name"]), "left_semi").select(
+            "seq", "name", "ts", F.col("total").alias("price"), F.lit(True).alias("_seed")
+        )
+        result = compute(fresh.unionByName(seeds)).persist()
+        try:
+            result.where(~F.col("_seed")).select("seq", "name", "total").write.mode("overwrite").parquet(
+                f"{output}/batch_id={batch_id}"
+            )
+            newest = result.groupBy("name").agg(F.max_by(F.struct("seq", "ts", "total"), F.col("seq")).alias("s")).select(
+                "name", "s.seq", "s.ts", "s.total"
+            )
+            kept = state.join(touched, state["name"].eqNullSafe(touched["name"]), "left_anti")
+            kept.unionByName(newest).write.mode("overwrite").parquet(f"{state_root}/v={batch_id:06d}")
+        finally:
+            result.unpersist()
+
+    return write
