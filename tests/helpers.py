@@ -1,4 +1,4 @@
-"""Shared test helpers: brute-force references in plain Python over the same tables."""
+"""Shared test helpers: brute-force versions in plain Python over the same tables."""
 
 from __future__ import annotations
 

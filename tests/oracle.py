@@ -1,4 +1,4 @@
-"""Compare a Spark job with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark job with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL must return the same rows as DuckDB running that SQL."""
+"""Every job that has expected-result SQL must return the same rows as DuckDB running that SQL."""
 
 import os
 import sys
@@ -26,12 +26,12 @@ CASES = {
     "purchases_on_time_window_sums": (purchases.purchases_on_time_window_sums, purchases.ON_TIME_WINDOW_SUMS_SQL),
 }
 for _mod in (athletes, contacts, users, words):
-    CASES.update(getattr(_mod, "REFERENCE_SQL", {}))
+    CASES.update(getattr(_mod, "EXPECTED_SQL", {}))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, scale)
     df = job(spark, data_dir)

@@ -128,7 +128,7 @@ def athletes_partition_rewrite(spark: SparkSession, data_dir: str, max_records_p
     return table.groupBy("countryOfOriginCode", "name_prefix").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 COUNTRY_COUNTS_SQL = """SELECT countryOfOriginCode, COUNT(*) AS rows, COUNT(DISTINCT competitorId) AS athletes
 FROM athlete_roster GROUP BY countryOfOriginCode"""
 DELETE_COUNTRY_SQL = "SELECT * FROM athlete_roster WHERE countryOfOriginCode IS DISTINCT FROM 'FR'"
@@ -141,7 +141,7 @@ PARTITION_REWRITE_SQL = """SELECT countryOfOriginCode, substr(firstName, 1, 1) A
 FROM athlete_roster GROUP BY ALL"""
 LOAD_TABLE_SQL = "SELECT * FROM athlete_roster"
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "athletes_country_counts": (athletes_country_counts, COUNTRY_COUNTS_SQL),
     "athletes_delete_country": (athletes_delete_country, DELETE_COUNTRY_SQL),
     "athletes_branch_delete_merge": (athletes_branch_delete_merge, BRANCH_DELETE_MERGE_SQL),

@@ -246,7 +246,7 @@ def contacts_index_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_index(spark, contact_documents(spark, data_dir), "index-by-country")
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 CONTACT_FIELDS_SQL = """
 WITH c AS (SELECT DISTINCT id, data FROM contact_records),
 p AS (SELECT id, data, COALESCE(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, FALSE) AS obj FROM c),
@@ -290,7 +290,7 @@ DATA_LENGTH_SQL = "SELECT id, data, id + length(data) AS total FROM (SELECT DIST
 MULTI_SINK_SQL = CONTACT_FIELDS_SQL + """SELECT 'first' AS route, id, data FROM f WHERE tel > 500
 UNION ALL SELECT 'second', id, data FROM f WHERE contains(data, 'land')"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "contacts_json_fields": (contacts_json_fields, JSON_FIELDS_SQL),
     "contacts_parse_lateral": (contacts_parse_lateral, PARSE_LATERAL_SQL),
     "contacts_tel_increment_filter": (contacts_tel_increment_filter, TEL_INCREMENT_FILTER_SQL),

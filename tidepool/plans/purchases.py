@@ -325,7 +325,7 @@ def purchases_timer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return timer_firings(purchases(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 PURCHASES_SQL = "(SELECT DISTINCT * FROM purchase_log)"
 
 TUMBLE_SUM_SQL = f"""

@@ -244,7 +244,7 @@ def enriched_user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 mi
     return enriched.select("userId", "session_start", "session_end", "countryCode", "countryName", "events")
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 USER_EVENTS_SQL = """
 WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", decode(value) AS body FROM user_feed),
 mo AS (SELECT *, COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) AS ok FROM m),
@@ -306,7 +306,7 @@ SELECT s.userId, s.session_start, s.session_end, s.countryCode,
   CASE WHEN d.countryCode IS NULL THEN 'Unknown' ELSE d.countryName END AS countryName, s.events
 FROM s LEFT JOIN d ON s.countryCode = d.countryCode"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "latest_country_dim": (latest_country_dim, LATEST_DIM_SQL),
     "enrich_user_events": (enrich_user_events, ENRICH_SQL),
     "enrich_user_events_updating": (enrich_user_events_updating, ENRICH_UPDATING_SQL),
