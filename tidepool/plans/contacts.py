@@ -72,7 +72,7 @@ def contacts_tel_increment_filter(spark: SparkSession, data_dir: str, needle: st
     return (
         parsed_contacts(spark, data_dir)
         .filter(F.col("country").contains(needle))
-        .select("id", "name", (F.col("tel") + 1).alias("tel"), "country")
+        .select("id", "name", F.try_add(F.col("tel"), F.lit(1).cast("long")).alias("tel"), "country")
     )
 
 
