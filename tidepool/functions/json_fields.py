@@ -47,3 +47,8 @@ def integer_field(parsed: Column, name: str) -> Column:
     """A field as bigint when it is a JSON integer or a string of digits, else null."""
     raw = parsed[name]
     return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
+
+
+def from_csv_value(value: Column, ddl: str) -> Column:
+    """Decode a CSV message value (double-quote quoting, doubled inner quotes) into a struct."""
+    return F.from_csv(value, ddl, {"quote": '"', "escape": '"', "nullValue": "\\N"})

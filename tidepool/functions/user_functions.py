@@ -76,3 +76,11 @@ class ContactCity:
         addr = doc.get("addr")
         city = addr.get("city") if isinstance(addr, dict) else None
         yield contact_id, city if isinstance(city, str) else None
+
+
+def register_functions(spark) -> None:
+    """Make the user functions callable from SQL: ``increment_tel(data)``, ``mentions_land(data)``
+    and the table function ``contact_city(id, data)``."""
+    spark.udf.register("increment_tel", increment_tel)
+    spark.udf.register("mentions_land", mentions_land)
+    spark.udtf.register("contact_city", ContactCity)

@@ -43,3 +43,33 @@ def once_per_message(stream: DataFrame, max_delay: str = "1 day") -> DataFrame:
     watermark lets Spark forget a message's key once the watermark has passed its time.
     """
     return stream.withWatermark("timestamp", max_delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+
+
+class ConnectorMissing(RuntimeError):
+    """Raised when a streaming connector's classes are not on the session's classpath."""
+
+
+def _connector_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> DataFrame:
+    try:
+        return spark.readStream.format(fmt).options(**options).load()
+    except Exception as exc:
+        if "DATA_SOURCE_NOT_FOUND" in str(exc) or "Failed to find data source" in str(exc):
+            raise ConnectorMissing(f"the '{fmt}' connector is not on the classpath; add its package to the session") from exc
+        raise
+
+
+def pulsar_topic_stream(spark: SparkSession, service_url: str, admin_url: str, topic: str, starting: str = "latest") -> DataFrame:
+    """Stream a Pulsar topic as a message frame (needs the Pulsar connector on the classpath)."""
+    from pyspark.sql import functions as F
+
+    raw = _connector_stream(
+        spark, "pulsar", {"service.url": service_url, "admin.url": admin_url, "topic": topic, "startingOffsets": starting}
+    )
+    return raw.select(
+        F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("__messageId").cast("string").alias("message_id"),
+        F.col("__key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.col("__publishTime").alias("timestamp"),
+    )

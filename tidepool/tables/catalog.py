@@ -159,3 +159,10 @@ class Catalog:
         """Expose the branch's tables as temporary views named after the tables."""
         for t in tables:
             self.read(t, branch).createOrReplaceTempView(t)
+
+
+def compact(catalog: Catalog, table: str, partition_by: Sequence[str] = (), max_records_per_file: int = 1_000_000, branch: str = "main", schema: str | None = None) -> int:
+    """Rewrite a table's data files under its current partitioning: the same rows in fewer,
+    larger files (at most ``max_records_per_file`` rows each)."""
+    current = catalog.read(table, branch, schema=schema)
+    return catalog.replace(table, current, branch, partition_by=partition_by, max_records_per_file=max_records_per_file)
