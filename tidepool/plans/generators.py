@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.contacts import text_at
 from tidepool.session import job_dir
 from tidepool.sinks.folders import write_topic_folder
-from tidepool.sources.generated import draw_from_pool, indexed_pool, random_digits, random_text, uniform_long
+from tidepool.sources.generated import draw_from_pool, indexed_pool, indexed_pools, random_digits, random_text, uniform_long
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import decoded_body, unique_messages
 
@@ -49,11 +49,16 @@ def _write_topic(spark: SparkSession, messages: DataFrame, job: str) -> DataFram
 def person_records(spark: SparkSession, data_dir: str, n: int = 20, seed: int = 1) -> DataFrame:
     """``n`` person messages with names, jobs and companies drawn from the person topic."""
     bodies = _object_bodies(spark, data_dir, "person_feed")
+    fields = ("name", "surname", "job", "company")
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(f).alias("field"), F.trim(text_at(F.col("doc"), f"$.{f}")).alias("value")) for f in fields])
+    )
+    values = bodies.select(pairs.alias("p")).select("p.field", "p.value").where(F.length("value") > 0)
+    pools, sizes = indexed_pools(spark, values, seed)
     rows = spark.range(n).select(F.col("id").alias("seq"))
-    for field in ("name", "surname", "job", "company"):
-        values = bodies.select(F.trim(text_at(F.col("doc"), f"$.{field}")).alias("v")).where(F.length("v") > 0)
-        pool, size = indexed_pool(spark, values, "v", seed)
-        rows = draw_from_pool(rows, pool, size, seed, field, field, F.lit(FALLBACK_TEXT[field]))
+    for field in fields:
+        pool = pools.where(F.col("field") == field).select("value", "idx")
+        rows = draw_from_pool(rows, pool, sizes.get(field, 0), seed, field, field, F.lit(FALLBACK_TEXT[field]))
     seq = F.col("seq")
     age_days = uniform_long(seed, "age", seq, 18 * 366, 90 * 365)
     salary_cents = uniform_long(seed, "salary", seq, 3_000_000, 12_000_000)

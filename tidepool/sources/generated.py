@@ -47,3 +47,19 @@ def random_text(seed: int, field: str, row: Column, length: int) -> Column:
     blocks = (length + 63) // 64
     parts = [F.sha2(F.concat_ws("|", F.lit(str(seed)), F.lit(field), row.cast("string"), F.lit(str(k))), 256) for k in range(blocks)]
     return F.substring(F.concat(*parts), 1, length) if length > 0 else F.lit("")
+
+
+def indexed_pools(spark: SparkSession, values: DataFrame, seed: int) -> tuple[DataFrame, dict[str, int]]:
+    """Several pools at once from a ``(field, value)`` frame: one seeded ordering and numbering
+    pass for all fields.  Returns ``(field, value, idx)`` with idx counted per field, and the
+    size of each field's pool."""
+    distinct = values.where(F.col("value").isNotNull()).distinct()
+    ordered = distinct.orderBy("field", F.xxhash64(F.lit(seed), F.col("value")), F.col("value"))
+    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[0][1], pair[1]))
+    pools = spark.createDataFrame(numbered, f"field string, value {values.schema['value'].dataType.simpleString()}, gidx long")
+    bounds = {r["field"]: (r["lo"], r["n"]) for r in pools.groupBy("field").agg(F.min("gidx").alias("lo"), F.count(F.lit(1)).alias("n")).collect()}
+    offsets = F.create_map(*[x for f, (lo, _) in bounds.items() for x in (F.lit(f), F.lit(lo))]) if bounds else None
+    if offsets is None:
+        return spark.createDataFrame([], "field string, value string, idx long"), {}
+    pools = pools.select("field", "value", (F.col("gidx") - offsets[F.col("field")]).alias("idx"))
+    return pools, {f: n for f, (_, n) in bounds.items()}
