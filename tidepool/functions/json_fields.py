@@ -31,24 +31,10 @@ def is_object(parsed: Column, text: Column) -> Column:
     )
 
 
-def string_field(parsed: Column, name: str) -> Column:
-    """A field read as text; non-string JSON values come back as their JSON text."""
-    return parsed[name]
-
-
-# A JSON integer written as digits, or a string holding only digits (optionally signed).
-INTEGER_TEXT = r"^[+-]?\d+$"
-
 # A decimal number as text: digits with an optional fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def integer_field(parsed: Column, name: str) -> Column:
-    """A field as bigint when it is a JSON integer or a string of digits, else null."""
-    raw = parsed[name]
-    return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
-
-
 def from_csv_value(value: Column, ddl: str) -> Column:
     """Decode a CSV message value (double-quote quoting, doubled inner quotes) into a struct."""
     return F.from_csv(value, ddl, {"quote": '"', "escape": '"', "nullValue": "\\N"})
