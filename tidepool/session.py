@@ -73,9 +73,11 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (user functions, pandas steps, state).
 
-    When the package is not installed on the workers, a zip of it is added to the context's
-    Python files once per context.  Clusters that install the package need nothing from this.
+    When the package is not installed on the workers, a zip of it is written once per context to
+    the shared folder (through the cluster's file system) and added to the context's Python
+    files.  Clusters that install the package need nothing from this.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -83,14 +85,22 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(id(sc))
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tidepool-py-"), "tidepool.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{job_dir(spark, 'python-package')}/tidepool.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
 
 
 def prepare(spark: SparkSession) -> None:
