@@ -1,0 +1,116 @@
+"""Event-time timers per buyer on a stream, with the timers and totals kept as state tables.
+
+Each purchase asks for a timer at ``ts + delay`` for its buyer.  The watermark after a purchase
+is the largest event time seen so far minus the delay and 1 ms; a timer fires right after the
+first purchase that brings the watermark to or past it, reporting the buyer's total at that
+moment; a (buyer, time) fires once, and timers still waiting fire when the input ends.
+
+State between micro-batches, written as versioned tables under the state folder by batch id:
+
+* ``top``      the largest event time so far (one row)
+* ``totals``   per buyer: total, last seq
+* ``pending``  timers asked for and not fired yet: buyer, time, seq of the asking purchase
+* ``fired``    timers already fired: buyer, time
+
+Each micro-batch is solved with the same blocked scans as the batch job, seeded with that state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidepool.operators.ordered import running_aggregates, seq_block
+from tidepool.tables.upsert import finished_versions
+
+SCHEMAS = {
+    "top": "ts timestamp",
+    "totals": "name string, seq long, total double",
+    "pending": "name string, at timestamp, ask long",
+    "fired": "name string, at timestamp",
+}
+
+
+def _read_state(spark: SparkSession, root: str, part: str, before: int) -> DataFrame:
+    versions = [v for v in finished_versions(spark, f"{root}/{part}") if v < before]
+    if not versions:
+        return spark.createDataFrame([], SCHEMAS[part])
+    return spark.read.parquet(f"{root}/{part}/v={versions[-1]:06d}")
+
+
+def _same_name(left: DataFrame, right: DataFrame, lname: str = "name", rname: str = "name"):
+    return left[lname].eqNullSafe(right[rname])
+
+
+def solve_batch(spark: SparkSession, rows: DataFrame, state: dict, delay_seconds: int, block: int, value_block_seconds: int):
+    """Firings of one micro-batch and the next state."""
+    delay = F.expr(f"INTERVAL {delay_seconds} SECONDS") + F.expr("INTERVAL 1 MILLISECOND")
+    base = rows.select("seq", "name", "ts", F.coalesce(F.col("price").cast("double"), F.lit(0.0)).alias("_p"))
+    top_seed = state["top"].select(F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("string").alias("name"), "ts", F.lit(0.0).alias("_p"))
+    marks = running_aggregates(base.unionByName(top_seed), [], ["seq"], [("_top", "max", "ts")], seq_block("seq", block), with_previous=True)
+    steps = marks.where(F.col("_top_prev").isNull() | (F.col("_top") > F.col("_top_prev"))).select(
+        (F.col("_top") - delay).alias("_at"), F.col("seq").alias("_s"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("string").alias("name"), F.lit(None).cast("long").alias("_ask"),
+    )
+    asked = base.groupBy("name", (F.col("ts") + F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("_at")).agg(F.min("seq").alias("_ask"))
+    known = state["fired"].select("name", F.col("at").alias("_at")).unionByName(state["pending"].select("name", F.col("at").alias("_at")))
+    new = asked.join(known, _same_name(asked, known) & (asked["_at"] == known["_at"]), "left_anti")
+    waiting = state["pending"].select("name", F.col("at").alias("_at"), F.col("ask").alias("_ask")).unionByName(new)
+    probes = waiting.select("_at", F.lit(None).cast("long").alias("_s"), F.lit(1).alias("_kind"), "name", "_ask")
+    both = steps.unionByName(probes).withColumn("_neg", -F.unix_micros("_at"))
+    scanned = running_aggregates(both, [], ["_neg", "_kind"], [("_first", "min", "_s")], F.floor(F.col("_neg") / F.lit(value_block_seconds * 1_000_000)).cast("long"))
+    probed = scanned.where(F.col("_kind") == 1).select("name", "_at", "_ask", F.greatest("_ask", "_first").alias("_fire")).persist()
+
+    fires = probed.where(F.col("_fire").isNotNull())
+    buyers = base.select("name").unionByName(fires.select("name")).distinct()
+    seeds = state["totals"].join(buyers, _same_name(state["totals"], buyers), "left_semi").select(
+        "name", F.lit(None).cast("timestamp").alias("timer_time"), "seq", F.lit(-1).alias("_kind"), F.col("total").alias("_p")
+    )
+    buys = base.select("name", F.lit(None).cast("timestamp").alias("timer_time"), "seq", F.lit(0).alias("_kind"), "_p")
+    fire_rows = fires.select("name", F.col("_at").alias("timer_time"), F.col("_fire").alias("seq"), F.lit(1).alias("_kind"), F.lit(0.0).alias("_p"))
+    totals = running_aggregates(seeds.unionByName(buys).unionByName(fire_rows), ["name"], ["seq", "_kind"], [("total", "sum", "_p")], seq_block("seq", block)).persist()
+
+    firings = totals.where(F.col("_kind") == 1).select("name", "timer_time", "total")
+    last = totals.where(F.col("_kind") <= 0).groupBy("name").agg(F.max_by(F.struct("seq", "total"), F.col("seq")).alias("s")).select("name", "s.seq", "s.total")
+    touched = last.select("name")
+    next_totals = state["totals"].join(touched, _same_name(state["totals"], touched), "left_anti").unionByName(last)
+    next_top = base.select("ts").unionByName(state["top"]).agg(F.max("ts").alias("ts")).where(F.col("ts").isNotNull())
+    next_pending = probed.where(F.col("_fire").isNull()).select("name", F.col("_at").alias("at"), F.col("_ask").alias("ask"))
+    next_fired = state["fired"].unionByName(fires.select("name", F.col("_at").alias("at")))
+    return firings, {"top": next_top, "totals": next_totals, "pending": next_pending, "fired": next_fired}, [probed, totals]
+
+
+def timer_batch_writer(output: str, state_root: str, delay_seconds: int = 2, block: int = 1 << 20, value_block_seconds: int = 3600):
+    """``foreachBatch`` writer: firings by batch id, then the next state version."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed = f"{output}/_input/batch_id={batch_id}"
+        batch.select("seq", "name", "ts", "price").write.mode("overwrite").parquet(landed)
+        rows = spark.read.parquet(landed).distinct()
+        state = {part: _read_state(spark, state_root, part, batch_id) for part in SCHEMAS}
+        known = state["totals"].select(F.col("name").alias("_n"), F.col("seq").alias("_last"))
+        rows = rows.join(known, rows["name"].eqNullSafe(known["_n"]), "left").where(
+            F.col("_last").isNull() | (F.col("seq") > F.col("_last"))
+        ).drop("_n", "_last")
+        firings, nxt, cached = solve_batch(spark, rows, state, delay_seconds, block, value_block_seconds)
+        try:
+            firings.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            for part, df in nxt.items():
+                df.write.mode("overwrite").parquet(f"{state_root}/{part}/v={batch_id:06d}")
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    return write
+
+
+def flush_timers(spark: SparkSession, state_root: str, output: str) -> None:
+    """End of input: every waiting timer fires with its buyer's current total."""
+    last = max((v for part in SCHEMAS for v in finished_versions(spark, f"{state_root}/{part}")), default=-1)
+    pending = _read_state(spark, state_root, "pending", last + 1)
+    totals = _read_state(spark, state_root, "totals", last + 1)
+    flushed = pending.join(totals, _same_name(pending, totals), "left").select(
+        pending["name"], F.col("at").alias("timer_time"), F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
+    )
+    flushed.write.mode("overwrite").parquet(f"{output}/batch_id=flush")
