@@ -24,6 +24,7 @@ CASES = {
     "purchases_daily_top_buyers": (purchases.purchases_daily_top_buyers, purchases.DAILY_TOP_BUYERS_SQL),
     "purchases_batch_roundtrip": (purchases.purchases_batch_roundtrip, purchases.BATCH_ROUNDTRIP_SQL),
     "purchases_on_time_window_sums": (purchases.purchases_on_time_window_sums, purchases.ON_TIME_WINDOW_SUMS_SQL),
+    "purchases_hourly_buyer_stats": (purchases.purchases_hourly_buyer_stats, purchases.HOURLY_BUYER_STATS_SQL),
 }
 for _mod in (athletes, contacts, users, words):
     CASES.update(getattr(_mod, "EXPECTED_SQL", {}))

@@ -438,3 +438,30 @@ WITH p AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
 SELECT name, window_end - INTERVAL 5 SECOND AS window_start, window_end, SUM(CAST(price AS DOUBLE)) AS total, COUNT(*) AS n
 FROM p WHERE watermark IS NULL OR window_end > watermark GROUP BY ALL
 """
+
+
+def purchases_hourly_buyer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring of the device feed: per buyer and UTC hour of event time, the purchases, their
+    total and largest price, and how many of them arrived too late for their 5-second window
+    (watermark 3 s behind the latest event time in arrival order)."""
+    marked = late_purchases(purchases(spark, data_dir))
+    return (
+        marked.groupBy("name", F.window("ts", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum(_price()).alias("total"),
+            F.max("price").alias("max_price"),
+            F.sum(F.col("late").cast("long")).alias("late"),
+        )
+        .select("name", F.col("w.start").alias("hour_start"), "purchases", "total", "max_price", "late")
+    )
+
+
+HOURLY_BUYER_STATS_SQL = f"""
+WITH p AS (SELECT *, MAX(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 3 SECOND AS watermark,
+                  to_timestamp(floor(epoch_us(ts) / 5000000) * 5 + 5) AS window_end FROM {PURCHASES_SQL})
+SELECT name, to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour_start, COUNT(*) AS purchases,
+       SUM(CAST(price AS DOUBLE)) AS total, MAX(price) AS max_price,
+       CAST(SUM(CASE WHEN window_end <= watermark THEN 1 ELSE 0 END) AS BIGINT) AS late
+FROM p GROUP BY ALL
+"""
