@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def declare_table(spark: SparkSession, name: str, ddl: str, location: str) -> str:
-    """Register a Parquet table ``name`` with columns ``ddl`` stored at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
-    return name
+    """Register a Parquet table with columns ``ddl`` stored at ``location``.
+
+    The catalog name is ``name`` followed by a suffix unique to this declaration, so an existing
+    table of the same name is never touched; the full name is returned.
+    """
+    import uuid
+
+    full = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet LOCATION '{location}'")
+    return full
 
 
 def insert_into(df: DataFrame, table: str) -> None:

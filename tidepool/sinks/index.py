@@ -4,15 +4,13 @@ Documents are ``(index, doc_id, doc)`` rows.  Keyed writes are upserts, so the f
 reduced to one document per (index, doc_id).  Each partition sends its documents in bulk requests
 of ``bulk_size`` through a client made on the executor; a failed request is retried.
 
-``FolderIndexClient`` is the client used when no search service is configured: each index is a
-folder and each bulk request one JSON-lines file named by partition and request number, so a retry
-or a re-run of a task rewrites the same file (writes are idempotent).
+Each bulk request is named by partition and request number, so a client that stores requests by
+name makes a retried or re-run task rewrite the same request (writes are idempotent).  Without a
+search service, the jobs write the keyed documents with Spark's JSON writer instead.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import time
 from collections.abc import Callable, Iterable
 
@@ -20,20 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class FolderIndexClient:
-    def __init__(self, root: str):
-        self.root = root
-
-    def bulk(self, index: str, name: str, docs: list[tuple[str, dict]]) -> None:
-        folder = os.path.join(self.root, f"index={index}")
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{name}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for doc_id, doc in docs:
-                fh.write(json.dumps({"doc_id": doc_id, "doc": doc}, ensure_ascii=False) + "\n")
-        os.replace(tmp, os.path.join(folder, f"{name}.json"))
-
-
 def latest_documents(docs: DataFrame) -> DataFrame:
     """One document per (index, doc_id); rows are assumed identical or the later write wins."""
     return docs.dropDuplicates(["index", "doc_id"])
@@ -79,9 +63,3 @@ def bulk_write(
             flush(index)
 
     docs.select("index", "doc_id", "doc").foreachPartition(send)
-
-
-def read_folder_index(spark, root: str) -> DataFrame:
-    """Read back a folder index as ``index, doc_id, doc``; a later file replaces an earlier doc."""
-    raw = spark.read.schema("doc_id string, doc map<string,string>").json(root)
-    return raw.select(F.col("index"), "doc_id", "doc") if "index" in raw.columns else raw

@@ -3,8 +3,10 @@
 Layout under a root folder:
 
 * ``data/<table>/v=<n>/``      one complete dataset per version, never rewritten once written
-* ``refs/<branch>/<table>``    the version a branch currently points at
-* ``refs/<branch>/<table>.base`` the version of the source branch when the branch was made
+* ``refs/<branch>/<table>/<n>``      the version a branch points at (the highest ``n`` wins)
+* ``refs/<branch>/<table>.base/<n>`` the version of the source branch when the branch was made
+
+Refs only ever gain entries, so nothing is rewritten or removed.
 
 A delete or rewrite writes a new version and moves only the branch's ref, so other branches keep
 seeing their own version.  Merging a branch moves the target's ref to the branch's version, and
@@ -38,10 +40,15 @@ class Catalog:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
 
     def _read_ref(self, rel: str) -> int | None:
-        path = self._path(rel)
-        if not self._fs.exists(path):
+        """The newest entry of a ref: refs are folders of numbered entries, never rewritten."""
+        folder = self._path(rel)
+        if not self._fs.exists(folder):
+            return None
+        entries = [s.getPath().getName() for s in self._fs.listStatus(folder)]
+        numbered = sorted(int(n) for n in entries if n.isdigit())
+        if not numbered:
             return None
-        stream = self._fs.open(path)
+        stream = self._fs.open(self._path(f"{rel}/{numbered[-1]}"))
         try:
             reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
             return int(reader.readLine().strip())
@@ -49,16 +56,17 @@ class Catalog:
             stream.close()
 
     def _write_ref(self, rel: str, version: int) -> None:
-        tmp = self._path(rel + ".tmp")
-        out = self._fs.create(tmp, True)
+        """Append a new entry to a ref (written to a temporary name, then renamed into place)."""
+        folder = self._path(rel)
+        entries = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        following = max((int(n) for n in entries if n.isdigit()), default=-1) + 1
+        tmp = self._path(f"{rel}/.{following}.tmp")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(f"{version}\n", "utf-8"))
         finally:
             out.close()
-        target = self._path(rel)
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        self._fs.rename(tmp, self._path(f"{rel}/{following}"))
 
     def head(self, branch: str, table: str) -> int | None:
         return self._read_ref(f"refs/{branch}/{table}")
