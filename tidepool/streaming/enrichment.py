@@ -16,6 +16,7 @@ from tidepool.functions.topics import country_fields, user_event_fields
 from tidepool.plans.users import enrich_as_of
 from tidepool.sources.streams import once_per_message
 from tidepool.sources.topics import decoded_body
+from tidepool.streaming.versioned import write_once
 
 
 def country_versions_stream(messages: DataFrame) -> DataFrame:
@@ -34,13 +35,13 @@ def start_dimension_updates(messages: DataFrame, versions: str, checkpoint: str,
 def enrich_batches(spark: SparkSession, versions: str, output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = f"{output}/_input/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(landed)
+        write_once(batch, landed)
         events = spark.read.parquet(landed)
         try:
             dims = spark.read.parquet(versions)
         except Exception:
             dims = spark.createDataFrame([], "countryCode string, countryName string, population long, timestamp timestamp, partition int, offset long")
-        enrich_as_of(events, dims).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        write_once(enrich_as_of(events, dims), f"{output}/batch_id={batch_id}")
 
     return write
 

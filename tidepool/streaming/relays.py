@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.persons import classified_json, classify
 from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.sources.topics import decoded_body
+from tidepool.streaming.versioned import write_once
 
 
 def _start(frame: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -72,17 +73,18 @@ def round_robin_batch(output: str, partitions: int):
         placed = ranked.join(F.broadcast(base), "partition", "left").withColumn(
             "out_partition", F.pmod(F.coalesce("_base", F.lit(0)) + F.col("_k") - 1, F.lit(partitions)).cast("int")
         )
-        placed.select(
+        write_once(placed.select(
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
             "out_partition",
             "key",
             "value",
             "timestamp",
-        ).write.mode("overwrite").parquet(f"{output}/data/batch_id={batch_id}")
-        msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{counts_root}/batch={batch_id}")
+        ), f"{output}/data/batch_id={batch_id}")
+        write_once(
+            msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")).withColumn("batch_id", F.lit(batch_id)),
+            f"{counts_root}/batch={batch_id}",
+        )
 
     return write
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidepool.streaming.versioned import write_once
+
 RUNNING_OUTPUT = "seq long, name string, total double"
 
 
@@ -139,7 +141,7 @@ def keyed_total_writer(output: str, state_root: str, compute):
         # Land the micro-batch first: the rest of the work then runs as an ordinary batch plan
         # (with adaptive execution) over a table in the shared folder, and a replay rewrites it.
         landed = f"{output}/_input/batch_id={batch_id}"
-        batch.select("seq", "name", "ts", F.col("price").cast("double").alias("price")).write.mode("overwrite").parquet(landed)
+        write_once(batch.select("seq", "name", "ts", F.col("price").cast("double").alias("price")), landed)
         fresh = spark.read.parquet(landed).distinct()
         last = state.select(F.col("name").alias("_sname"), F.col("seq").alias("_last"))
         fresh = (
@@ -154,14 +156,12 @@ def keyed_total_writer(output: str, state_root: str, compute):
         )
         result = compute(fresh.unionByName(seeds)).persist()
         try:
-            result.where(~F.col("_seed")).select("seq", "name", "total").write.mode("overwrite").parquet(
-                f"{output}/batch_id={batch_id}"
-            )
+            write_once(result.where(~F.col("_seed")).select("seq", "name", "total"), f"{output}/batch_id={batch_id}")
             newest = result.groupBy("name").agg(F.max_by(F.struct("seq", "ts", "total"), F.col("seq")).alias("s")).select(
                 "name", "s.seq", "s.ts", "s.total"
             )
             kept = state.join(touched, state["name"].eqNullSafe(touched["name"]), "left_anti")
-            kept.unionByName(newest).write.mode("overwrite").parquet(f"{state_root}/v={batch_id:06d}")
+            write_once(kept.unionByName(newest), f"{state_root}/v={batch_id:06d}")
         finally:
             result.unpersist()
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordered import running_aggregates, seq_block
+from tidepool.streaming.versioned import write_once
 from tidepool.tables.upsert import finished_versions
 
 SCHEMAS = {
@@ -86,7 +87,7 @@ def timer_batch_writer(output: str, state_root: str, delay_seconds: int = 2, blo
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed = f"{output}/_input/batch_id={batch_id}"
-        batch.select("seq", "name", "ts", "price").write.mode("overwrite").parquet(landed)
+        write_once(batch.select("seq", "name", "ts", "price"), landed)
         rows = spark.read.parquet(landed).distinct()
         state = {part: _read_state(spark, state_root, part, batch_id) for part in SCHEMAS}
         known = state["totals"].select(F.col("name").alias("_n"), F.col("seq").alias("_last"))
@@ -95,9 +96,9 @@ def timer_batch_writer(output: str, state_root: str, delay_seconds: int = 2, blo
         ).drop("_n", "_last")
         firings, nxt, cached = solve_batch(spark, rows, state, delay_seconds, block, value_block_seconds)
         try:
-            firings.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            write_once(firings, f"{output}/batch_id={batch_id}")
             for part, df in nxt.items():
-                df.write.mode("overwrite").parquet(f"{state_root}/{part}/v={batch_id:06d}")
+                write_once(df, f"{state_root}/{part}/v={batch_id:06d}")
         finally:
             for df in cached:
                 df.unpersist()
@@ -113,4 +114,4 @@ def flush_timers(spark: SparkSession, state_root: str, output: str) -> None:
     flushed = pending.join(totals, _same_name(pending, totals), "left").select(
         pending["name"], F.col("at").alias("timer_time"), F.coalesce(F.col("total"), F.lit(0.0)).alias("total")
     )
-    flushed.write.mode("overwrite").parquet(f"{output}/batch_id=flush")
+    write_once(flushed, f"{output}/batch_id=flush")

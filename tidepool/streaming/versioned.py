@@ -11,9 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.tables.upsert import finished_versions
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (it holds ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write the output of one micro-batch to its own folder.
+
+    A batch that is replayed after it already committed is skipped; only the leftovers of an
+    attempt of the same batch that did not finish are replaced.
+    """
+    if committed(df.sparkSession, path):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
 def version_writer(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id:06d}")
+        write_once(batch, f"{root}/v={batch_id:06d}")
 
     return write
 
