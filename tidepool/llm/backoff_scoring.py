@@ -20,8 +20,6 @@ from tidepool.sources.tables import read_table
 
 # Words with a number of their own; the table of words is this long at most, so every task can hold it.
 VOCABULARY = 200_000
-# Pairs that occur less often in the corpus back off to the single word.
-MIN_PAIR_COUNT = 2
 BACKOFF = 0.4
 UNKNOWN = 0
 _PAIR_BASE = 1 << 20
@@ -48,6 +46,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame, size: int = VOCABULARY) -> DataFrame:
     """``word, number, n``: the most frequent words numbered from 1, and 0 for all others together."""
+    counts = written(counts, "word-counts")
     frequent = written(counts.orderBy(F.desc("n"), "word").limit(size), "frequent-words")
     numbered = frequent.withColumn("number", F.row_number().over(Window.orderBy(F.desc("n"), "word")))
     rest = (counts.agg(F.sum("n")).first()[0] or 0) - (frequent.agg(F.sum("n")).first()[0] or 0)
@@ -85,23 +84,26 @@ def text_pairs(texts: DataFrame, words: DataFrame) -> DataFrame:
     return texts.select("text_hash", "text").mapInArrow(explode, "text_hash long, pair long, n long")
 
 
-def backoff_scores(texts: DataFrame, size: int = VOCABULARY, min_pair_count: int = MIN_PAIR_COUNT, backoff: float = BACKOFF) -> DataFrame:
+def backoff_scores(texts: DataFrame, size: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
     """``text_hash, n_words, score`` for distinct texts with a word; ``score`` is the mean log per word.
 
-    A word scores its count behind the word before it over that word's count.  Pairs rarer than
-    ``min_pair_count`` score ``backoff`` times the word's share of the corpus instead.  Every row counts, copies too.
+    A word scores its count behind the word before it over that word's count.  A pair that no other text has
+    scores ``backoff`` times the word's share of the corpus instead.  Every row counts, copies too.
     """
     words = vocabulary(word_counts(texts), size)
     total = words.agg(F.sum("n")).first()[0]
     table = F.broadcast(words.select("number", F.greatest("n", F.lit(1)).alias("of")))
-    pairs = text_pairs(texts, words).repartition(default_parallelism(texts.sparkSession), "pair")
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("together"))
+    # Both uses of this table read the same shuffle, as they need the same rows and columns of it.
+    pairs = text_pairs(texts, words).filter("pair is not null and text_hash is not null")
+    pairs = pairs.repartition(default_parallelism(texts.sparkSession), "pair")
+    in_several = F.min("text_hash") < F.max("text_hash")
+    counts = pairs.groupBy("pair").agg(F.sum("n").alias("together"), in_several.alias("in_several"))
     scored = (
         pairs.join(counts, "pair")
         .join(table.select(F.col("number").cast("long").alias("first"), F.col("of").alias("of_first")), F.floor(F.col("pair") / _PAIR_BASE) == F.col("first"))
         .join(table.select(F.col("number").cast("long").alias("second"), F.col("of").alias("of_second")), F.col("pair") % _PAIR_BASE == F.col("second"))
     )
-    log = F.when(F.col("together") >= min_pair_count, F.log(F.col("together") / F.col("of_first"))).otherwise(
+    log = F.when(F.col("in_several"), F.log(F.col("together") / F.col("of_first"))).otherwise(
         F.log(backoff * F.col("of_second") / F.lit(float(total or 1)))
     )
     # Copies of one text add up alike in both sums, so the mean is that of one copy.
