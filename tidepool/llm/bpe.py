@@ -27,7 +27,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Longer texts are cut into pieces of this many characters.
 PIECE_CHARS = 1 << 16
 FIRST_WINDOW = 64
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 150_000
 _TEXTS_AT_ONCE = 256
 
 

@@ -33,7 +33,7 @@ TRUSTED_LOSS = 0.002
 RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept"]
 
 _WHITE = " \t\n\x0b\x0c\r"
-_KNOWN_WORDS = 200_000
+_KNOWN_WORDS = 100_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
