@@ -103,7 +103,14 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(target)
 
 
+# Rows that Spark hands to a Python worker at once; rows may hold whole documents, so these are few.
+ARROW_BATCH_ROWS = 1_000
+
+
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: UTC session time and an importable package on workers."""
+    """Settings every job relies on: UTC session time, small Arrow batches, an importable package on workers."""
     use_utc(spark)
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(batch_rows)) > ARROW_BATCH_ROWS:
+        spark.conf.set(batch_rows, str(ARROW_BATCH_ROWS))
     ship_package(spark)
