@@ -1,12 +1,17 @@
+from types import SimpleNamespace
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.operators.windows import process_windows
+from tidepool.session import shared_dir
 
 
 def test_process_windows_sees_bounds(spark):
-    # made-up ticks: key 'hi' at 1, 2, 3, 4, 5, 8, 9, 15 ms
-    rows = [("hi", t) for t in (1, 2, 3, 4, 5, 8, 9, 15)]
+    # made-up sightings of one crab, in milliseconds
+    rows = [("crab", t) for t in (2, 3, 7, 11, 12, 13, 22)]
     df = spark.createDataFrame(rows, "key string, t long").withColumn("ts", F.timestamp_millis("t"))
 
     def count(key, start, end, pdf):
@@ -14,7 +19,7 @@ def test_process_windows_sees_bounds(spark):
 
     out = process_windows(df, ["key"], "ts", "5 milliseconds", count, "key string, start timestamp, end timestamp, n long")
     got = sorted((r.start.microsecond // 1000, r.end.microsecond // 1000, r.n) for r in out.collect())
-    assert got == [(0, 5, 4), (5, 10, 3), (15, 20, 1)]
+    assert got == [(0, 5, 2), (5, 10, 1), (10, 15, 3), (20, 25, 1)]
 
 
 def test_csv_value_round_trip(spark):
@@ -35,3 +40,26 @@ def test_register_functions(spark):
     register_functions(spark)
     row = spark.sql("""SELECT increment_tel('{"tel": 1}') AS d, mentions_land('Finland') AS m""").first()
     assert '"tel": 2' in row.d and row.m is True
+
+
+def test_totals_take_back_retracted_rows(spark):
+    rows = [("a", 5, "+"), ("a", 7, "+"), ("a", 5, "-"), (None, None, "+"), ("b", 1, "+"), ("b", 1, "-")]
+    df = spark.createDataFrame(rows, "key string, value long, op string").repartition(3)
+    found = aggregate_with(df, ["key"], SignedTotals, "rows long, total long").collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 1, 7), ("b", 0, 0), (None, 1, 0)]
+
+
+def test_largest_values_over_many_small_batches(spark):
+    df = spark.range(9000).selectExpr("id % 7 as key", "pmod(id * 7919, 5000) as value").union(spark.sql("select 0L, null"))
+    found = aggregate_with(df.repartition(5), ["key"], Largest, "rank int, value long").collect()
+    values = {}
+    for i in range(9000):
+        values.setdefault(i % 7, []).append(i * 7919 % 5000)
+    want = [(k, r + 1, sorted(v)[-1 - r]) for k, v in values.items() for r in (0, 1)]
+    assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=lambda: {})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.json_fields import is_json_object
+
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -31,7 +33,7 @@ def integer_at(doc: Column, path: str) -> Column:
 
 def contact_fields(df: DataFrame, data: str = "data") -> DataFrame:
     """Append ``name, tel, country, city`` and ``is_object`` parsed from the JSON column ``data``."""
-    doc = F.try_parse_json(F.col(data))
+    doc = F.when(is_json_object(F.col(data)), F.try_parse_json(F.col(data)))
     staged = df.withColumn("_doc", doc)
     d = F.col("_doc")
     return staged.select(
@@ -40,5 +42,5 @@ def contact_fields(df: DataFrame, data: str = "data") -> DataFrame:
         integer_at(d, "$.tel").alias("tel"),
         text_at(d, "$.addr.country").alias("country"),
         text_at(d, "$.addr.city").alias("city"),
-        (d.isNotNull() & F.coalesce(F.col(data).rlike(r"^\s*\{"), F.lit(False))).alias("is_object"),
+        is_json_object(F.col(data)).alias("is_object"),
     )

@@ -24,11 +24,18 @@ def parse_object(text: Column, fields_ddl: str) -> Column:
 
 def is_object(parsed: Column, text: Column) -> Column:
     """True when the text parsed as a JSON object (not an array, scalar, ``null`` or broken text)."""
-    return (
-        parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-        & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
-    )
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_json_object(text)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is exactly one JSON object, with nothing before or behind it.
+
+    Parsers stop at the end of the first value.  Text behind it breaks the array or the object that the text is
+    put into here; a second value only fits into the array, so both are tried.
+    """
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & in_array & alone
 
 
 # A decimal number as text: digits with an optional fraction and exponent.

@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.contacts import INTEGER_TYPES, text_at
-from tidepool.functions.json_fields import is_object, parse_object
+from tidepool.functions.json_fields import is_json_object
 
 
 def user_event_fields(df: DataFrame, body: str = "body") -> DataFrame:
-    """Append ``is_event, userId, countryCode`` parsed from a user event body."""
-    parsed = parse_object(F.col(body), "userId string, countryCode string")
-    staged = df.withColumn("_u", parsed)
+    """Append ``is_event, userId, countryCode`` parsed from a user event body; only JSON text counts as text."""
+    staged = df.withColumn("_u", F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body))))
     return staged.select(
         *[F.col(c) for c in df.columns],
-        is_object(F.col("_u"), F.col(body)).alias("is_event"),
-        F.col("_u.userId").alias("userId"),
-        F.col("_u.countryCode").alias("countryCode"),
+        F.col("_u").isNotNull().alias("is_event"),
+        text_at(F.col("_u"), "$.userId").alias("userId"),
+        text_at(F.col("_u"), "$.countryCode").alias("countryCode"),
     )
 
 
@@ -30,12 +29,12 @@ def json_integer_at(doc: Column, path: str) -> Column:
 def country_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Append ``countryCode`` (string or null), ``countryName`` (string or null) and ``population``
     (JSON integer or null) parsed from a country dimension body; ``is_object`` marks parsed objects."""
-    doc = F.try_parse_json(F.col(body))
+    doc = F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body)))
     staged = df.withColumn("_d", doc)
     d = F.col("_d")
     return staged.select(
         *[F.col(c) for c in df.columns],
-        (d.isNotNull() & F.coalesce(F.col(body).rlike(r"^\s*\{"), F.lit(False))).alias("is_object"),
+        d.isNotNull().alias("is_object"),
         text_at(d, "$.countryCode").alias("countryCode"),
         text_at(d, "$.countryName").alias("countryName"),
         json_integer_at(d, "$.population").alias("population"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.contacts import contact_fields
 from tidepool.functions.user_functions import ContactCity, contact_row_to_country, increment_tel, mentions_land
 from tidepool.operators.ordered import running_aggregates, seq_block
-from tidepool.operators.user_aggregates import CountAndSum, TopTwo, aggregate_with
+from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.session import job_dir
 from tidepool.sinks.index import latest_documents
 from tidepool.sources.tables import read_table
@@ -154,24 +154,14 @@ def contacts_running_tel_sum(spark: SparkSession, data_dir: str, block: int = ID
 
 def contacts_country_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and tel sum per country by the user's mergeable accumulator (partials merged per key)."""
-    return aggregate_with(
-        parsed_contacts(spark, data_dir).select("country", "tel"),
-        keys=["country"],
-        inputs=["tel"],
-        accumulator=CountAndSum,
-        output_ddl="cnt long, total_tel long",
-    )
+    contacts = parsed_contacts(spark, data_dir).select("country", F.col("tel").alias("value"))
+    return aggregate_with(contacts, ["country"], SignedTotals, "rows long, total long").toDF("country", "cnt", "total_tel")
 
 
 def contacts_top2_tel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two largest tel values per country from a user table aggregate (several rows per group)."""
-    return aggregate_with(
-        parsed_contacts(spark, data_dir).select("country", "tel").filter(F.col("tel").isNotNull()),
-        keys=["country"],
-        inputs=["tel"],
-        accumulator=TopTwo,
-        output_ddl="rank int, tel long",
-    )
+    contacts = parsed_contacts(spark, data_dir).select("country", F.col("tel").alias("value"))
+    return aggregate_with(contacts, ["country"], Largest, "rank int, value long").toDF("country", "rank", "tel")
 
 
 def contacts_flat_map_cities(spark: SparkSession, data_dir: str) -> DataFrame:

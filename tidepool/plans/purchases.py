@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.avro import from_avro_seq_name, to_avro_seq_name
 from tidepool.operators.ordered import preceding_window, running_aggregates, seq_block, time_block
 from tidepool.operators.sessions import sessionize
-from tidepool.operators.user_aggregates import VectorizedAggregate, vectorized_aggregate
+from tidepool.operators.user_aggregates import BatchAggregate, aggregate_with
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
 
@@ -99,22 +99,21 @@ def purchases_over_max(spark: SparkSession, data_dir: str, block_seconds: int =
     )
 
 
-class MeanPrice(VectorizedAggregate):
-    """User-written vectorized aggregate: the mean of the non-null prices (null when none)."""
+class MeanPrice(BatchAggregate):
+    """The mean of the non-null prices, null when there is none."""
 
     state_ddl = "total double, cnt long"
 
-    def partial(self, pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-        prices = pdf["price"].astype("float64")
-        frame = pdf[keys].assign(total=prices.fillna(0.0), cnt=prices.notna().astype("int64"))
-        return frame.groupby(keys, dropna=False, sort=False, as_index=False).sum()
+    def start(self, rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        prices = rows["price"].astype("float64")
+        return rows[keys].assign(total=prices.fillna(0.0), cnt=prices.notna().astype("int64"))
 
     def merge(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         return states.groupby(keys, dropna=False, sort=False, as_index=False)[["total", "cnt"]].sum()
 
-    def finish(self, states: pd.DataFrame) -> pd.Series:
-        cnt = states["cnt"].astype("float64")
-        return (states["total"] / cnt).where(cnt > 0, None)
+    def finish(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+        known = states["cnt"] > 0
+        return states[keys].assign(mean=(states["total"] / states["cnt"].where(known, 1)).astype(object).where(known, None))
 
 
 def purchases_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def purchases_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         F.window("ts", "5 seconds").end.alias("window_end"),
         "price",
     )
-    return vectorized_aggregate(windowed, ["name", "window_start", "window_end"], MeanPrice, "mean_price", "double")
+    return aggregate_with(windowed, ["name", "window_start", "window_end"], MeanPrice, "mean_price double")
 
 
 def running_totals(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:

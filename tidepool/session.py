@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tidepool-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -110,6 +112,8 @@ ARROW_BATCH_ROWS = 1_000
 def prepare(spark: SparkSession) -> None:
     """Settings every job relies on: UTC session time, small Arrow batches, an importable package on workers."""
     use_utc(spark)
+    # A JSON object that repeats a key is still one; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(batch_rows)) > ARROW_BATCH_ROWS:
         spark.conf.set(batch_rows, str(ARROW_BATCH_ROWS))

@@ -13,16 +13,20 @@ from tidepool.sources.tables import table_path
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
 
 
-def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of a landed topic table, oldest first."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the Parquet files of a table, oldest first; the table may be one file or a folder of files."""
     prepare(spark)
-    path = table_path(data_dir, name)
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", path.rsplit("/", 1)[1] if not path.endswith("/") else "*.parquet")
-        .parquet(path.rsplit("/", 1)[0])
-    )
+    folder, _, file = (path := table_path(data_dir, name)).rpartition("/")
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", file).parquet(folder)
+
+
+def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the messages of a landed topic table."""
+    return table_stream(spark, data_dir, name, MESSAGE_SCHEMA, files_per_batch)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:
@@ -36,13 +40,13 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting:
     )
 
 
-def once_per_message(stream: DataFrame, max_delay: str = "1 day") -> DataFrame:
-    """Drop landed copies of a message on a stream.
+def once_per_message(stream: DataFrame) -> DataFrame:
+    """Drop landed copies of a message on a stream, however late a message or its copy arrives.
 
-    Copies share (partition, offset) and timestamp, so the timestamp joins the dedup key and the
-    watermark lets Spark forget a message's key once the watermark has passed its time.
+    Without a watermark no message counts as too late.  The query remembers the place of every message it has
+    passed on; for long-running queries choose the RocksDB state store, which keeps them on disk.
     """
-    return stream.withWatermark("timestamp", max_delay).dropDuplicates(["topic", "partition", "offset", "timestamp"])
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 class ConnectorMissing(RuntimeError):

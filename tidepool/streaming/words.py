@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.plans.words import LINES_SCHEMA, STREAM_WORDS, generated_word_ids, id_to_word, word_counts
+from tidepool.plans.words import LINES, LINES_SCHEMA, STREAM_WORDS, generated_word_ids, id_to_word, word_counts
 from tidepool.session import prepare
+from tidepool.sources.streams import table_stream
 from tidepool.streaming.versioned import version_writer
 
 
@@ -37,13 +38,7 @@ def generated_word_stream(
     spark: SparkSession, lines_dir: str, output_dir: str, checkpoint: str, seed: int = 7, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Stream one generated word per line of the line table and keep running counts per word."""
-    prepare(spark)
-    lines = (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "text_lines*.parquet")
-        .parquet(lines_dir)
-    )
+    lines = table_stream(spark, lines_dir, LINES, LINES_SCHEMA, files_per_batch)
     words = generated_word_ids(lines, seed).select(id_to_word(F.col("word_id")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return (
