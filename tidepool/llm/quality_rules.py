@@ -25,7 +25,7 @@ WINDOW_WORDS = 3
 # Hashed features of each multinomial.
 BUCKETS = 10_000
 SMOOTHING = 0.5
-# The target multinomial is fitted to at most this many trusted documents.
+# The target multinomial and the threshold use at most this many trusted documents.
 MAX_TRUSTED = 20_000
 # Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.002
@@ -156,12 +156,15 @@ def assess(documents: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUST
     # The sample has a fixed largest size, so it fits into every task.
     trusted = F.broadcast(trusted_sample(labels, max_trusted).select(F.col("doc_id").alias("_trusted")))
     texts = documents.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
-    measure = _measures(log_ratios(feature_counts(texts.select("text", F.col("_trusted").isNotNull().alias("trusted")))))
+    # One half of the sample fits the multinomial and the other sets the threshold, as fitted texts score higher.
+    fitted = F.pmod(F.xxhash64("_trusted", F.lit("half")), F.lit(2)) == 0
+    target = F.col("_trusted").isNotNull() & fitted
+    measure = _measures(log_ratios(feature_counts(texts.select("text", target.alias("trusted")))))
 
     failed = (F.col("_m.n_words") < MIN_WORDS) | (
         100 * F.col("_m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_m.n_words")
     )
-    scores = texts.filter("_trusted is not null").select(measure("text").alias("_m")).filter(~failed)
+    scores = texts.filter(F.col("_trusted").isNotNull() & ~fitted).select(measure("text").alias("_m")).filter(~failed)
     threshold = scores.agg(F.percentile("_m.ratio", F.lit(TRUSTED_LOSS))).first()[0]
     resembles = F.lit(True) if threshold is None else F.col("_m.ratio") >= threshold
     carried = [F.col(f"`{c}`") for c in documents.columns if c not in RESULTS]
