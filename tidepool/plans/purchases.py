@@ -113,7 +113,7 @@ class MeanPrice(BatchAggregate):
 
     def finish(self, states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
         known = states["cnt"] > 0
-        return states[keys].assign(mean=(states["total"] / states["cnt"].where(known, 1)).astype(object).where(known, None))
+        return states[keys].assign(mean_price=(states["total"] / states["cnt"].where(known, 1)).astype(object).where(known, None))
 
 
 def purchases_window_mean(spark: SparkSession, data_dir: str) -> DataFrame:
