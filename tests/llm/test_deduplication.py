@@ -97,6 +97,17 @@ def test_later_windows_of_lines_are_removed(documents):
     assert found.columns == ["doc_id", "text", "kept", "n_lines", "n_removed"]
 
 
+def test_passages_inside_paragraphs_are_removed(documents):
+    passage = "The ferry leaves at seven in the morning, calls at both islands, and is back by noon. Tickets are sold on board."
+    rows = [
+        (1, f"We asked at the harbour {passage} That was all"),
+        (2, f"A note from the inn: {passage} See you there, yes, no, so."),
+        (3, "Well, yes, no, so. A short phrase, yes, no, so."),
+    ]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    assert found == {**dict(rows), 2: "A note from the inn: The ferry leaves at seven in the morning, See you there, yes, no, so."}
+
+
 def test_line_removal_keeps_odd_rows(documents):
     rows = [(None, "a\nb\nc\nz"), (2, "a\nb\nc"), (2, "a\nb\nc"), (3, None), (4, ""), (5, "\n\n\n\n"), (6, "a\nb")]
     found = remove_repeated_lines(documents(rows)).select("doc_id", "text").collect()

@@ -1,57 +1,86 @@
 """Removal of repeated passages: windows of three consecutive lines that occurred before.
 
-Every run of three lines is hashed.  A window that occurs more than once in the whole corpus stays at its
-first place, in order of document id and position; at every later place its lines are covered.  Covered
-lines of overlapping windows merge, and what is left of the text keeps its order.
+A passage can stand anywhere in a paragraph, so long lines are wrapped after punctuation first; a passage then
+wraps alike wherever it stands.  Every run of three lines is hashed.  A window that occurs more than once in the
+whole corpus stays at its first place, in order of document id and position; at every later place its lines are
+covered.  Covered lines of overlapping windows merge, and what is left of the text keeps its order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.sources.tables import read_table
 
 WINDOW_LINES = 3
+# Shorter windows are common phrases, unless they consist of lines that the text itself ends.
+MIN_CHARS = 60
 
+# Matches without taking any character, so the lines together are the text.
+_LINE_ENDS = r"(?<=\n)|(?<=[.,;:!?] )"
 
-def _windows(documents: DataFrame, window_lines: int) -> DataFrame:
-    """``_id, _hash, place, window``: one row per run of lines that has a word."""
-    hashes = F.transform(F.split("_text", "\n"), lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)))
-    starts = F.when(
-        F.size("_lines") >= window_lines, F.sequence(F.lit(0), F.size("_lines") - window_lines)
-    ).otherwise(F.array().cast("array<int>"))
-    lines = [lambda i, k=k: F.get("_lines", i + k) for k in range(window_lines)]
-    runs = F.transform(
-        starts,
-        lambda i: F.struct(
-            i.alias("place"),
-            F.xxhash64(*[F.coalesce(line(i), F.lit(0)) for line in lines]).alias("window"),
-            F.coalesce(*[line(i) for line in lines]).isNotNull().alias("worded"),
+
+def wrapped_lines(text: Column) -> Column:
+    """The text cut behind each ``\\n`` and behind punctuation with a space."""
+    return F.split(text, _LINE_ENDS)
+
+
+def _windows(documents: DataFrame, window_lines: int, min_chars: int) -> DataFrame:
+    """``_id, _hash, place, window``: one row per run of lines that has a word and is long enough."""
+    lines = F.transform(
+        wrapped_lines(F.col("_text")),
+        lambda line: F.struct(
+            F.when(line.rlike(r"\S"), F.xxhash64(F.rtrim(line, F.lit("\n ")))).alias("hash"),
+            F.length(line).alias("chars"),
+            line.endswith("\n").alias("ends"),
         ),
     )
-    hashed = documents.select("_id", F.xxhash64("_text").alias("_hash"), hashes.alias("_lines"))
-    return hashed.select("_id", "_hash", F.explode(runs).alias("run")).filter("run.worded").select(
+    last = F.size("_lines") - 1
+    starts = F.when(last + 1 >= window_lines, F.sequence(F.lit(0), last + 1 - window_lines)).otherwise(
+        F.array().cast("array<int>")
+    )
+
+    def run(i: Column) -> Column:
+        own = [F.get("_lines", i + k) for k in range(window_lines)]
+        whole = own[-1]["ends"] | (i + (window_lines - 1) == last)
+        for line in own[:-1]:
+            whole = whole & line["ends"]
+        return F.struct(
+            i.alias("place"),
+            F.xxhash64(*[F.coalesce(line["hash"], F.lit(0)) for line in own]).alias("window"),
+            (
+                F.coalesce(*[line["hash"] for line in own]).isNotNull()
+                & (whole | (sum((line["chars"] for line in own[1:]), own[0]["chars"]) >= min_chars))
+            ).alias("counts"),
+        )
+
+    hashed = documents.select("_id", F.xxhash64("_text").alias("_hash"), lines.alias("_lines"))
+    return hashed.select("_id", "_hash", F.explode(F.transform(starts, run)).alias("run")).filter("run.counts").select(
         "_id", "_hash", "run.place", "run.window"
     )
 
 
 def remove_repeated_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_lines: int = WINDOW_LINES
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    window_lines: int = WINDOW_LINES,
+    min_chars: int = MIN_CHARS,
 ) -> DataFrame:
     """``documents`` with repeated windows of lines removed, plus ``n_lines`` and ``n_removed``.
 
-    Lines end at ``\\n`` and are compared exactly; windows without a word are left alone.  Texts with fewer
-    lines than a window, empty texts and nulls stay as they are.  A null id comes before all others.  Rows
-    equal in id and text are one document and are changed alike.  Columns named ``n_lines`` or ``n_removed``
-    are replaced.
+    Both count wrapped lines.  Lines are compared without blanks at their end.  Windows without a word are left
+    alone, and so are those below ``min_chars`` characters that wrapping has made.  Texts with fewer lines than
+    a window, empty texts and nulls stay as they are.  A null id comes before all others.  Rows equal in id and
+    text are one document and are changed alike.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     results = ("n_lines", "n_removed")
     carried = [c for c in documents.columns if c not in results]
     rows = documents.select(*[F.col(f"`{c}`") for c in carried]).withColumns(
         {"_id": F.col(id_column), "_text": F.col(text_column)}
     )
-    windows = _windows(rows, window_lines)
+    windows = _windows(rows, window_lines, min_chars)
     place = F.struct("_id", "_hash", "place")
     # One row per window and task leaves the first step, however common the window is.
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -66,9 +95,14 @@ def remove_repeated_lines(
         F.col("d._id").eqNullSafe(F.col("c._id")) & (F.col("d._hash") == F.col("c._hash")),
         "left",
     )
-    marked = marked.select(*[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", F.split("_text", "\n").alias("_lines"))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    shortened = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    marked = marked.select(
+        *[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", wrapped_lines(F.col("_text")).alias("_lines")
+    )
+    last = F.size("_lines") - 1
+    left = F.array_except(F.sequence(F.lit(0), last), F.col("_covered"))
+    shortened = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "")
+    # Without its last line, the text ends where the line before it does.
+    shortened = F.when(F.array_contains("_covered", last), F.regexp_replace(shortened, r"\n\z", "")).otherwise(shortened)
     text = F.when(F.col("_covered").isNull(), F.col("_text")).otherwise(shortened)
     return marked.select(
         *[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in carried],
