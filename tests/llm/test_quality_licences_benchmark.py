@@ -98,9 +98,10 @@ def test_questions_with_other_numbers_and_names_are_found(spark, documents):
     changed = item.replace("12", "31").replace("5", "9").replace("Anna", "Mia").replace("Ben", "Tom")
     mixed = changed.replace("Mia keep", "Tom keep")
     around = lambda text: f"{good_text(1, 60)} {text} {good_text(2, 60)}"
-    rows = [(1, around(item)), (2, around(changed)), (3, around(mixed)), (4, good_text(9)), (5, None), (6, ""), (1, around(item)), (None, around(item))]
+    rows = [(1, around(item)), (2, around(changed)), (3, around(mixed)), (4, good_text(9)), (5, None), (6, ""), (1, around(item)), (None, around(item)),
+            (8, around(changed.replace("shells", "SHELLS,").replace(" before", "... before")))]
     found = mark_contaminated(documents(rows), spark.createDataFrame([(7, item), (8, None), (None, "x")], "item_id long, text string")).collect()
-    assert sorted((r.doc_id or 0, r.kept) for r in found) == [(0, False), (1, False), (1, False), (2, False), (3, True), (4, True), (5, True), (6, True)]
+    assert sorted((r.doc_id or 0, r.kept) for r in found) == [(0, False), (1, False), (1, False), (2, False), (3, True), (4, True), (5, True), (6, True), (8, False)]
     assert mark_contaminated(documents([]), spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 

@@ -1,7 +1,7 @@
 """Benchmark decontamination by templates: questions are found even when their numbers or names were changed.
 
-Numbers, capitalised words and units become typed placeholders, so texts that differ only there share one
-template.  Windows of template words are joined by hash.  Documents first look up every window of an unbroken
+Numbers, capitalised words and units become typed placeholders, and punctuation and case are dropped, so texts
+that differ only there share one template.  Windows of template words are joined by hash.  Documents first look up every window of an unbroken
 row of windows, which is enough to meet any longer passage; those that meet an item are compared with it
 window by window.  The values behind the placeholders must then map one to one between both texts.
 """
@@ -25,12 +25,20 @@ UNITS = (
 ).split()
 
 
+def plain(text: Column) -> Column:
+    """The text without punctuation at the end of words."""
+    return F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[\p{P}\p{S}]++(?!\S)", "")
+
+
 def template(text: Column) -> Column:
-    """The text with placeholders for numbers, units behind them and capitalised words; white space stays."""
+    """Plain text with placeholders for numbers, units behind them and capitalised words; white space stays.
+
+    Words in capitals only are no names, as whole texts may be written so; all others are lower-cased.
+    """
     units = "|".join(unit.replace("$", r"\$") for unit in UNITS)
     numbers = F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", "<number>")
-    measured = F.regexp_replace(numbers, rf"(?<=<number>)(\s+)(?:{units})(?=[.,;:!?]*(?:\s|$))", "$1<unit>")
-    return F.regexp_replace(measured, r"(?<!\S)\p{Lu}\S*", "<name>")
+    measured = F.regexp_replace(numbers, rf"(?<=<number>)(\s+)(?:{units})(?!\S)", "$1<unit>")
+    return F.lower(F.regexp_replace(measured, r"(?<!\S)\p{Lu}(?!\p{Lu})\S*", "<name>"))
 
 
 def _words(text: Column) -> Column:
@@ -47,7 +55,8 @@ def _window_hashes(words: Column, step: int, size: int, literal: int) -> Column:
 
 def _every_window(texts: DataFrame, keys: list[str], size: int, literal: int, prefix: str) -> DataFrame:
     """All windows of ``text`` with the values that stand behind their placeholders."""
-    rows = texts.select(*keys, _words(F.col("text")).alias("_raw"), _words(template(F.col("text"))).alias("_words"))
+    rows = texts.select(*keys, plain(F.col("text")).alias("_plain"))
+    rows = rows.select(*keys, _words(F.col("_plain")).alias("_raw"), _words(template(F.col("_plain"))).alias("_words"))
     rows = rows.select("*", F.explode(_window_hashes(F.col("_words"), 1, size, literal)).alias("_w"))
     within = lambda words: F.slice(words, F.col("_w.place") + 1, size)
     slots = F.filter(F.arrays_zip(within(F.col("_words")), within(F.col("_raw"))), lambda x: x["0"].startswith("<"))
@@ -74,12 +83,12 @@ def contaminated(
     """
     size, literal = window_words, literal_words
     items = benchmark.filter("text is not null and item_id is not null")
-    items = items.groupBy(template(F.col("text")).alias("_t")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
+    items = items.groupBy(template(plain(F.col("text"))).alias("_t")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
     item_windows = written(_every_window(items, ["item_id"], size, literal, "item"), "benchmark-windows")
     totals = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    words = texts.select("doc_id", "text_hash", _words(template(F.col("text"))).alias("words"))
+    words = texts.select("doc_id", "text_hash", _words(template(plain(F.col("text")))).alias("words"))
     looked_up = words.select(
         "doc_id", "text_hash", F.explode(_window_hashes(F.col("words"), size, size, literal)).alias("w")
     )
