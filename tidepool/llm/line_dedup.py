@@ -8,57 +8,75 @@ covered.  Covered lines of overlapping windows merge, and what is left of the te
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
 
 WINDOW_LINES = 3
 # Shorter windows are common phrases, unless they consist of lines that the text itself ends.
-MIN_CHARS = 60
-
-# Matches without taking any character, so the lines together are the text.
-_LINE_ENDS = r"(?<=\n)|(?<=[.,;:!?] )"
-
-
-def wrapped_lines(text: Column) -> Column:
-    """The text cut behind each ``\\n`` and behind punctuation with a space."""
-    return F.split(text, _LINE_ENDS)
-
-
-def _windows(documents: DataFrame, window_lines: int, min_chars: int) -> DataFrame:
-    """``_id, _hash, place, window``: one row per run of lines that has a word and is long enough."""
-    lines = F.transform(
-        wrapped_lines(F.col("_text")),
-        lambda line: F.struct(
-            F.when(line.rlike(r"\S"), F.xxhash64(F.rtrim(line, F.lit("\n ")))).alias("hash"),
-            F.length(line).alias("chars"),
-            line.endswith("\n").alias("ends"),
-        ),
-    )
-    last = F.size("_lines") - 1
-    starts = F.when(last + 1 >= window_lines, F.sequence(F.lit(0), last + 1 - window_lines)).otherwise(
-        F.array().cast("array<int>")
-    )
-
-    def run(i: Column) -> Column:
-        own = [F.get("_lines", i + k) for k in range(window_lines)]
-        whole = own[-1]["ends"] | (i + (window_lines - 1) == last)
-        for line in own[:-1]:
-            whole = whole & line["ends"]
-        return F.struct(
-            i.alias("place"),
-            F.xxhash64(*[F.coalesce(line["hash"], F.lit(0)) for line in own]).alias("window"),
-            (
-                F.coalesce(*[line["hash"] for line in own]).isNotNull()
-                & (whole | (sum((line["chars"] for line in own[1:]), own[0]["chars"]) >= min_chars))
-            ).alias("counts"),
-        )
-
-    hashed = documents.select("_id", F.xxhash64("_text").alias("_hash"), lines.alias("_lines"))
-    return hashed.select("_id", "_hash", F.explode(F.transform(starts, run)).alias("run")).filter("run.counts").select(
-        "_id", "_hash", "run.place", "run.window"
-    )
+MIN_BYTES = 60
+# Lines end behind a line break, and behind one of these marks and a space.
+MARKS = ".,;:!?"
+
+_IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+_TEXTS_AT_ONCE = 512
+
+
+def line_ends(text: bytes) -> np.ndarray:
+    """Where each line ends; the last one ends with the text."""
+    codes = np.frombuffer(text, np.uint8)
+    ends = codes == ord("\n")
+    ends[1:] |= (codes[1:] == ord(" ")) & _IS_MARK[codes[:-1]]
+    return np.append(np.flatnonzero(ends) + 1, len(text))
+
+
+def text_windows(text: bytes, window_lines: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of each window that has a word and is long enough."""
+    ends = line_ends(text)
+    count = len(ends) - window_lines + 1
+    if count < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    starts = np.concatenate([[0], ends[:-1]])
+    lines = [text[a:b].rstrip() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    hashes = np.array([xxhash.xxh64_intdigest(line) if line else 0 for line in lines], np.uint64)
+    breaks = np.append(np.frombuffer(text, np.uint8)[ends[:-1] - 1] == ord("\n"), True)
+
+    windows, worded, whole = np.zeros(count, np.uint64), np.zeros(count, bool), np.ones(count, bool)
+    for k in range(window_lines):
+        own = hashes[k : k + count]
+        windows = (windows ^ own) * np.uint64(0x9E3779B97F4A7C15)
+        windows ^= windows >> np.uint64(29)
+        worded |= own != 0
+        whole &= breaks[k : k + count]
+    places = np.flatnonzero(worded & (whole | (ends[window_lines - 1 :] - starts[:count] >= min_bytes)))
+    return places, windows[places].view(np.int64)
+
+
+def _windows(documents: DataFrame, window_lines: int, min_bytes: int) -> DataFrame:
+    """``_id, _hash, place, window``: one row per window of each text."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(start, _TEXTS_AT_ONCE)
+                texts = part.column("_text").cast(pa.binary()).to_pylist()
+                found = [text_windows(text or b"", window_lines, min_bytes) for text in texts]
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(places) for places, _ in found]))
+                places, windows = (np.concatenate(column) for column in zip(*found, strict=True))
+                columns = [part.column("_id").take(rows), part.column("_hash").take(rows), pa.array(places), pa.array(windows)]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "place", "window"])
+
+    texts = documents.select("_id", F.xxhash64("_text").alias("_hash"), "_text")
+    number = F.lit(None).cast("long")
+    schema = texts.select("_id", "_hash", number.alias("place"), number.alias("window")).schema
+    return texts.mapInArrow(explode, schema)
 
 
 def remove_repeated_lines(
@@ -66,12 +84,12 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     window_lines: int = WINDOW_LINES,
-    min_chars: int = MIN_CHARS,
+    min_bytes: int = MIN_BYTES,
 ) -> DataFrame:
     """``documents`` with repeated windows of lines removed, plus ``n_lines`` and ``n_removed``.
 
     Both count wrapped lines.  Lines are compared without blanks at their end.  Windows without a word are left
-    alone, and so are those below ``min_chars`` characters that wrapping has made.  Texts with fewer lines than
+    alone, and so are those below ``min_bytes`` bytes that wrapping has made.  Texts with fewer lines than
     a window, empty texts and nulls stay as they are.  A null id comes before all others.  Rows equal in id and
     text are one document and are changed alike.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
@@ -80,11 +98,13 @@ def remove_repeated_lines(
     rows = documents.select(*[F.col(f"`{c}`") for c in carried]).withColumns(
         {"_id": F.col(id_column), "_text": F.col(text_column)}
     )
-    windows = _windows(rows, window_lines, min_chars)
+    windows = _windows(rows, window_lines, min_bytes)
     place = F.struct("_id", "_hash", "place")
     # One row per window and task leaves the first step, however common the window is.
-    repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = windows.join(repeated.select("window", "first"), "window").filter(place != F.col("first"))
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+    shared = written(windows.join(repeated, "window", "left_semi"), "repeated-windows")
+    first = shared.groupBy("window").agg(F.min(place).alias("first"))
+    later = shared.join(first, "window").filter(place != F.col("first"))
     covered = later.select(
         "_id", "_hash", F.explode(F.sequence("place", F.col("place") + window_lines - 1)).alias("line")
     )
@@ -95,18 +115,20 @@ def remove_repeated_lines(
         F.col("d._id").eqNullSafe(F.col("c._id")) & (F.col("d._hash") == F.col("c._hash")),
         "left",
     )
+    # These take no character, so the lines together are the text.
+    lines = F.split("_text", rf"(?<=\n)|(?<=[{MARKS}] )")
     marked = marked.select(
-        *[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", wrapped_lines(F.col("_text")).alias("_lines")
+        *[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", F.when(F.col("_covered").isNotNull(), lines).alias("_lines")
     )
     last = F.size("_lines") - 1
-    left = F.array_except(F.sequence(F.lit(0), last), F.col("_covered"))
-    shortened = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "")
+    left = F.array_except(F.sequence(F.lit(0).cast("long"), last.cast("long")), F.col("_covered"))
+    shortened = F.array_join(F.transform(left, lambda i: F.get("_lines", i.cast("int"))), "")
     # Without its last line, the text ends where the line before it does.
-    shortened = F.when(F.array_contains("_covered", last), F.regexp_replace(shortened, r"\n\z", "")).otherwise(shortened)
+    shortened = F.when(F.array_contains("_covered", last.cast("long")), F.regexp_replace(shortened, r"\n\z", "")).otherwise(shortened)
     text = F.when(F.col("_covered").isNull(), F.col("_text")).otherwise(shortened)
     return marked.select(
         *[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in carried],
-        F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.regexp_count("_text", F.lit(rf"\n|[{MARKS}] ")) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
