@@ -103,7 +103,8 @@ def remove_repeated_lines(
     # One row per window and task leaves the first step, however common the window is.
     repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
     shared = written(windows.join(repeated, "window", "left_semi"), "repeated-windows")
-    first = shared.groupBy("window").agg(F.min(place).alias("first"))
+    # Written first, so that Spark can split the join where one window has many rows.
+    first = written(shared.groupBy("window").agg(F.min(place).alias("first")), "first-windows")
     later = shared.join(first, "window").filter(place != F.col("first"))
     covered = later.select(
         "_id", "_hash", F.explode(F.sequence("place", F.col("place") + window_lines - 1)).alias("line")
