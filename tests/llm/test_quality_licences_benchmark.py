@@ -105,21 +105,26 @@ def test_questions_with_other_numbers_and_names_are_found(spark, documents):
     assert mark_contaminated(documents([]), spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 
-def test_backoff_scores_equal_a_direct_count(spark, documents):
-    texts = [good_text(i, 25) + (f" rare{i}" if i % 2 else "") for i in range(30)]
+def test_backoff_scores_equal_a_direct_count_of_all_words(spark, documents):
+    texts = [good_text(i, 25) + (f" rare{i} rare{i // 4}" if i % 2 else "") for i in range(30)]
     rows = [*enumerate(texts), (90, None), (91, " "), (92, texts[3])]
-    found = {r.doc_id: r.score for r in score_documents(documents(rows), size=12).collect()}
-    all_words = [t.split() for _, t in rows if t and t.strip()]
-    counts = Counter(w for words in all_words for w in words)
-    frequent = {w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:12]}
-    seen = [[w if w in frequent else None for w in words] for words in all_words]
-    single, pairs, where = Counter(w for s in seen for w in s), Counter(), {}
-    for s in seen:
-        for pair in zip([None, *s], s):
+    worded = [(doc, tuple(t.split())) for doc, t in rows if t and t.strip()]
+    single, pairs, where = Counter(w for _, words in worded for w in words), Counter(), {}
+    total = sum(single.values())
+    single[None] = len(worded)
+    for _, words in worded:
+        for pair in zip((None, *words), words):
             pairs[pair] += 1
-            where.setdefault(pair, set()).add(tuple(s))
-    text_of = {tuple(s): " ".join(w) for s, w in zip(seen, all_words)}
-    for (doc, text), s in zip([r for r in rows if r[1] and r[1].strip()], seen):
-        logs = [math.log(pairs[p] / single[p[0]] if len(where[p]) > 1 else 0.4 * single[p[1]] / sum(single.values())) for p in zip([None, *s], s)]
-        assert abs(found[doc] - sum(logs) / len(logs)) < 1e-9, text_of[tuple(s)]
-    assert found[90] is None and found[91] is None and len(found) == len(rows)
+            where.setdefault(pair, set()).add(words)
+    for size in (0, 12, 1000):
+        found = {r.doc_id: r.score for r in score_documents(documents(rows), size=size).collect()}
+        for doc, words in worded:
+            logs = [math.log(pairs[p] / single[p[0]] if len(where[p]) > 1 else 0.4 * single[p[1]] / total) for p in zip((None, *words), words)]
+            assert abs(found[doc] - sum(logs) / len(logs)) < 1e-9, (size, doc)
+        assert found[90] is None and found[91] is None and len(found) == len(rows)
+
+
+def test_texts_of_rare_words_score_below_all_others(documents):
+    rows = [(i, good_text(i)) for i in range(40)] + [(100 + i, junk_text(i)) for i in range(40)]
+    found = {r.doc_id: r.score for r in score_documents(documents(rows), size=10).collect()}
+    assert max(s for i, s in found.items() if i >= 100) < min(s for i, s in found.items() if i < 100)

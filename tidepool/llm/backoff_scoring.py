@@ -1,8 +1,9 @@
 """Stupid-backoff scores of documents under a word-pair model of the whole corpus.
 
-The most frequent words get small numbers; all others are one unknown word.  Each text is exploded to its
-distinct word pairs, which are partitioned by pair.  The pair counts are summed in place, joined back to the
-exploded pairs without moving them again, and the scores are summed per text.
+Words are 64-bit hashes, and every word is counted.  Each text is exploded to its distinct word pairs, which are
+partitioned by pair.  The pair counts are summed in place and joined back to the exploded pairs without moving
+them again.  Each pair then needs the count of one word: that of a frequent word comes from a table that every
+task holds, all others are joined by hash.  The scores are summed per text.
 """
 
 from __future__ import annotations
@@ -11,18 +12,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.quality_rules import WordHashes
 from tidepool.llm.storage import written
 from tidepool.session import default_parallelism
 from tidepool.sources.tables import read_table
 
-# Words with a number of their own; the table of words is this long at most, so every task can hold it.
-VOCABULARY = 200_000
+# Words with a short number instead of their hash, which saves room and joins; scores do not depend on it.
+FREQUENT_WORDS = 200_000
 BACKOFF = 0.4
-UNKNOWN = 0
-_PAIR_BASE = 1 << 20
+# Stands before the first word of each text.
+START = 0
+# Set in every word's hash, so that hashes are negative and numbers are not.
+_HASH_BIT = np.uint64(1 << 63)
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -30,81 +36,89 @@ def _words(text: str | None) -> list[bytes]:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all rows of ``text``; words are lower-cased runs without ASCII white space."""
+    """``word, n`` over all rows of ``text``; words are lower-cased runs without ASCII white space.
+
+    ``START`` counts the texts with a word.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[bytes, int] = {}
+            started = 0
             for text in batch.column("text"):
-                for word in _words(text.as_py()):
+                own = _words(text.as_py())
+                started += bool(own)
+                for word in own:
                     seen[word] = seen.get(word, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, seen), np.uint64, len(seen)) | _HASH_BIT
+            words, n = np.append(hashes.view(np.int64), START), np.append(np.fromiter(seen.values(), np.int64, len(seen)), started)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
-    parts = texts.select("text").mapInArrow(count, "word binary, n long")
+    parts = texts.select("text").mapInArrow(count, "word long, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def vocabulary(counts: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """``word, number, n``: the most frequent words numbered from 1, and 0 for all others together."""
-    counts = written(counts, "word-counts")
-    frequent = written(counts.orderBy(F.desc("n"), "word").limit(size), "frequent-words")
-    numbered = frequent.withColumn("number", F.row_number().over(Window.orderBy(F.desc("n"), "word")))
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - (frequent.agg(F.sum("n")).first()[0] or 0)
-    unknown = counts.sparkSession.range(1).select(
-        F.lit(None).cast("binary").alias("word"), F.lit(UNKNOWN).alias("number"), F.lit(rest).cast("long").alias("n")
-    )
-    return written(numbered.select("word", "number", "n").union(unknown), "vocabulary")
+def frequent_words(counts: DataFrame, size: int = FREQUENT_WORDS) -> DataFrame:
+    """``word, number, n``: the most frequent words numbered from 1 in order of their hashes, and ``START``."""
+    frequent = written(counts.filter(F.col("word") != START).orderBy(F.desc("n"), "word").limit(size), "frequent-words")
+    numbered = frequent.select("word", F.row_number().over(Window.orderBy("word")).cast("long").alias("number"), "n")
+    start = counts.filter(F.col("word") == START).select("word", F.col("word").alias("number"), "n")
+    return written(numbered.union(start), "numbered-words")
 
 
-def text_pairs(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """``text_hash, pair, n``: how often each pair of neighbouring word numbers occurs in each text.
+def text_pairs(texts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``text_hash, first, second, n``: how often each pair of neighbouring words occurs in each text.
 
-    The first word of a text follows the unknown word.
+    Frequent words are given by number and all others by hash.
     """
-    numbers = texts.sparkSession.sparkContext.broadcast(
-        {bytes(r.word): r.number for r in words.filter("number > 0").select("word", "number").toLocalIterator()}
-    )
+    words = np.array([r.word for r in frequent.filter("number > 0").select("word").toLocalIterator()], np.int64)
+    # The zero at the end lies behind every hash, so each search ends inside the array.
+    known = texts.sparkSession.sparkContext.broadcast(np.append(np.sort(words), 0))
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number_of = numbers.value.get
+        hashes, numbered = WordHashes(), known.value
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                hashes, pairs, counts = [], [], []
+                columns = [], [], [], []
                 for text_hash, text in zip(part.column("text_hash").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    own = _words(text)
-                    ids = np.fromiter((number_of(w, UNKNOWN) for w in own), np.int64, len(own))
-                    distinct, n = np.unique(np.concatenate([[UNKNOWN], ids[:-1]]).astype(np.int64)[: len(ids)] * _PAIR_BASE + ids, return_counts=True)
-                    hashes.append(np.full(len(distinct), text_hash, np.int64))
-                    pairs.append(distinct)
-                    counts.append(n)
-                columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in (hashes, pairs, counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["text_hash", "pair", "n"])
+                    own = (hashes.of(_words(text)) | _HASH_BIT).view(np.int64)
+                    at = np.searchsorted(numbered, own)
+                    second = np.where(numbered[at] == own, at + 1, own)
+                    first = np.append(START, second)[:-1]
+                    mixed = first.view(np.uint64) * _MIX[0] + second.view(np.uint64) * _MIX[1]
+                    _, places, n = np.unique(mixed, return_index=True, return_counts=True)
+                    for column, values in zip(columns, (np.full(len(n), text_hash, np.int64), first[places], second[places], n), strict=True):
+                        column.append(values)
+                arrays = [pa.array(np.concatenate(column).astype(np.int64)) for column in columns]
+                yield pa.RecordBatch.from_arrays(arrays, ["text_hash", "first", "second", "n"])
 
-    return texts.select("text_hash", "text").mapInArrow(explode, "text_hash long, pair long, n long")
+    return texts.select("text_hash", "text").mapInArrow(explode, "text_hash long, first long, second long, n long")
 
 
-def backoff_scores(texts: DataFrame, size: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
+def backoff_scores(texts: DataFrame, size: int = FREQUENT_WORDS, backoff: float = BACKOFF) -> DataFrame:
     """``text_hash, n_words, score`` for distinct texts with a word; ``score`` is the mean log per word.
 
     A word scores its count behind the word before it over that word's count.  A pair that no other text has
-    scores ``backoff`` times the word's share of the corpus instead.  Every row counts, copies too.
+    scores ``backoff`` times the word's share of the corpus instead.  The first word of a text follows its start.
+    Every row counts, copies too.  ``size`` words are looked up without a shuffle; it does not change the scores.
     """
-    words = vocabulary(word_counts(texts), size)
-    total = words.agg(F.sum("n")).first()[0]
-    table = F.broadcast(words.select("number", F.greatest("n", F.lit(1)).alias("of")))
+    counts = written(word_counts(texts), "word-counts")
+    frequent = frequent_words(counts, size)
+    total = counts.filter(F.col("word") != START).agg(F.sum("n")).first()[0]
     # Both uses of this table read the same shuffle, as they need the same rows and columns of it.
-    pairs = text_pairs(texts, words).filter("pair is not null and text_hash is not null")
-    pairs = pairs.repartition(default_parallelism(texts.sparkSession), "pair")
+    pairs = text_pairs(texts, frequent).filter("first is not null and second is not null and text_hash is not null")
+    pairs = pairs.repartition(default_parallelism(texts.sparkSession), "first", "second")
     in_several = F.min("text_hash") < F.max("text_hash")
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("together"), in_several.alias("in_several"))
-    scored = (
-        pairs.join(counts, "pair")
-        .join(table.select(F.col("number").cast("long").alias("first"), F.col("of").alias("of_first")), F.floor(F.col("pair") / _PAIR_BASE) == F.col("first"))
-        .join(table.select(F.col("number").cast("long").alias("second"), F.col("of").alias("of_second")), F.col("pair") % _PAIR_BASE == F.col("second"))
-    )
-    log = F.when(F.col("in_several"), F.log(F.col("together") / F.col("of_first"))).otherwise(
-        F.log(backoff * F.col("of_second") / F.lit(float(total or 1)))
+    together = pairs.groupBy("first", "second").agg(F.sum("n").alias("together"), in_several.alias("in_several"))
+    needed = F.when(F.col("in_several"), F.col("first")).otherwise(F.col("second"))
+    joined = pairs.join(together, ["first", "second"]).select("text_hash", "n", "together", "in_several", needed.alias("needed"))
+
+    by_number = F.broadcast(frequent.select(F.col("number").alias("needed"), F.col("n").alias("of")))
+    by_hash = counts.select(F.col("word").alias("needed"), F.col("n").alias("of"))
+    scored = joined.filter("needed >= 0").join(by_number, "needed").unionByName(joined.filter("needed < 0").join(by_hash, "needed"))
+    log = F.when(F.col("in_several"), F.log(F.col("together") / F.col("of"))).otherwise(
+        F.log(backoff * F.col("of") / F.lit(float(total or 1)))
     )
     # Copies of one text add up alike in both sums, so the mean is that of one copy.
     return scored.groupBy("text_hash").agg(F.sum("n").alias("n"), (F.sum(F.col("n") * log) / F.sum("n")).alias("score"))
