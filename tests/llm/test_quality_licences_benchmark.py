@@ -105,6 +105,20 @@ def test_questions_with_other_numbers_and_names_are_found(spark, documents):
     assert mark_contaminated(documents([]), spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 
+def found_items(documents, rows, items):
+    """Ids of the documents in which one of the items is found."""
+    rows = documents(rows)
+    items = rows.sparkSession.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {r.doc_id for r in mark_contaminated(rows, items).collect() if not r.kept}
+
+
+def test_short_questions_and_names_are_found_at_every_place(documents):
+    items = ["which shell does the old crab prefer", "Who wrote Hamlet?", " Who directed The Dark Knight and Inception and Dunkirk and Tenet\n", "Add 3 7 12 9 and 4 5 8"]
+    rows = [(10 * k + n, f"{good_text(n, 20 + n)} \"{item.strip()}\" {good_text(k, 20)}") for k, item in enumerate(items) for n in range(6)]
+    others = [(100, "who wrote this and who directed Hamlet"), (101, "add 3 7 12 9 and 4 5 9"), (102, "Hamlet")]
+    assert found_items(documents, rows + others, items) == {i for i, _ in rows}
+
+
 def test_backoff_scores_equal_a_direct_count_of_all_words(spark, documents):
     texts = [good_text(i, 25) + (f" rare{i} rare{i // 4}" if i % 2 else "") for i in range(30)]
     rows = [*enumerate(texts), (90, None), (91, " "), (92, texts[3])]

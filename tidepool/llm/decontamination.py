@@ -1,9 +1,9 @@
 """Benchmark decontamination by templates: questions are found even when their numbers or names were changed.
 
 Numbers, capitalised words and units become typed placeholders, and punctuation and case are dropped, so texts
-that differ only there share one template.  Windows of template words are joined by hash.  Documents first look up every window of an unbroken
-row of windows, which is enough to meet any longer passage; those that meet an item are compared with it
-window by window.  The values behind the placeholders must then map one to one between both texts.
+that differ only there share one template.  Windows of template words are joined by hash.  Documents that meet an
+item in any window are compared with it window by window.  The values behind the placeholders must then map one to
+one between both texts.  Items that are too short for a window, or made of placeholders, are searched word for word.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ UNITS = (
 
 
 def plain(text: Column) -> Column:
-    """The text without punctuation at the end of words."""
-    return F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[\p{P}\p{S}]++(?!\S)", "")
+    """The text without punctuation around words."""
+    return F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[\p{P}\p{S}]++(?!\S)|(?<!\S)\p{P}++(?=[\p{L}\p{N}])", "")
 
 
 def template(text: Column) -> Column:
@@ -45,10 +45,18 @@ def _words(text: Column) -> Column:
     return F.split(text, r"\s+")
 
 
-def _window_hashes(words: Column, step: int, size: int, literal: int) -> Column:
-    """``place, window`` of every ``step``-th window with enough words that are not placeholders."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size, F.lit(step)))
-    windows = F.transform(starts, lambda i: F.struct(i.alias("place"), F.slice(words, i + 1, size).alias("words")))
+def _starts(words: Column, size: int) -> Column:
+    return F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
+
+
+def _hashes(words: Column, size: int) -> Column:
+    """The hash of every window of ``size`` words; null if there is none."""
+    return F.transform(_starts(words, size), lambda i: F.xxhash64(F.slice(words, i + 1, size)))
+
+
+def _window_hashes(words: Column, size: int, literal: int) -> Column:
+    """``place, window`` of every window with enough words that are not placeholders."""
+    windows = F.transform(_starts(words, size), lambda i: F.struct(i.alias("place"), F.slice(words, i + 1, size).alias("words")))
     enough = F.filter(windows, lambda w: F.size(F.filter(w["words"], lambda x: ~x.startswith("<"))) >= literal)
     return F.transform(enough, lambda w: F.struct(w["place"].alias("place"), F.xxhash64(w["words"]).alias("window")))
 
@@ -57,7 +65,7 @@ def _every_window(texts: DataFrame, keys: list[str], size: int, literal: int, pr
     """All windows of ``text`` with the values that stand behind their placeholders."""
     rows = texts.select(*keys, plain(F.col("text")).alias("_plain"))
     rows = rows.select(*keys, _words(F.col("_plain")).alias("_raw"), _words(template(F.col("_plain"))).alias("_words"))
-    rows = rows.select("*", F.explode(_window_hashes(F.col("_words"), 1, size, literal)).alias("_w"))
+    rows = rows.select("*", F.explode(_window_hashes(F.col("_words"), size, literal)).alias("_w"))
     within = lambda words: F.slice(words, F.col("_w.place") + 1, size)
     slots = F.filter(F.arrays_zip(within(F.col("_words")), within(F.col("_raw"))), lambda x: x["0"].startswith("<"))
     return rows.select(
@@ -66,6 +74,18 @@ def _every_window(texts: DataFrame, keys: list[str], size: int, literal: int, pr
     )
 
 
+def _word_for_word(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, item_id`` of texts that have all words of an item in a row, whatever their case."""
+    words = _words(F.lower(plain(F.col("text"))))
+    items = items.select("item_id", words.alias("words")).groupBy(F.size("words").alias("n"), F.xxhash64("words").alias("window"))
+    items = written(items.agg(F.min("item_id").alias("item_id")), "short-benchmark-items")
+    lengths = [r.n for r in items.select("n").distinct().collect()]
+    windows = F.flatten(F.array_compact(F.array(*(_hashes(F.col("words"), n) for n in lengths)))) if lengths else F.array().cast("array<long>")
+    texts = texts if lengths else texts.limit(0)
+    found = texts.select("doc_id", "text_hash", words.alias("words")).select("doc_id", "text_hash", F.explode(windows).alias("window"))
+    return found.join(items, "window").select("doc_id", "text_hash", "item_id")
+
+
 def contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -76,26 +96,25 @@ def contaminated(
     """``doc_id, text_hash, item_id``: the benchmark items found in each document.
 
     Items are found when at least ``coverage`` of their windows lie in the document at one distance and the
-    values of their placeholders map one to one.  A passage needs ``2 * window_words - 1`` words to be met for
-    certain; items shorter than a window are not searched.  Nulls and empty texts contain nothing and are
+    values of their placeholders map one to one.  Items without a window of ``literal_words`` words that are no
+    placeholders are found only word for word.  Nulls and empty texts contain nothing and are
     contained nowhere.  Items with one template count as the one with the smallest id.  Rows equal in id and
     text are one document; a null id is an id of its own.  Other columns are ignored.
     """
     size, literal = window_words, literal_words
-    items = benchmark.filter("text is not null and item_id is not null")
+    items = benchmark.filter(r"text rlike '\\S' and item_id is not null")
+    items = items.select("item_id", F.regexp_replace("text", r"\A\s+|\s+\z", "").alias("text"))
+    windowed = F.coalesce(F.size(_window_hashes(_words(template(plain(F.col("text")))), size, literal)) > 0, F.lit(False))
+    short = items.filter(~windowed)
     items = items.groupBy(template(plain(F.col("text"))).alias("_t")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
     item_windows = written(_every_window(items, ["item_id"], size, literal, "item"), "benchmark-windows")
     totals = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     words = texts.select("doc_id", "text_hash", _words(template(plain(F.col("text")))).alias("words"))
-    looked_up = words.select(
-        "doc_id", "text_hash", F.explode(_window_hashes(F.col("words"), size, size, literal)).alias("w")
-    )
+    looked_up = words.select("doc_id", "text_hash", F.explode(_hashes(F.col("words"), size)).alias("window"))
     # Both sides are written tables of known size, so Spark sends the smaller one around only while it is small.
-    met = looked_up.select("doc_id", "text_hash", F.col("w.window").alias("window")).join(
-        item_windows.select("window", "item_id").distinct(), "window"
-    )
+    met = looked_up.join(item_windows.select("window", "item_id").distinct(), "window")
     met = written(met.select("doc_id", "text_hash", "item_id").distinct(), "benchmark-candidates")
     met = met.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id")
 
@@ -111,7 +130,8 @@ def contaminated(
         F.size(F.array_distinct("pairs.doc_values")) == F.size("pairs")
     )
     found = places.join(totals, "item_id").filter(one_to_one & (F.col("n") >= coverage * F.col("n_windows")))
-    return written(found.select("doc_id", "text_hash", "item_id").distinct(), "benchmark-matches")
+    found = found.select("doc_id", "text_hash", "item_id").union(_word_for_word(texts, short))
+    return written(found.distinct(), "benchmark-matches")
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
