@@ -119,6 +119,13 @@ def test_short_questions_and_names_are_found_at_every_place(documents):
     assert found_items(documents, rows + others, items) == {i for i, _ in rows}
 
 
+def test_questions_of_one_template_are_all_found(documents):
+    item = "a baker sells 2 loaves before noon and {} loaves after it so how many loaves are sold"
+    rows = [(n, f"{good_text(1, 20)} {item.format(n)} {good_text(2, 20)}") for n in (2, 3)]
+    assert found_items(documents, rows, [item.format(2), item.format(3)]) == {2, 3}
+    assert found_items(documents, rows, [item.format(2)]) == {2}
+
+
 def test_backoff_scores_equal_a_direct_count_of_all_words(spark, documents):
     texts = [good_text(i, 25) + (f" rare{i} rare{i // 4}" if i % 2 else "") for i in range(30)]
     rows = [*enumerate(texts), (90, None), (91, " "), (92, texts[3])]

@@ -61,16 +61,20 @@ def _window_hashes(words: Column, size: int, literal: int) -> Column:
     return F.transform(enough, lambda w: F.struct(w["place"].alias("place"), F.xxhash64(w["words"]).alias("window")))
 
 
+def _values(words: Column, raw: Column) -> Column:
+    """The raw words that stand behind placeholders."""
+    return F.array_compact(F.zip_with(words, raw, lambda word, value: F.when(word.startswith("<"), value)))
+
+
 def _every_window(texts: DataFrame, keys: list[str], size: int, literal: int, prefix: str) -> DataFrame:
     """All windows of ``text`` with the values that stand behind their placeholders."""
     rows = texts.select(*keys, plain(F.col("text")).alias("_plain"))
     rows = rows.select(*keys, _words(F.col("_plain")).alias("_raw"), _words(template(F.col("_plain"))).alias("_words"))
     rows = rows.select("*", F.explode(_window_hashes(F.col("_words"), size, literal)).alias("_w"))
     within = lambda words: F.slice(words, F.col("_w.place") + 1, size)
-    slots = F.filter(F.arrays_zip(within(F.col("_words")), within(F.col("_raw"))), lambda x: x["0"].startswith("<"))
     return rows.select(
         *keys, F.col("_w.window").alias("window"), F.col("_w.place").alias(f"{prefix}_place"),
-        F.transform(slots, lambda x: x["1"]).alias(f"{prefix}_values"),
+        _values(within(F.col("_words")), within(F.col("_raw"))).alias(f"{prefix}_values"),
     )
 
 
@@ -98,7 +102,7 @@ def contaminated(
     Items are found when at least ``coverage`` of their windows lie in the document at one distance and the
     values of their placeholders map one to one.  Items without a window of ``literal_words`` words that are no
     placeholders are found only word for word.  Nulls and empty texts contain nothing and are
-    contained nowhere.  Items with one template count as the one with the smallest id.  Rows equal in id and
+    contained nowhere.  Items with one template and the same values equal count as the one with the smallest id.  Rows equal in id and
     text are one document; a null id is an id of its own.  Other columns are ignored.
     """
     size, literal = window_words, literal_words
@@ -106,7 +110,11 @@ def contaminated(
     items = items.select("item_id", F.regexp_replace("text", r"\A\s+|\s+\z", "").alias("text"))
     windowed = F.coalesce(F.size(_window_hashes(_words(template(plain(F.col("text")))), size, literal)) > 0, F.lit(False))
     short = items.filter(~windowed)
-    items = items.groupBy(template(plain(F.col("text"))).alias("_t")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
+    items = items.withColumn("_t", template(plain(F.col("text"))))
+    items = items.withColumn("_values", _values(_words(F.col("_t")), _words(plain(F.col("text")))))
+    # A one-to-one check sees which values are equal, but not what they are.
+    equal = F.transform("_values", lambda value: F.array_position("_values", value))
+    items = items.groupBy("_t", equal.alias("_equal")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
     item_windows = written(_every_window(items, ["item_id"], size, literal, "item"), "benchmark-windows")
     totals = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
 
