@@ -126,6 +126,18 @@ def test_questions_of_one_template_are_all_found(documents):
     assert found_items(documents, rows, [item.format(2)]) == {2}
 
 
+def test_questions_with_longer_names_and_other_words_between_are_found(documents):
+    item = ("Tom has 12 red shells in a bucket and gives 5 of them to Ben before the tide comes back to the old "
+            "harbour wall so how many shells does Tom keep for the winter")
+    longer = item.replace("Tom", "Mary Ann").replace("Ben", "Old Uncle Joe")
+    inserted = item.replace("bucket and", "bucket today and").replace("old harbour", "old stone harbour")
+    removed = item.replace(" bucket and", " and").replace(" old harbour", " harbour")
+    mixed = item.replace("does Tom", "does Ben")
+    rows = [(n, f"{good_text(n, 20)} {text} {good_text(9, 20)}") for n, text in enumerate([item, longer, inserted, removed, mixed])]
+    rows.append((5, f"{good_text(5, 20)} Professor Smith {item} {good_text(9, 20)}"))
+    assert found_items(documents, rows, [item]) == {0, 1, 2, 3, 5}
+
+
 def test_backoff_scores_equal_a_direct_count_of_all_words(spark, documents):
     texts = [good_text(i, 25) + (f" rare{i} rare{i // 4}" if i % 2 else "") for i in range(30)]
     rows = [*enumerate(texts), (90, None), (91, " "), (92, texts[3])]

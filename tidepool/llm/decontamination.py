@@ -19,6 +19,10 @@ WINDOW_WORDS = 6
 LITERAL_WORDS = 3
 # Share of an item's windows that a document must have at one place.
 COVERAGE = 0.5
+# Windows lie at one place although so many words were inserted or removed between them.
+DRIFT_WORDS = 8
+# Stands between the words of one name; it is no white space for patterns.
+_TIE = "\u00a0"
 UNITS = (
     "mm cm m km in ft mi inches feet yards miles mg g kg lb oz grams pounds ml l liters litres ms s min h "
     "seconds minutes hours days weeks months years percent % $ € £ dollars cents euros degrees"
@@ -30,6 +34,12 @@ def plain(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<=[\p{L}\p{N}])[\p{P}\p{S}]++(?!\S)|(?<!\S)\p{P}++(?=[\p{L}\p{N}])", "")
 
 
+def joined(text: Column) -> Column:
+    """Plain text in which capitalised words in a row are one word, as names have any number of words."""
+    name = r"\p{Lu}(?!\p{Lu})[^\s\d]*+"
+    return F.regexp_replace(plain(text), rf"(?<!\S)({name})\s+(?={name}(?!\S))", f"$1{_TIE}")
+
+
 def template(text: Column) -> Column:
     """Plain text with placeholders for numbers, units behind them and capitalised words; white space stays.
 
@@ -67,17 +77,30 @@ def _values(words: Column, raw: Column) -> Column:
 
 
 def _every_window(texts: DataFrame, keys: list[str], size: int, literal: int, prefix: str) -> DataFrame:
-    """All windows of ``text`` with the values that stand behind their placeholders."""
-    rows = texts.select(*keys, plain(F.col("text")).alias("_plain"))
+    """All windows of ``text`` with the values behind their placeholders, and whether each is inside the text."""
+    rows = texts.select(*keys, joined(F.col("text")).alias("_plain"))
     rows = rows.select(*keys, _words(F.col("_plain")).alias("_raw"), _words(template(F.col("_plain"))).alias("_words"))
     rows = rows.select("*", F.explode(_window_hashes(F.col("_words"), size, literal)).alias("_w"))
+    inside = F.transform("_words", lambda _, i: (i > 0) & (i < F.size("_words") - 1))
     within = lambda words: F.slice(words, F.col("_w.place") + 1, size)
     return rows.select(
         *keys, F.col("_w.window").alias("window"), F.col("_w.place").alias(f"{prefix}_place"),
         _values(within(F.col("_words")), within(F.col("_raw"))).alias(f"{prefix}_values"),
+        _values(within(F.col("_words")), within(inside)).alias(f"{prefix}_inside"),
     )
 
 
+def _value_pairs() -> Column:
+    """Values of an item and a document behind the same placeholders.
+
+    A name at the end of an item may have run into a name beside it in the document, and is then left out.
+    """
+    n_words = lambda value: F.size(F.split(value, _TIE))
+    pairs = F.arrays_zip("item_values", "doc_values", "item_inside")
+    clear = F.filter(pairs, lambda p: p["item_inside"] | (n_words(p["item_values"]) == n_words(p["doc_values"])))
+    return F.transform(clear, lambda p: F.struct(p["item_values"].alias("item_values"), p["doc_values"].alias("doc_values")))
+
+
 def _word_for_word(texts: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, text_hash, item_id`` of texts that have all words of an item in a row, whatever their case."""
     words = _words(F.lower(plain(F.col("text"))))
@@ -99,7 +122,7 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, text_hash, item_id``: the benchmark items found in each document.
 
-    Items are found when at least ``coverage`` of their windows lie in the document at one distance and the
+    Items are found when at least ``coverage`` of their windows lie in the document at one place and the
     values of their placeholders map one to one.  Items without a window of ``literal_words`` words that are no
     placeholders are found only word for word.  Nulls and empty texts contain nothing and are
     contained nowhere.  Items with one template and the same values equal count as the one with the smallest id.  Rows equal in id and
@@ -108,10 +131,10 @@ def contaminated(
     size, literal = window_words, literal_words
     items = benchmark.filter(r"text rlike '\\S' and item_id is not null")
     items = items.select("item_id", F.regexp_replace("text", r"\A\s+|\s+\z", "").alias("text"))
-    windowed = F.coalesce(F.size(_window_hashes(_words(template(plain(F.col("text")))), size, literal)) > 0, F.lit(False))
+    windowed = F.coalesce(F.size(_window_hashes(_words(template(joined(F.col("text")))), size, literal)) > 0, F.lit(False))
     short = items.filter(~windowed)
-    items = items.withColumn("_t", template(plain(F.col("text"))))
-    items = items.withColumn("_values", _values(_words(F.col("_t")), _words(plain(F.col("text")))))
+    items = items.withColumn("_t", template(joined(F.col("text"))))
+    items = items.withColumn("_values", _values(_words(F.col("_t")), _words(joined(F.col("text")))))
     # A one-to-one check sees which values are equal, but not what they are.
     equal = F.transform("_values", lambda value: F.array_position("_values", value))
     items = items.groupBy("_t", equal.alias("_equal")).agg(F.min_by("text", "item_id").alias("text"), F.min("item_id").alias("item_id"))
@@ -119,7 +142,7 @@ def contaminated(
     totals = item_windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    words = texts.select("doc_id", "text_hash", _words(template(plain(F.col("text")))).alias("words"))
+    words = texts.select("doc_id", "text_hash", _words(template(joined(F.col("text")))).alias("words"))
     looked_up = words.select("doc_id", "text_hash", F.explode(_hashes(F.col("words"), size)).alias("window"))
     # Both sides are written tables of known size, so Spark sends the smaller one around only while it is small.
     met = looked_up.join(item_windows.select("window", "item_id").distinct(), "window")
@@ -129,10 +152,14 @@ def contaminated(
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     candidates = texts.join(met.select("_id", "_hash").distinct(), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
     doc_windows = _every_window(candidates, ["doc_id", "text_hash"], size, literal, "doc")
-    aligned = doc_windows.join(item_windows, "window").withColumn("shift", F.col("doc_place") - F.col("item_place"))
-    places = aligned.groupBy("doc_id", "text_hash", "item_id", "shift").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_values", "doc_values")))).alias("pairs"),
+    aligned = doc_windows.join(item_windows, "window")
+    # A place is one exact distance, or a range of them; ranges overlap, so near distances share one.
+    shift = F.col("doc_place") - F.col("item_place")
+    near = F.floor(shift / DRIFT_WORDS)
+    at = [F.struct(F.lit(drift).alias("drift"), x.cast("long").alias("at")) for drift, x in ((False, shift), (True, near), (True, near + 1))]
+    places = aligned.withColumn("place", F.explode(F.array(*at))).groupBy("doc_id", "text_hash", "item_id", "place").agg(
+        F.size(F.collect_set("item_place")).alias("n"),
+        F.array_distinct(F.flatten(F.collect_list(_value_pairs()))).alias("pairs"),
     )
     one_to_one = (F.size(F.array_distinct("pairs.item_values")) == F.size("pairs")) & (
         F.size(F.array_distinct("pairs.doc_values")) == F.size("pairs")
