@@ -108,6 +108,15 @@ def test_passages_inside_paragraphs_are_removed(documents):
     assert found == {**dict(rows), 2: "A note from the inn: The ferry leaves at seven in the morning, See you there, yes, no, so."}
 
 
+def test_repeated_lists_and_passages_of_other_scripts_are_removed(documents):
+    tags = ", ".join(f"tag{i}" for i in range(60)) + ", "
+    chinese = "渡轮早上七点出发，途经两个岛屿，中午之前返回。船票在船上出售，儿童可以免费乘坐。"
+    rows = [(1, f"Seen here, {tags}and more"), (2, f"Other words, {tags}but not these"), (3, f"我们问过。{chinese}就是这样"), (4, f"旅馆的便条：{chinese}再见")]
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(rows)).collect()}
+    assert {i: r.text for i, r in found.items()} == {**dict(rows), 2: "Other words, but not these", 4: "旅馆的便条：再见"}
+    assert (found[2].n_lines, found[2].n_removed, found[4].n_lines, found[4].n_removed) == (62, 60, 7, 5)
+
+
 def test_line_removal_keeps_odd_rows(documents):
     rows = [(None, "a\nb\nc\nz"), (2, "a\nb\nc"), (2, "a\nb\nc"), (3, None), (4, ""), (5, "\n\n\n\n"), (6, "a\nb")]
     found = remove_repeated_lines(documents(rows)).select("doc_id", "text").collect()

@@ -1,13 +1,14 @@
 """Removal of repeated passages: windows of three consecutive lines that occurred before.
 
 A passage can stand anywhere in a paragraph, so long lines are wrapped after punctuation first; a passage then
-wraps alike wherever it stands.  Every run of three lines is hashed.  A window that occurs more than once in the
+wraps alike wherever it stands.  Every run of three lines is hashed, or of more where wrapped lines are short.  A window that occurs more than once in the
 whole corpus stays at its first place, in order of document id and position; at every later place its lines are
 covered.  Covered lines of overlapping windows merge, and what is left of the text keeps its order.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,11 +21,18 @@ from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
 
 WINDOW_LINES = 3
-# Shorter windows are common phrases, unless they consist of lines that the text itself ends.
+# Shorter windows are common phrases and take in more lines, unless the text itself ends their lines.
 MIN_BYTES = 60
 # Lines end behind a line break, and behind one of these marks and a space.
 MARKS = ".,;:!?"
-
+# Lines also end behind these marks and a space, if there is one; many scripts write none.
+WIDE_MARKS = "。、！？，；：．｡､،؛؟۔।॥။၊។።፣"
+
+# Patterns of the same rule: the end of a line in bytes, between two characters, and with its characters.
+_WIDE_BYTES = "|".join(WIDE_MARKS).encode()
+_WIDE_END = re.compile(b"(?:%b)(?: |(?![ \n]|%b))" % (_WIDE_BYTES, _WIDE_BYTES))
+_BETWEEN = rf"(?<=\n)|(?<=[{MARKS}{WIDE_MARKS}] )|(?<=[{WIDE_MARKS}])(?![ \n{WIDE_MARKS}])"
+_LINE_END = rf"\n|[{MARKS}{WIDE_MARKS}] |[{WIDE_MARKS}](?![ \n{WIDE_MARKS}])"
 _IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 _TEXTS_AT_ONCE = 512
 
@@ -34,15 +42,23 @@ def line_ends(text: bytes) -> np.ndarray:
     codes = np.frombuffer(text, np.uint8)
     ends = codes == ord("\n")
     ends[1:] |= (codes[1:] == ord(" ")) & _IS_MARK[codes[:-1]]
+    if not text.isascii():
+        ends[[match.end() - 1 for match in _WIDE_END.finditer(text)]] = True
     return np.append(np.flatnonzero(ends) + 1, len(text))
 
 
-def text_windows(text: bytes, window_lines: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """First line and hash of each window that has a word and is long enough."""
+def _mixed(windows: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Hashes of windows with one more line each."""
+    windows = (windows ^ lines) * np.uint64(0x9E3779B97F4A7C15)
+    return windows ^ (windows >> np.uint64(29))
+
+
+def text_windows(text: bytes, window_lines: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of each window that has a word and is long enough."""
     ends = line_ends(text)
     count = len(ends) - window_lines + 1
     if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     starts = np.concatenate([[0], ends[:-1]])
     lines = [text[a:b].rstrip() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
     hashes = np.array([xxhash.xxh64_intdigest(line) if line else 0 for line in lines], np.uint64)
@@ -51,16 +67,25 @@ def text_windows(text: bytes, window_lines: int, min_bytes: int) -> tuple[np.nda
     windows, worded, whole = np.zeros(count, np.uint64), np.zeros(count, bool), np.ones(count, bool)
     for k in range(window_lines):
         own = hashes[k : k + count]
-        windows = (windows ^ own) * np.uint64(0x9E3779B97F4A7C15)
-        windows ^= windows >> np.uint64(29)
+        windows = _mixed(windows, own)
         worded |= own != 0
         whole &= breaks[k : k + count]
-    places = np.flatnonzero(worded & (whole | (ends[window_lines - 1 :] - starts[:count] >= min_bytes)))
-    return places, windows[places].view(np.int64)
+    sizes = np.full(count, window_lines)
+    short = np.flatnonzero(~whole & (ends[window_lines - 1 :] - starts[:count] < min_bytes))
+    while len(short):
+        behind = short + sizes[short]
+        worded[short[behind >= len(ends)]] = False
+        short, behind = short[behind < len(ends)], behind[behind < len(ends)]
+        windows[short] = _mixed(windows[short], hashes[behind])
+        worded[short] |= hashes[behind] != 0
+        sizes[short] += 1
+        short = short[ends[behind] - starts[short] < min_bytes]
+    places = np.flatnonzero(worded)
+    return places, sizes[places], windows[places].view(np.int64)
 
 
 def _windows(documents: DataFrame, window_lines: int, min_bytes: int) -> DataFrame:
-    """``_id, _hash, place, window``: one row per window of each text."""
+    """``_id, _hash, place, size, window``: one row per window of each text."""
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,14 +93,14 @@ def _windows(documents: DataFrame, window_lines: int, min_bytes: int) -> DataFra
                 part = batch.slice(start, _TEXTS_AT_ONCE)
                 texts = part.column("_text").cast(pa.binary()).to_pylist()
                 found = [text_windows(text or b"", window_lines, min_bytes) for text in texts]
-                rows = pa.array(np.repeat(np.arange(len(found)), [len(places) for places, _ in found]))
-                places, windows = (np.concatenate(column) for column in zip(*found, strict=True))
-                columns = [part.column("_id").take(rows), part.column("_hash").take(rows), pa.array(places), pa.array(windows)]
-                yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "place", "window"])
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(places) for places, *_ in found]))
+                numbers = [pa.array(np.concatenate(column)) for column in zip(*found, strict=True)]
+                columns = [part.column("_id").take(rows), part.column("_hash").take(rows), *numbers]
+                yield pa.RecordBatch.from_arrays(columns, ["_id", "_hash", "place", "size", "window"])
 
     texts = documents.select("_id", F.xxhash64("_text").alias("_hash"), "_text")
     number = F.lit(None).cast("long")
-    schema = texts.select("_id", "_hash", number.alias("place"), number.alias("window")).schema
+    schema = texts.select("_id", "_hash", number.alias("place"), number.alias("size"), number.alias("window")).schema
     return texts.mapInArrow(explode, schema)
 
 
@@ -89,7 +114,8 @@ def remove_repeated_lines(
     """``documents`` with repeated windows of lines removed, plus ``n_lines`` and ``n_removed``.
 
     Both count wrapped lines.  Lines are compared without blanks at their end.  Windows without a word are left
-    alone, and so are those below ``min_bytes`` bytes that wrapping has made.  Texts with fewer lines than
+    alone.  Those that wrapping has made take in the lines behind them until they have ``min_bytes`` bytes, and are
+    left alone where the text ends before.  Texts with fewer lines than
     a window, empty texts and nulls stay as they are.  A null id comes before all others.  Rows equal in id and
     text are one document and are changed alike.  Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
@@ -107,7 +133,7 @@ def remove_repeated_lines(
     first = written(shared.groupBy("window").agg(F.min(place).alias("first")), "first-windows")
     later = shared.join(first, "window").filter(place != F.col("first"))
     covered = later.select(
-        "_id", "_hash", F.explode(F.sequence("place", F.col("place") + window_lines - 1)).alias("line")
+        "_id", "_hash", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("line")
     )
     covered = covered.groupBy("_id", "_hash").agg(F.collect_set("line").alias("_covered"))
 
@@ -117,7 +143,7 @@ def remove_repeated_lines(
         "left",
     )
     # These take no character, so the lines together are the text.
-    lines = F.split("_text", rf"(?<=\n)|(?<=[{MARKS}] )")
+    lines = F.split("_text", _BETWEEN)
     marked = marked.select(
         *[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", F.when(F.col("_covered").isNotNull(), lines).alias("_lines")
     )
@@ -129,7 +155,7 @@ def remove_repeated_lines(
     text = F.when(F.col("_covered").isNull(), F.col("_text")).otherwise(shortened)
     return marked.select(
         *[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in carried],
-        F.coalesce(F.regexp_count("_text", F.lit(rf"\n|[{MARKS}] ")) + 1, F.lit(0)).cast("long").alias("n_lines"),
+        F.coalesce(F.regexp_count("_text", F.lit(_LINE_END)) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
