@@ -105,6 +105,16 @@ def test_questions_with_other_numbers_and_names_are_found(spark, documents):
     assert mark_contaminated(documents([]), spark.createDataFrame([(7, item)], "item_id long, text string")).count() == 0
 
 
+def test_licence_headers_wrapped_over_lines_are_found(spark):
+    mpl = ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not distributed with this",
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/."]
+    bsd = ["Redistribution and use in source and binary forms, with or without", "modification, are permitted provided that the following conditions", "are met:"]
+    rows = [("a.py", "#!/bin/python\n" + "\n".join(f"# {x}" for x in mpl) + "\nimport os"), ("b.c", "/* " + "\n".join(mpl) + " */\nint x;"),
+            ("c.java", "/*\n" + "\n".join(f" * {x}" for x in bsd) + "\n */\nclass A {}"), ("d.py", "import os\n# no licence here\n")]
+    found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"a.py": "MPL-2.0", "b.c": "MPL-2.0", "c.java": "BSD-3-Clause", "d.py": None}
+
+
 def found_items(documents, rows, items):
     """Ids of the documents in which one of the items is found."""
     rows = documents(rows)

@@ -1,7 +1,7 @@
 """Licence scans: TF-IDF cosine of notices to templates, and inheritance from the nearest directory.
 
-Every line of a file may be a licence notice, and a licence file may be one as a whole.  Both become sparse
-TF-IDF vectors that are joined with those of the templates by word.  A licence file covers its directory: files
+Every line of a file may be a licence notice, and so may the comment at its start, each sentence of that comment,
+and a licence file as a whole.  All become sparse TF-IDF vectors that are joined with those of the templates by word.  A licence file covers its directory: files
 without a notice of their own take the licence of the nearest directory above them that has one.
 """
 
@@ -32,6 +32,11 @@ TEMPLATES = [
 NOTICE_WORDS = r"(?i)licen[sc]e|redistribut|permission|copyright"
 LICENSE_FILE_NAMES = r"(?i)^(un)?licen[sc]e|^copying|^notice"
 MIN_COSINE = 0.7
+# The first line that is neither blank nor starts with a comment mark.
+_CODE_LINE = r"(?m)^(?!\s*+(?:#|//|/?\*|--|;|%|<!--|$))"
+# A comment at the start whose lines need no marks of their own.
+_BLOCK_COMMENT = r"(?s)\A(?:#![^\n]*\n)?\s*+(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3})"
+_COMMENT_MARKS = r"(?m)^\s*+(?:#+!?|//+!?|/?\*+/?|--+>?|;+|%+|<!--+|\"{3}|'{3})|\*+/|--+>|\"{3}|'{3}"
 
 
 def _terms(text: Column) -> Column:
@@ -85,6 +90,14 @@ def inherited(directories: DataFrame, licensed: DataFrame) -> DataFrame:
     return found.groupBy("directory").agg(F.max_by("license", F.length("above")).alias("license"))
 
 
+def header_units(text: Column) -> Column:
+    """The comment at the start of a file as one line without comment marks, and each of its sentences."""
+    block = F.regexp_extract(text, _BLOCK_COMMENT, 0)
+    header = F.when(block != "", block).otherwise(F.get(F.split(text, _CODE_LINE, 2), F.lit(0)))
+    header = F.trim(F.regexp_replace(F.regexp_replace(header, _COMMENT_MARKS, " "), r"\s+", " "))
+    return F.array_append(F.split(header, r"(?<=[.!?:]) (?=\p{Lu})"), header)
+
+
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``files`` without ``text`` but with ``license``, ``cosine`` and ``origin`` (own, directory or null).
 
@@ -97,7 +110,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
         rows = F.inline(F.array(*(F.struct(*map(F.lit, t)) for t in TEMPLATES)))
         templates = files.sparkSession.range(1).select(rows).toDF("license", "text")
     is_license_file = F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE_NAMES)
-    units = F.split("text", "\n")
+    units = F.concat(F.split("text", "\n"), header_units(F.col("text")))
     units = F.when(is_license_file, F.array_append(units, F.col("text"))).otherwise(units)
     notices = files.filter(F.col("text").rlike(NOTICE_WORDS)).select(
         "path", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(units)).alias("text")
