@@ -16,7 +16,6 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,8 @@ _TEXTS_AT_ONCE = 256
 _PART_CHARS = 1 << 20
 
 # White space in Unicode, as the byte-level tokenizer sees it.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = frozenset(re.findall(f"[{_WHITE}]", "".join(map(chr, range(0x3001)))))
 _SPACES_IN_A_ROW = re.compile(f"[{_WHITE}] ")
 _WORD_START = re.compile(f"(?<=[^{_WHITE}]) ")
 # How byte-level models write bytes as characters: printable ones as themselves, the others from 256 on.
@@ -52,17 +52,25 @@ def words_of(text: str) -> list[str]:
     return _WORD_START.split(text)
 
 
-def token_ends(spans: Iterable[tuple[int, int]], sizes: Iterable[int]) -> list[int]:
-    """The byte behind each token, from the bytes that its span covers and those that it stands for.
+def _numbers(count: int) -> np.ndarray:
+    """Each number below ``count`` as text in one row of bytes, with zeros behind it and room for a mark."""
+    digits = np.array([str(i) for i in range(count)], "S")
+    return np.pad(digits.view(np.uint8).reshape(count, -1), ((0, 0), (0, 1)))
 
-    A token ends with its span, unless the span is of another length: then the token ends inside a character, or
-    holds a space that the text has not, and its own bytes count.
+
+class Tokens:
+    """Token ids of a text and the byte behind each.
+
+    Spans are offsets in characters; ``starts`` tells the byte where each character starts.  A token ends with its
+    span, unless the span has another length than the bytes that the token stands for: then the token ends inside a
+    character, or holds a space that the text has not, and decoded bytes count.
     """
-    ends, last = [], 0
-    for (start, end), size in zip(spans, sizes, strict=True):
-        last = end if end - start == size else last + size
-        ends.append(last)
-    return ends
+
+    def __init__(self, ids: list[int], spans: list[tuple[int, int]], starts: np.ndarray, sizes: np.ndarray):
+        self.ids = np.array(ids, np.int64)
+        spans = starts[np.array(spans, np.int64).reshape(-1, 2)]
+        size = sizes[self.ids]
+        self.ends = np.where(spans[:, 1] - spans[:, 0] == size, spans[:, 1], np.cumsum(size))
 
 
 class AlignedWords(dict):
@@ -71,43 +79,73 @@ class AlignedWords(dict):
     def __init__(self, byte_level: Tokenizer, sentencepiece: SentencePieceProcessor):
         super().__init__()
         self.left, self.right = byte_level, sentencepiece
-        self.left_bytes = {i: bytes(map(_BYTES.__getitem__, t)) for t, i in byte_level.get_vocab(with_added_tokens=False).items() if set(t) <= _BYTES.keys()}
+        names = map(byte_level.id_to_token, range(byte_level.get_vocab_size()))
         pieces = map(sentencepiece.id_to_piece, range(sentencepiece.get_piece_size()))
+        self.left_bytes = [bytes(_BYTES[c] for c in name if c in _BYTES) for name in names]
         self.right_bytes = [
             bytes([int(piece[3:5], 16)]) if sentencepiece.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.left_sizes, self.right_sizes = (np.array(list(map(len, table))) for table in (self.left_bytes, self.right_bytes))
+        self.numbers = _numbers(max(len(self.left_bytes), len(self.right_bytes)))
 
     def add(self, words: list[str]) -> None:
         if len(self) > _KNOWN_WORDS:
             self.clear()
         new = [word for word in set(words) if word not in self]
-        left = self.left.encode_batch([" " + word for word in new], add_special_tokens=False)
-        right = self.right.encode(new, return_type="offset_mapping", num_threads=1)
-        for word, a, b in zip(new, left, right, strict=True):
-            self[word] = self._aligned(word, a.ids, a.offsets, b["ids"], b["offsets"])
-
-    def _aligned(self, word: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple[int, int, int, bytes, bytes] | None:
-        text = (" " + word).encode()
-        if not word:  # a space at the end, for which sentencepiece has no token when it stands alone
-            b, b_spans = [self.right.piece_to_id("▁")], [(0, 0)]
-        if len(text) == len(word) + 1:
-            b_spans = [(start + 1, end + 1) for start, end in b_spans]
-        else:
-            at = [0, *accumulate([1, *(len(c.encode()) for c in word)])]
-            a_spans = [(at[start], at[end]) for start, end in a_spans]
-            b_spans = [(at[start + 1], at[end + 1]) for start, end in b_spans]
-        a_bytes, b_bytes = [self.left_bytes[i] for i in a], [self.right_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None
-        a_ends, b_ends = token_ends(a_spans, map(len, a_bytes)), token_ends(b_spans, map(len, b_bytes))
-        groups, links, i, j = [], [], 0, 0
-        for cut in sorted(set(a_ends).intersection(b_ends)):
-            k, m = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links.append(a[k - 1] << 32 | b[m - 1])
-            i, j = k, m
-        return len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, np.int64).tobytes()
+        # White space at the end of a word would run into the next one.
+        self._align([word for word in new if word and word[-1] not in _SPACES])
+        for word in new:
+            if word not in self:
+                self._align([word])
+
+    def _align(self, words: list[str]) -> None:
+        """Encode the words as one text and cut its groups and links at their ends."""
+        if not words:
+            return
+        text = " " + " ".join(words)
+        data = text.encode()
+        starts = np.arange(len(text) + 1)
+        if len(data) > len(text):
+            starts = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
+        left, right = self.left.encode(text, add_special_tokens=False), self.right.encode(text[1:], return_type="offset_mapping")
+        a, b = left.ids, right["ids"]
+        spans = right["offsets"]
+        if text == " ":  # sentencepiece has no token for a space that stands alone
+            b, spans = [self.right.piece_to_id("▁")], [(0, 0)]
+        if b"".join(map(self.left_bytes.__getitem__, a)) != data or b"".join(map(self.right_bytes.__getitem__, b)) != data:
+            if len(words) == 1:
+                self[words[0]] = None
+            else:
+                self._align(words[: len(words) // 2])
+                self._align(words[len(words) // 2 :])
+            return
+        a, b = Tokens(a, left.offsets, starts, self.left_sizes), Tokens(b, spans, starts[1:], self.right_sizes)
+
+        cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, a.ends), np.searchsorted(cuts, b.ends)
+        a_last, b_last = cuts[a_group] == a.ends, cuts[b_group] == b.ends
+        links = (a.ids[a_last] << 32 | b.ids[b_last]).tobytes()
+        # Groups stand one behind the other, each with the tokens of both sides.
+        rows = np.empty((len(a.ids) + len(b.ids), self.numbers.shape[1]), np.uint8)
+        for side, places, mark, last in (
+            (a, np.arange(len(a.ids)) + np.searchsorted(b_group, a_group), "|", a_last),
+            (b, np.arange(len(b.ids)) + np.searchsorted(a_group, b_group, side="right"), ";", b_last),
+        ):
+            rows[places] = self.numbers[side.ids]
+            rows[places, -1] = np.where(last, ord(mark), ord(","))
+        written = rows != 0
+        groups = rows[written].tobytes()
+
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        n_a, n_b, n = (np.searchsorted(x, ends, side="right") for x in (a.ends, b.ends, cuts))
+        letters = np.cumsum(written.sum(axis=1))[n_a + n_b - 1]
+        before = (0, 0, 0, 0)
+        for word, *now in zip(words, n_a.tolist(), n_b.tolist(), n.tolist(), letters.tolist(), strict=True):
+            self[word] = (
+                now[0] - before[0], now[1] - before[1], now[2] - before[2], groups[before[3] : now[3] - 1], links[8 * before[2] : 8 * now[2]]
+            )
+            before = now
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Tokens of both sides, groups, digest of the groups, and links; zeros where a tokenizer changes the text."""
