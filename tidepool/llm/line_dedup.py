@@ -12,10 +12,12 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
@@ -32,7 +34,6 @@ WIDE_MARKS = "。、！？，；：．｡､،؛؟۔।॥။၊។።፣"
 _WIDE_BYTES = "|".join(WIDE_MARKS).encode()
 _WIDE_END = re.compile(b"(?:%b)(?: |(?![ \n]|%b))" % (_WIDE_BYTES, _WIDE_BYTES))
 _BETWEEN = rf"(?<=\n)|(?<=[{MARKS}{WIDE_MARKS}] )|(?<=[{WIDE_MARKS}])(?![ \n{WIDE_MARKS}])"
-_LINE_END = rf"\n|[{MARKS}{WIDE_MARKS}] |[{WIDE_MARKS}](?![ \n{WIDE_MARKS}])"
 _IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 _TEXTS_AT_ONCE = 512
 
@@ -104,6 +105,12 @@ def _windows(documents: DataFrame, window_lines: int, min_bytes: int) -> DataFra
     return texts.mapInArrow(explode, schema)
 
 
+@F.pandas_udf(LongType())
+def count_lines(texts: pd.Series) -> pd.Series:
+    """Wrapped lines of each text; null has none."""
+    return pd.Series([0 if text is None else len(line_ends(text.encode())) for text in texts], dtype="int64")
+
+
 def remove_repeated_lines(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -121,15 +128,15 @@ def remove_repeated_lines(
     """
     results = ("n_lines", "n_removed")
     carried = [c for c in documents.columns if c not in results]
-    rows = documents.select(*[F.col(f"`{c}`") for c in carried]).withColumns(
-        {"_id": F.col(id_column), "_text": F.col(text_column)}
-    )
-    windows = _windows(rows, window_lines, min_bytes)
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in carried if c != text_column])
+    rows = documents.select(others.alias("_row"), F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
+    windows = written(_windows(rows, window_lines, min_bytes), "line-windows")
     place = F.struct("_id", "_hash", "place")
     # One row per window and task leaves the first step, however common the window is.
     repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+    # Written first, like the table below, so that Spark can split the joins where one window has many rows.
+    repeated = written(repeated, "repeated-window-hashes")
     shared = written(windows.join(repeated, "window", "left_semi"), "repeated-windows")
-    # Written first, so that Spark can split the join where one window has many rows.
     first = written(shared.groupBy("window").agg(F.min(place).alias("first")), "first-windows")
     later = shared.join(first, "window").filter(place != F.col("first"))
     covered = later.select(
@@ -145,7 +152,7 @@ def remove_repeated_lines(
     # These take no character, so the lines together are the text.
     lines = F.split("_text", _BETWEEN)
     marked = marked.select(
-        *[F.col(f"d.`{c}`") for c in carried], "_text", "_covered", F.when(F.col("_covered").isNotNull(), lines).alias("_lines")
+        "_row", "_text", "_covered", F.when(F.col("_covered").isNotNull(), lines).alias("_lines")
     )
     last = F.size("_lines") - 1
     left = F.array_except(F.sequence(F.lit(0).cast("long"), last.cast("long")), F.col("_covered"))
@@ -154,8 +161,8 @@ def remove_repeated_lines(
     shortened = F.when(F.array_contains("_covered", last.cast("long")), F.regexp_replace(shortened, r"\n\z", "")).otherwise(shortened)
     text = F.when(F.col("_covered").isNull(), F.col("_text")).otherwise(shortened)
     return marked.select(
-        *[text.alias(c) if c == text_column else F.col(f"`{c}`") for c in carried],
-        F.coalesce(F.regexp_count("_text", F.lit(_LINE_END)) + 1, F.lit(0)).cast("long").alias("n_lines"),
+        *[text.alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in carried],
+        count_lines("_text").alias("n_lines"),
         F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
