@@ -26,7 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without passages that an earlier document has; documents left without a word go."""
-    shortened = remove_repeated_lines(docs).filter(r"n_removed = 0 or text rlike '\\S'")
+    # Written first: a filter on the shortened text would otherwise shorten it anew for every line.
+    shortened = written(remove_repeated_lines(docs), "shortened-texts").filter(r"n_removed = 0 or text rlike '\\S'")
     if "n_chars" in docs.columns:
         shortened = shortened.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
     return shortened.select(*docs.columns)
