@@ -275,6 +275,12 @@ def purchases_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("seq", "value", from_avro_seq_name("value")["name"].alias("decoded"))
 
 
+def with_latest_times(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
+    """``df`` with the latest event time of the whole log before and after each purchase, in arrival order."""
+    marked = running_aggregates(df, [], ["seq"], [("latest", "max", "ts")], seq_block("seq", block), with_previous=True)
+    return marked.withColumnRenamed("latest_prev", "latest_before")
+
+
 MAX_SEQ = 9223372036854775807
 
 

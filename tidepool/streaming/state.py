@@ -1,168 +1,165 @@
-"""Per-key state on streams: running totals, totals that expire, and event-time timers.
+"""Per-buyer state on streams, kept in Spark's state store: running totals, totals that expire, and timers.
 
-Each is ``groupBy(key).applyInPandasWithState``: Spark routes a key's rows of a micro-batch to one
-call together with the key's state from earlier micro-batches, and stores the state in the
-checkpoint, so totals survive restarts.  Rows of a call are sorted by arrival order (``seq``)
-before use, and rows at or below the last ``seq`` already applied are skipped, so a replayed or
-duplicated row is never counted twice.
+Spark hands the new purchases of a buyer to a processor together with what the processor has stored for that buyer,
+and saves the changes with the checkpoint, so a restarted query goes on where it stopped.  Purchases are counted once,
+however often their row arrives.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidepool.streaming.versioned import write_once
-
-RUNNING_OUTPUT = "seq long, name string, total double"
-
-
-def _by_buyer(purchases: DataFrame, *cols: str):
-    """Group by buyer; a null name is its own group, carried as (is_null, text) so that the
-    state key never holds a null."""
-    from pyspark.sql import functions as F
-
-    keyed = purchases.select(
-        F.col("name").isNull().alias("_null_name"), F.coalesce(F.col("name"), F.lit("")).alias("_name"), *cols
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _in_order(rows: Iterator[pd.DataFrame], columns: list[str]) -> list[tuple]:
+    """The purchases of one call as tuples, in order of the first column."""
+    return sorted(row for part in rows for row in zip(*(part[c].tolist() for c in columns), strict=True))
+
+
+def _names(key: tuple, count: int) -> pd.Series:
+    """The buyer's name for ``count`` results."""
+    return pd.Series([key[1] if key[0] else None] * count, dtype=object)
+
+
+class RunningTotal(StatefulProcessor):
+    """The buyer's total after each purchase; it restarts when the buyer was idle longer than ``ttl_us``."""
+
+    def __init__(self, ttl_us: int | None = None):
+        self.ttl_us = ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("total", "total double, at long, seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        total, last_at, last_seq = self.state.get() if self.state.exists() else (0.0, None, None)
+        results = []
+        for seq, at, price in _in_order(rows, ["seq", "at", "price"]):
+            if last_at is not None and self.ttl_us is not None and at - last_at > self.ttl_us:
+                total = 0.0
+            total += price
+            late = last_seq is not None and seq < last_seq
+            results.append((seq, total, late))
+            if not late:
+                last_at, last_seq = at, seq
+        self.state.update((total, last_at, last_seq))
+        seqs, totals, late = zip(*results, strict=True)
+        yield pd.DataFrame({"seq": seqs, "name": _names(key, len(seqs)), "total": totals, "late": late})
+
+    def close(self) -> None:
+        pass
+
+
+class TimerTotals(StatefulProcessor):
+    """The buyer's total whenever one of its timers fires; each purchase asks for a timer ``delay_us`` later."""
+
+    def __init__(self, delay_us: int):
+        self.delay_us = delay_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.total = handle.getValueState("total", "total double")
+        self.asked = handle.getMapState("asked", "at long", "purchases long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        total = self.total.get()[0] if self.total.exists() else 0.0
+        stored = set(self.handle.listTimers())
+        waiting = sorted(at * 1000 for at in stored)
+        fired = []
+
+        def fire(latest: float) -> None:
+            """All timers that the time reached before the next purchase of this buyer."""
+            while waiting and waiting[0] <= latest - self.delay_us - 1000:
+                fired.append((heapq.heappop(waiting), total))
+
+        for _, at, price, before, after in _in_order(rows, ["seq", "at", "price", "before", "after"]):
+            fire(before)
+            total += price
+            timer = at + self.delay_us
+            if not self.asked.containsKey((timer,)):
+                self.asked.updateValue((timer,), (1,))
+                heapq.heappush(waiting, timer)
+            fire(after)
+        self.total.update((total,))
+        left = {at // 1000 for at in waiting}
+        for at in left - stored:
+            self.handle.registerTimer(at)
+        for at in stored - left:
+            self.handle.deleteTimer(at)
+        yield self._firings(key, fired)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self._firings(key, [(expiredTimerInfo.getExpiryTimeInMs() * 1000, self.total.get()[0])])
+
+    @staticmethod
+    def _firings(key: tuple, fired: list[tuple[int, float]]) -> pd.DataFrame:
+        return pd.DataFrame({"name": _names(key, len(fired)), "at": [at for at, _ in fired], "total": [total for _, total in fired]})
+
+    def close(self) -> None:
+        pass
+
+
+def _by_buyer(purchases: DataFrame, *columns: Column):
+    """New purchases grouped by buyer; null names are a group of their own, and null prices count as 0."""
+    price = F.coalesce(F.col("price").cast("double"), F.lit(0.0))
+    named = purchases.dropDuplicates(["seq"]).select(
+        F.col("name").isNotNull().alias("named"), F.coalesce("name", F.lit("")).alias("buyer"),
+        "seq", F.unix_micros("ts").alias("at"), price.alias("price"), *columns,
     )
-    return keyed.groupBy("_null_name", "_name")
-
-
-def _name(key: tuple):
-    return None if key[0] else key[1]
+    return named.groupBy("named", "buyer")
 
 
-def _rows(chunks: Iterator[pd.DataFrame], after_seq) -> pd.DataFrame:
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return pd.DataFrame()
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    if after_seq is not None:
-        rows = rows[rows["seq"] > after_seq]
-    return rows
+def running_total_stream(purchases: DataFrame, ttl_seconds: float | None = None) -> DataFrame:
+    """``seq, name, total, late``: the buyer's total after each purchase, in order of ``seq``.
 
-
-def _running_total(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total, last_seq = state.get if state.exists else (0.0, None)
-    rows = _rows(chunks, last_seq)
-    if rows.empty:
-        return
-    prices = rows["price"].astype("float64").fillna(0.0)
-    totals = total + prices.cumsum()
-    state.update((float(totals.iloc[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "name": _name(key), "total": totals.astype("float64")})
-
-
-def running_total_stream(purchases: DataFrame) -> DataFrame:
-    """Per-buyer running total in arrival order, one output row per purchase."""
-    return _by_buyer(purchases, "seq", "price").applyInPandasWithState(
-        _running_total, RUNNING_OUTPUT, "total double, last_seq long", "append", GroupStateTimeout.NoTimeout
+    With ``ttl_seconds`` the total restarts at a purchase that is later than the buyer's previous one by more than
+    that, in event time.  A purchase that arrives in a later micro-batch than one with a higher ``seq`` is ``late``:
+    it is added to the total as it then stands, and the totals already given are not corrected.
+    """
+    ttl = None if ttl_seconds is None else int(ttl_seconds * 1_000_000)
+    return _by_buyer(purchases).transformWithStateInPandas(
+        RunningTotal(ttl), "seq long, name string, total double, late boolean", "append", "none"
     )
 
 
-def _expiring_total(ttl_us: int):
-    def apply(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, last_ts, last_seq = state.get if state.exists else (0.0, None, None)
-        rows = _rows(chunks, last_seq)
-        if rows.empty:
-            return
-        out = []
-        stamps = pd.to_datetime(rows["ts"]).astype("int64") // 1000
-        for seq, ts_us, price in zip(rows["seq"], stamps, rows["price"]):
-            price = 0.0 if pd.isna(price) else float(price)
-            if last_ts is None or ts_us - last_ts > ttl_us:
-                total = price
-            else:
-                total += price
-            last_ts = int(ts_us)
-            out.append((int(seq), total))
-        state.update((float(total), int(last_ts), int(rows["seq"].iloc[-1])))
-        yield pd.DataFrame({"seq": [s for s, _ in out], "name": _name(key), "total": [t for _, t in out]})
-
-    return apply
-
-
-def expiring_total_stream(purchases: DataFrame, ttl_seconds: float = 1.0) -> DataFrame:
-    """Per-buyer running total that restarts when the buyer was idle longer than the TTL in event time.
-
-    The state keeps the last event time; the expiry is checked against it in event time, so the
-    result does not depend on when micro-batches run.  State is kept without a timeout so that a
-    purchase arriving late still finds it.
+def timer_total_stream(purchases: DataFrame, delay_seconds: int = 2) -> DataFrame:
+    """``name, timer_time, total``: the buyer's total when the timer of a purchase fires.
+
+    A timer is due ``delay_seconds`` after its purchase.  It fires as soon as the latest event time of all purchases
+    is past it by more than the delay, once per buyer and time.  Besides the log's columns, ``purchases`` needs the
+    latest event time of the whole log before and after each purchase, ``latest_before`` (null for the first) and
+    ``latest``; see ``plans.purchases.with_latest_times``.  Timers that no later purchase reaches wait in the state.
     """
-    return _by_buyer(purchases, "seq", "ts", "price").applyInPandasWithState(
-        _expiring_total(int(ttl_seconds * 1_000_000)),
-        RUNNING_OUTPUT,
-        "total double, last_ts long, last_seq long",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    timed = purchases.withWatermark("latest", f"{delay_seconds * 1000 + 1} milliseconds")
+    before = F.coalesce(F.unix_micros("latest_before"), F.lit(0)).alias("before")
+    fired = _by_buyer(timed, before, F.unix_micros("latest").alias("after"), F.col("latest")).transformWithStateInPandas(
+        TimerTotals(delay_seconds * 1_000_000), "name string, at long, total double", "append", "eventTime"
     )
-
-
-# --- Per-key state kept as a table, updated once per micro-batch --------------------------------
-#
-# ``applyInPandasWithState`` calls Python once per key and micro-batch, which is costly when a
-# batch touches many keys.  The writer below keeps the same per-key state (a buyer's total, last
-# event time and last seq) as a versioned Parquet table instead, and applies each micro-batch with
-# native DataFrame operations:
-#
-# 1. the state rows of the keys present in the batch are added to the batch as "seed" rows placed
-#    before the batch's first purchase (their seq is the key's last seq, their price the total);
-# 2. the batch computation (running total, or total with expiry) runs over seeds and purchases,
-#    so each key continues from its state;
-# 3. the purchases' results are written under the batch id, and the last row per touched key
-#    replaces that key's state in the next state version.
-#
-# Outputs and state versions are named by batch id, so a batch replayed after a failure rewrites
-# the same files, and a restarted query continues from the last committed state version.
-
-
-def _latest_state(spark, state_root: str, before: int):
-    from pyspark.sql import functions as F
-
-    from tidepool.tables.upsert import finished_versions
-
-    versions = [v for v in finished_versions(spark, state_root) if v < before]
-    if not versions:
-        return spark.createDataFrame([], "name string, seq long, ts timestamp, total double")
-    return spark.read.parquet(f"{state_root}/v={versions[-1]:06d}").select("name", "seq", "ts", F.col("total"))
-
-
-def keyed_total_writer(output: str, state_root: str, compute):
-    """``foreachBatch`` writer applying ``compute`` (a frame of seq, name, ts, price -> the same
-    frame plus ``total``) per buyer with the buyer's state carried between micro-batches."""
-    from pyspark.sql import functions as F
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = _latest_state(spark, state_root, batch_id)
-        # Land the micro-batch first: the rest of the work then runs as an ordinary batch plan
-        # (with adaptive execution) over a table in the shared folder, and a replay rewrites it.
-        landed = f"{output}/_input/batch_id={batch_id}"
-        write_once(batch.select("seq", "name", "ts", F.col("price").cast("double").alias("price")), landed)
-        fresh = spark.read.parquet(landed).distinct()
-        last = state.select(F.col("name").alias("_sname"), F.col("seq").alias("_last"))
-        fresh = (
-            fresh.join(last, fresh["name"].eqNullSafe(last["_sname"]), "left")
-            .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-            .drop("_sname", "_last")
-            .withColumn("_seed", F.lit(False))
-        )
-        touched = fresh.select("name").distinct()
-        seeds = state.join(touched, state["name"].eqNullSafe(touched["name"]), "left_semi").select(
-            "seq", "name", "ts", F.col("total").alias("price"), F.lit(True).alias("_seed")
-        )
-        result = compute(fresh.unionByName(seeds)).persist()
-        try:
-            write_once(result.where(~F.col("_seed")).select("seq", "name", "total"), f"{output}/batch_id={batch_id}")
-            newest = result.groupBy("name").agg(F.max_by(F.struct("seq", "ts", "total"), F.col("seq")).alias("s")).select(
-                "name", "s.seq", "s.ts", "s.total"
-            )
-            kept = state.join(touched, state["name"].eqNullSafe(touched["name"]), "left_anti")
-            write_once(kept.unionByName(newest), f"{state_root}/v={batch_id:06d}")
-        finally:
-            result.unpersist()
-
-    return write
+    return fired.select("name", F.timestamp_micros("at").alias("timer_time"), "total")
+
+
+@contextmanager
+def _state_store(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which processors with state need."""
+    before = spark.conf.get(STORE_SETTING)
+    spark.conf.set(STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STORE_SETTING, before)
+
+
+def start_with_state(results: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the results of a stream with per-buyer state to a Parquet folder."""
+    writer = results.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    with _state_store(results.sparkSession):
+        return writer.start()
