@@ -177,4 +177,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     verdicts = assess(documents, read_table(spark, data_dir, "labels"))
-    return verdicts.select("doc_id", *RESULTS)
+    return verdicts.select("doc_id", *[c for c in RESULTS if c != "ratio"], "ratio")
