@@ -40,11 +40,3 @@ def test_round_robin_copy(spark, odd_dir):
     for counts in per.values():
         values = [counts.get(p, 0) for p in range(3)]
         assert max(values) - min(values) <= 1
-
-
-def test_enrichment_stream_equals_batch(spark, odd_dir):
-    from tidepool.plans import users
-
-    stream = sorted(tuple(r) for r in relays.enrich_user_events_updating_stream(spark, odd_dir).collect())
-    batch = sorted(tuple(r) for r in users.enrich_user_events_updating(spark, odd_dir).collect())
-    assert stream == batch

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.json_fields import is_json_object
+from tidepool.functions.json_fields import with_json_object
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -33,8 +33,7 @@ def integer_at(doc: Column, path: str) -> Column:
 
 def contact_fields(df: DataFrame, data: str = "data") -> DataFrame:
     """Append ``name, tel, country, city`` and ``is_object`` parsed from the JSON column ``data``."""
-    doc = F.when(is_json_object(F.col(data)), F.try_parse_json(F.col(data)))
-    staged = df.withColumn("_doc", doc)
+    staged = with_json_object(df, data, "_doc")
     d = F.col("_doc")
     return staged.select(
         *[F.col(c) for c in df.columns],
@@ -42,5 +41,5 @@ def contact_fields(df: DataFrame, data: str = "data") -> DataFrame:
         integer_at(d, "$.tel").alias("tel"),
         text_at(d, "$.addr.country").alias("country"),
         text_at(d, "$.addr.city").alias("city"),
-        is_json_object(F.col(data)).alias("is_object"),
+        d.isNotNull().alias("is_object"),
     )

@@ -7,7 +7,7 @@ a bare string or ``null``) apart from an object that merely lacks the fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
@@ -38,6 +38,15 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & in_array & alone
 
 
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with ``out``, the column ``text`` parsed as exactly one JSON object, or null.
+
+    The value passes through an explode of one element, so Spark parses each text once instead of once per use.
+    """
+    doc = F.when(is_json_object(F.col(text)), F.try_parse_json(F.col(text)))
+    return df.select("*", F.explode(F.array(doc)).alias(out))
+
+
 # A decimal number as text: digits with an optional fraction and exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 

@@ -13,3 +13,8 @@ WHITESPACE = r"[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]+"
 def tokens(line: Column) -> Column:
     """The non-empty maximal runs of non-white-space characters of ``line``, in order."""
     return F.filter(F.split(line, WHITESPACE, -1), lambda t: t != "")
+
+
+def stripped(text: Column) -> Column:
+    """``text`` without white space of any kind at its start and end."""
+    return F.regexp_replace(text, rf"^{WHITESPACE}|{WHITESPACE}$", "")

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.contacts import INTEGER_TYPES, text_at
-from tidepool.functions.json_fields import is_json_object
+from tidepool.functions.json_fields import with_json_object
 
 
 def user_event_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Append ``is_event, userId, countryCode`` parsed from a user event body; only JSON text counts as text."""
-    staged = df.withColumn("_u", F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body))))
+    staged = with_json_object(df, body, "_u")
     return staged.select(
         *[F.col(c) for c in df.columns],
         F.col("_u").isNotNull().alias("is_event"),
@@ -29,8 +29,7 @@ def json_integer_at(doc: Column, path: str) -> Column:
 def country_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Append ``countryCode`` (string or null), ``countryName`` (string or null) and ``population``
     (JSON integer or null) parsed from a country dimension body; ``is_object`` marks parsed objects."""
-    doc = F.when(is_json_object(F.col(body)), F.try_parse_json(F.col(body)))
-    staged = df.withColumn("_d", doc)
+    staged = with_json_object(df, body, "_d")
     d = F.col("_d")
     return staged.select(
         *[F.col(c) for c in df.columns],

@@ -28,12 +28,14 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an athlete CSV with a header; every column is text.
 
     A quoted empty field is an empty string and an unquoted empty field is null: the null marker
-    is set to a text no field holds, so only truly empty fields read as null.
+    is a NUL character, which no text field holds, so only truly empty fields read as null.  Quoted
+    values may have line breaks, so each file is read by one task.
     """
     return (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("nullValue", "\\N")
+        .option("nullValue", "\0")
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .schema(SCHEMA)
         .csv(path)

@@ -10,6 +10,7 @@ from tidepool.functions.user_functions import ContactCity, contact_row_to_countr
 from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.session import job_dir
+from tidepool.sinks.console import printed
 from tidepool.sinks.index import latest_documents
 from tidepool.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def parsed_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contacts_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id with the nested country of each contact (null when the document has none)."""
-    return parsed_contacts(spark, data_dir).select("id", "country")
+    return printed(parsed_contacts(spark, data_dir).select("id", "country"), job_dir(spark, "contact-countries"))
 
 
 PARSE_CONTACT_SQL = """
@@ -49,7 +50,7 @@ RETURN SELECT
   CASE WHEN schema_of_variant(try_variant_get(d, '$.addr.country', 'variant')) = 'STRING'
        THEN try_variant_get(d, '$.addr.country', 'string') END
 FROM (SELECT try_parse_json(data) AS d)
-WHERE d IS NOT NULL AND data RLIKE '^\\\\s*[{]'
+WHERE data RLIKE '^\\\\s*[{]' AND try_parse_json('{"v":' || data || '}') IS NOT NULL AND try_parse_json('[' || data || ']') IS NOT NULL
 """
 
 LATERAL_QUERY_SQL = "SELECT c.id, t.name, t.tel, t.country FROM contacts c, LATERAL parse_contact(c.data) t"

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.contacts import text_at
+from tidepool.functions.json_fields import with_json_object
+from tidepool.functions.text import stripped
 from tidepool.session import job_dir
 from tidepool.sinks.folders import write_topic_folder
 from tidepool.sources.generated import draw_from_pool, indexed_pool, indexed_pools, random_digits, random_text, uniform_long
@@ -30,10 +32,7 @@ FIXED_USER_EVENTS = [("user1", "US"), ("user2", "DE"), ("user3", "XX")]
 
 def _object_bodies(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     frame = unique_messages(read_table(spark, data_dir, topic))
-    body = decoded_body("value")
-    return frame.select(F.try_parse_json(body).alias("doc"), body.alias("body")).where(
-        F.col("doc").isNotNull() & F.col("body").rlike(r"^\s*\{")
-    )
+    return with_json_object(frame.select(decoded_body("value").alias("body")), "body", "doc").where(F.col("doc").isNotNull())
 
 
 def _pick(items: list[str], seed: int, field: str) -> F.Column:
@@ -51,7 +50,7 @@ def person_records(spark: SparkSession, data_dir: str, n: int = 20, seed: int =
     bodies = _object_bodies(spark, data_dir, "person_feed")
     fields = ("name", "surname", "job", "company")
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("field"), F.trim(text_at(F.col("doc"), f"$.{f}")).alias("value")) for f in fields])
+        F.array(*[F.struct(F.lit(f).alias("field"), stripped(text_at(F.col("doc"), f"$.{f}")).alias("value")) for f in fields])
     )
     values = bodies.select(pairs.alias("p")).select("p.field", "p.value").where(F.length("value") > 0)
     pools, sizes = indexed_pools(spark, values, seed)

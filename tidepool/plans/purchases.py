@@ -3,6 +3,9 @@ changelogs, late-row detection, user aggregates and encodings."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+from statistics import median
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +17,7 @@ from tidepool.operators.sessions import sessionize
 from tidepool.operators.user_aggregates import BatchAggregate, aggregate_with
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
+from tidepool.streaming.windows import closed_windows, describe_windows
 
 PURCHASES = "purchase_log"
 
@@ -275,6 +279,30 @@ def purchases_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("seq", "value", from_avro_seq_name("value")["name"].alias("decoded"))
 
 
+def profile_day(window: dict) -> tuple[int, float | None, int]:
+    """Purchases of one window, their middle price, and the longest time without one in microseconds."""
+    prices = [p["price"] for p in window["rows"] if p["price"] is not None]
+    bounds = (window["window_start"].value // 1000, window["window_end"].value // 1000)
+    times = sorted([*bounds, *(p["at"] for p in window["rows"])])
+    return len(window["rows"]), float(median(prices)) if prices else None, max(b - a for a, b in pairwise(times))
+
+
+def window_profiles(log: DataFrame, size: str = "1 day") -> DataFrame:
+    """``name, window_start, window_end, purchases, median_price, longest_pause_us`` of a purchase stream in time order."""
+    rows = log.dropDuplicates(["seq"]).withColumns({"at": F.unix_micros("ts"), "price": _price()})
+    windows = closed_windows(rows, ["name"], "ts", size, ["at", "price"])
+    return describe_windows(windows, profile_day, "purchases long, median_price double, longest_pause_us long")
+
+
+WINDOW_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT seq, ts, name, price, to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AS w FROM purchase_log),
+g AS (SELECT *, epoch_us(ts) - COALESCE(epoch_us(LAG(ts) OVER (PARTITION BY name, w ORDER BY ts, seq)), epoch_us(w)) AS pause FROM p)
+SELECT name, w AS window_start, w + INTERVAL 1 DAY AS window_end, COUNT(*) AS purchases, median(CAST(price AS DOUBLE)) AS median_price,
+       CAST(GREATEST(MAX(pause), epoch_us(w) + 86400000000 - epoch_us(MAX(ts))) AS BIGINT) AS longest_pause_us
+FROM g GROUP BY name, w
+"""
+
+
 def with_latest_times(df: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """``df`` with the latest event time of the whole log before and after each purchase, in arrival order."""
     marked = running_aggregates(df, [], ["seq"], [("latest", "max", "ts")], seq_block("seq", block), with_previous=True)

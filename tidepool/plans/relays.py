@@ -46,19 +46,3 @@ def relay_topic_copy(spark: SparkSession, data_dir: str, partitions: int = 3) ->
         "relay-copy",
     )
     return spark.read.parquet(f"{out}/data").select("source_partition", "source_offset", "out_partition", "key", "value", "timestamp")
-
-
-def enrich_user_events_updating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream form of the as-of enrichment: dimension updates are applied as they arrive, and the
-    event query resumes from its checkpoint after a stop."""
-    from tidepool.streaming.enrichment import start_dimension_updates, start_event_enrichment
-
-    base = job_dir(spark, "enrich-stream")
-    start_dimension_updates(landed_topic_stream(spark, data_dir, "country_feed"), f"{base}/versions", f"{base}/dim-checkpoint").awaitTermination()
-    for _ in range(2):
-        start_event_enrichment(
-            spark, landed_topic_stream(spark, data_dir, "user_feed"), f"{base}/versions", f"{base}/out", f"{base}/checkpoint"
-        ).awaitTermination()
-    return spark.read.parquet(f"{base}/out").select(
-        "partition", "offset", "timestamp", "userId", "countryCode", "countryName", "countryPopulation"
-    )

@@ -16,7 +16,9 @@ from tidepool.functions.topics import country_fields, user_event_fields
 from tidepool.plans.users import enrich_as_of
 from tidepool.sources.streams import once_per_message
 from tidepool.sources.topics import decoded_body
-from tidepool.streaming.versioned import write_once
+from tidepool.streaming.versioned import exists, write_once
+
+VERSIONS_SCHEMA = "countryCode string, countryName string, population long, timestamp timestamp, partition int, offset long"
 
 
 def country_versions_stream(messages: DataFrame) -> DataFrame:
@@ -37,10 +39,8 @@ def enrich_batches(spark: SparkSession, versions: str, output: str):
         landed = f"{output}/_input/batch_id={batch_id}"
         write_once(batch, landed)
         events = spark.read.parquet(landed)
-        try:
-            dims = spark.read.parquet(versions)
-        except Exception:
-            dims = spark.createDataFrame([], "countryCode string, countryName string, population long, timestamp timestamp, partition int, offset long")
+        # Before the first dimension message there is no folder; any other fault must stop the query.
+        dims = spark.read.schema(VERSIONS_SCHEMA).parquet(versions) if exists(spark, versions) else spark.createDataFrame([], VERSIONS_SCHEMA)
         write_once(enrich_as_of(events, dims), f"{output}/batch_id={batch_id}")
 
     return write

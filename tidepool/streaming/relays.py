@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.persons import classified_json, classify
 from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.sources.topics import decoded_body
-from tidepool.streaming.versioned import write_once
+from tidepool.streaming.versioned import exists, write_once
 
 
 def _start(frame: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -63,11 +63,10 @@ def round_robin_batch(output: str, partitions: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts_root = f"{output}/_counts"
-        try:
+        base = spark.createDataFrame([], "partition int, _base long")
+        if exists(spark, counts_root):
             earlier = spark.read.parquet(counts_root).where(F.col("batch_id") < batch_id)
             base = earlier.groupBy("partition").agg(F.sum("messages").alias("_base"))
-        except Exception:
-            base = spark.createDataFrame([], "partition int, _base long")
         msgs = batch.dropDuplicates(["topic", "partition", "offset"])
         ranked = running_aggregates(msgs, ["partition"], ["offset"], [("_k", "count", F.lit(1))], seq_block("offset", 1 << 20))
         placed = ranked.join(F.broadcast(base), "partition", "left").withColumn(

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.tables.upsert import finished_versions
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (it holds ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def write_once(df: DataFrame, path: str) -> None:
