@@ -3,12 +3,14 @@ the partition layout with a full rewrite."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
-from tidepool.tables.catalog import Catalog
+from tidepool.tables.catalog import Catalog, differences
 
 ROSTER = "athlete_roster"
 TABLE = "athletes"
@@ -65,10 +67,10 @@ def country_is(code: str) -> Column:
 
 def athletes_delete_country(spark: SparkSession, data_dir: str, code: str = "FR") -> DataFrame:
     """Delete the rows of one country code (exact match); rows with a null code stay."""
-    catalog = Catalog(spark, job_dir(spark, "athletes-delete"))
-    load_table(catalog, roster(spark, data_dir))
-    catalog.delete_where(TABLE, country_is(code))
-    return catalog.read(TABLE)
+    with Catalog(spark, job_dir(spark, "athletes-delete")) as catalog:
+        load_table(catalog, roster(spark, data_dir))
+        catalog.delete_where(TABLE, country_is(code))
+        return catalog.read(TABLE)
 
 
 def branch_delete_merge(catalog: Catalog, code: str, branch: str = "etl") -> tuple[int, int, int, int]:
@@ -84,50 +86,61 @@ def branch_delete_merge(catalog: Catalog, code: str, branch: str = "etl") -> tup
 
 
 def athletes_branch_delete_merge(spark: SparkSession, data_dir: str, code: str = "FR") -> DataFrame:
-    catalog = Catalog(spark, job_dir(spark, "athletes-branch"))
-    load_table(catalog, roster(spark, data_dir))
-    counts = branch_delete_merge(catalog, code)
+    """Row counts of main and a branch around deleting one country on the branch and merging it."""
+    with Catalog(spark, job_dir(spark, "athletes-branch")) as catalog:
+        load_table(catalog, roster(spark, data_dir))
+        counts = branch_delete_merge(catalog, code)
     return spark.createDataFrame(
         [counts], "total_main bigint, total_branch bigint, total_main_before_merge bigint, total_main_after_merge bigint"
     )
 
 
-# Partition directories cannot tell null from '' and read '007' back as a number, so the table is
-# partitioned on encoded copies: 'N' for null, 'V' followed by the value otherwise, read back
-# with an explicit text schema.
-def encoded(col: Column) -> Column:
-    return F.when(col.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), col))
+def corrected_code(code: Column) -> Column:
+    """The code without surrounding spaces and with a to z in upper case."""
+    return F.translate(F.trim(code), ascii_lowercase, ascii_uppercase)
 
 
-def name_prefix(first_name: Column) -> Column:
-    return F.substring(first_name, 1, 1)
+def review_branch(catalog: Catalog, code: str, branch: str = "review") -> DataFrame:
+    """Correct all country codes and delete one country on a branch, and list what differs from main."""
+    catalog.create_branch(branch, [TABLE])
+    corrected = catalog.read(TABLE, branch).withColumn("countryOfOriginCode", corrected_code(F.col("countryOfOriginCode")))
+    catalog.replace(TABLE, corrected, branch)
+    catalog.delete_where(TABLE, country_is(code), branch)
+    return differences(catalog.read(TABLE), catalog.read(TABLE, branch), "competitorId").select(
+        "competitorId", "change", F.col("old.countryOfOriginCode").alias("old_code"), F.col("new.countryOfOriginCode").alias("new_code"), "lines"
+    )
 
 
-PART_CODE = "_p_code"
-PART_PREFIX = "_p_prefix"
+def athletes_branch_review(spark: SparkSession, data_dir: str, code: str = "FR") -> DataFrame:
+    """Every difference that merging a branch with corrected codes and one country less would make; it is then merged."""
+    base = job_dir(spark, "athletes-review")
+    with Catalog(spark, base) as catalog:
+        load_table(catalog, roster(spark, data_dir))
+        review_branch(catalog, code).write.parquet(f"{base}/differences")
+        catalog.merge_branch("review", [TABLE])
+    return spark.read.parquet(f"{base}/differences")
 
 
-def athletes_partition_rewrite(spark: SparkSession, data_dir: str, max_records_per_file: int = 1_000_000) -> DataFrame:
-    """Partition by country, add a first-letter-of-firstName partition field, rewrite all data.
+def partition_value(column: str) -> str:
+    """SQL for a column as text that names a folder: N for null, V and the value otherwise.
 
-    Files written before the new field keep their layout; the rewrite reads both layouts and
-    writes every row again partitioned by (country, name_prefix).
+    Folder names cannot tell null from an empty text, and '007' would be read back as a number.
     """
-    catalog = Catalog(spark, job_dir(spark, "athletes-layout"))
-    rows = roster(spark, data_dir).withColumn(PART_CODE, encoded(F.col("countryOfOriginCode")))
-    catalog.create_if_missing(TABLE, rows, partition_by=[PART_CODE], sort_by=["countryOfOriginCode", "competitorId"])
-    old = catalog.read(TABLE, schema=f"{SCHEMA}, {PART_CODE} string")
-
-    rewritten = old.withColumn("name_prefix", name_prefix(F.col("firstName"))).withColumn(PART_PREFIX, encoded(F.col("name_prefix")))
-    catalog.replace(
-        TABLE,
-        rewritten,
-        partition_by=[PART_CODE, PART_PREFIX],
-        sort_by=["countryOfOriginCode", "competitorId"],
-        max_records_per_file=max_records_per_file,
-    )
-    table = catalog.read(TABLE, schema=f"{SCHEMA}, name_prefix string, {PART_CODE} string, {PART_PREFIX} string")
-    return table.groupBy("countryOfOriginCode", "name_prefix").agg(F.count(F.lit(1)).alias("rows"))
+    return f"IF({column} IS NULL, 'N', CONCAT('V', {column}))"
+
+
+def athletes_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partition by country, add the first letter of firstName as a partition field, and rewrite all data.
+
+    Between the last two steps the table has the new field while all files keep their old layout.
+    """
+    order = ["countryOfOriginCode", "competitorId"]
+    with Catalog(spark, job_dir(spark, "athletes-layout")) as catalog:
+        rows = roster(spark, data_dir).withColumn("name_prefix", F.substring("firstName", 1, 1))
+        catalog.create_if_missing(TABLE, rows, {"_country": partition_value("countryOfOriginCode")}, sort_by=order)
+        catalog.add_partition_field(TABLE, "_prefix", partition_value("name_prefix"))
+        catalog.compact(TABLE, sort_by=order)
+        return catalog.read(TABLE).groupBy("countryOfOriginCode", "name_prefix").agg(F.count(F.lit(1)).alias("rows"))
 
 
 # Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
@@ -141,11 +154,17 @@ BRANCH_DELETE_MERGE_SQL = """SELECT COUNT(*) AS total_main,
 FROM athlete_roster"""
 PARTITION_REWRITE_SQL = """SELECT countryOfOriginCode, substr(firstName, 1, 1) AS name_prefix, COUNT(*) AS rows
 FROM athlete_roster GROUP BY ALL"""
+BRANCH_REVIEW_SQL = """
+WITH a AS (SELECT competitorId, countryOfOriginCode AS old, translate(trim(countryOfOriginCode, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS code
+           FROM athlete_roster)
+SELECT competitorId, IF(code = 'FR', 'deleted', 'changed') AS change, old AS old_code, NULLIF(code, 'FR') AS new_code, COUNT(*) AS lines
+FROM a WHERE code = 'FR' OR code <> old GROUP BY competitorId, old, code"""
 LOAD_TABLE_SQL = "SELECT * FROM athlete_roster"
 
 EXPECTED_SQL = {
     "athletes_country_counts": (athletes_country_counts, COUNTRY_COUNTS_SQL),
     "athletes_delete_country": (athletes_delete_country, DELETE_COUNTRY_SQL),
     "athletes_branch_delete_merge": (athletes_branch_delete_merge, BRANCH_DELETE_MERGE_SQL),
+    "athletes_branch_review": (athletes_branch_review, BRANCH_REVIEW_SQL),
     "athletes_partition_rewrite": (athletes_partition_rewrite, PARTITION_REWRITE_SQL),
 }

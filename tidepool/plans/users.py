@@ -14,6 +14,7 @@ from tidepool.operators.sessions import sessionize
 from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import decoded_body, unique_messages
+from tidepool.tables.catalog import Catalog
 
 USERS = "user_feed"
 COUNTRIES = "country_feed"
@@ -170,6 +171,31 @@ def user_events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events")
 
 
+EVENTS = "user_events"
+
+
+def land_user_events(catalog: Catalog, messages: DataFrame) -> None:
+    """Add the events of a batch of messages to the event table; those that the table has already are left out."""
+    bodies = unique_messages(messages).select("partition", "offset", "timestamp", decoded_body("value").alias("body"))
+    events = user_event_fields(bodies).filter("is_event").drop("body", "is_event")
+    if not catalog.create_if_missing(EVENTS, events):
+        catalog.append(EVENTS, events.join(catalog.read(EVENTS).select("partition", "offset"), ["partition", "offset"], "left_anti"))
+
+
+def daily_event_table(catalog: Catalog, batches: list[DataFrame], max_rows: int = 1_000_000) -> DataFrame:
+    """Land batches in a table that is partitioned by day from the second on, then compact its files.
+
+    Gives ``day, events, users, files`` per day, with at most ``max_rows`` events in a file.
+    """
+    for number, batch in enumerate(batches):
+        land_user_events(catalog, batch)
+        if not number:
+            catalog.add_partition_field(EVENTS, "day", "to_date(timestamp)")
+    catalog.compact(EVENTS, max_rows=max_rows)
+    days = catalog.read(EVENTS).groupBy("day").agg(F.count(F.lit(1)).alias("events"), F.countDistinct("userId").alias("users"))
+    return days.join(catalog.file_counts(EVENTS), "day").select("day", "events", "users", "files")
+
+
 # CSV writing options: keep spaces, quote with double quotes and double inner quotes.  Spark
 # writes a null as an empty unquoted field and an empty string as a quoted empty field.
 CSV_OPTIONS = {
@@ -282,6 +308,8 @@ SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS window_
        countryName, COUNT(*) AS events, COUNT(DISTINCT userId) AS users
 FROM en GROUP BY ALL"""
 DECODE_SQL = USER_EVENTS_SQL + "SELECT \"partition\", \"offset\", \"timestamp\", userId, countryCode FROM e"
+DAILY_TABLE_SQL = USER_EVENTS_SQL + """SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS events, COUNT(DISTINCT userId) AS users,
+  CAST(ceil(COUNT(*) / 1000000) AS BIGINT) AS files FROM e GROUP BY day"""
 TUMBLE_COUNTS_SQL = USER_EVENTS_SQL + """SELECT userId, to_timestamp(floor(epoch_us("timestamp") / 300000000) * 300) AS window_start,
   to_timestamp(floor(epoch_us("timestamp") / 300000000) * 300 + 300) AS window_end, COUNT(*) AS events
 FROM e WHERE userId IS NOT NULL GROUP BY ALL"""
