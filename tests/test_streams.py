@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 
 from helpers import decode, load_rows, unique_messages
 from tidepool.plans import persons, relays
+from tidepool.sources.streams import pulsar_messages
+from tidepool.streaming.relays import start_ledger_landing
 
 
 def test_classified_relay_equals_batch(spark, odd_dir):
@@ -40,3 +42,27 @@ def test_round_robin_copy(spark, odd_dir):
     for counts in per.values():
         values = [counts.get(p, 0) for p in range(3)]
         assert max(values) - min(values) <= 1
+
+
+def test_landing_gives_stable_offsets_and_starts_where_asked(spark, tmp_path):
+    schema = "topic string, partition int, ledger_id long, entry_id long, key binary, value binary, timestamp timestamp"
+    # Made-up messages; one arrives again after the restart.
+    row = lambda ledger, entry: ("t", 0, ledger, entry, None, b"x", None)
+    batches = [[row(1, 5), row(1, 5), row(2, 0)], [row(1, 5), row(1, 900), row(2, 1)]]
+    for k, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).write.parquet(f"{tmp_path}/in/{k}")
+        stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in")
+        for start in ("earliest", "latest"):
+            start_ledger_landing(stream(), f"{tmp_path}/{start}", f"{tmp_path}/checkpoint-{start}", start).awaitTermination()
+    places = lambda start: {(r.ledger_id, r.entry_id): r.offset for r in spark.read.parquet(f"{tmp_path}/{start}").collect()}
+    every, late = places("earliest"), places("latest")
+    assert list(every) and sorted(every, key=every.get) == [(1, 5), (1, 900), (2, 0), (2, 1)]
+    assert late == {place: every[place] for place in [(1, 900), (2, 1)]}
+
+
+def test_pulsar_message_ids(spark):
+    # Ledger 300, entry 7; one with partition 2, one with partition -1.
+    ids = [bytes([8, 0xAC, 2, 16, 7, 24, 2]), bytes([8, 0xAC, 2, 16, 7, 24, *[0xFF] * 9, 1])]
+    rows = spark.createDataFrame([(i, "k", "v", None) for i in ids], "__messageId binary, __key string, value string, __publishTime timestamp")
+    found = pulsar_messages(rows, "t").select("partition", "ledger_id", "entry_id").collect()
+    assert [tuple(r) for r in found] == [(2, 300, 7), (0, 300, 7)]

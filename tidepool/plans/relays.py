@@ -41,7 +41,7 @@ def relay_topic_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
 def relay_topic_copy(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Relay the person topic unchanged, spreading messages round-robin over ``partitions``."""
     out = _run_twice(
-        lambda o, c: start_round_robin_relay(once_per_message(landed_topic_stream(spark, data_dir, "person_feed")), o, c, partitions),
+        lambda o, c: start_round_robin_relay(once_per_message(landed_topic_stream(spark, data_dir, "person_feed")), o, c, partitions, start="earliest"),
         spark,
         "relay-copy",
     )

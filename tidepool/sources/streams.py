@@ -5,7 +5,10 @@ Both give the message frame ``topic, partition, offset, key, value, timestamp, t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.session import prepare
 from tidepool.sources.tables import table_path
@@ -62,18 +65,48 @@ def _connector_stream(spark: SparkSession, fmt: str, options: dict[str, str]) ->
         raise
 
 
+# A ledger holds fewer entries than this, so ledger and entry fit into one number.
+LEDGER_ENTRIES = 1 << 28
+
+
+def ledger_offset(ledger: Column, entry: Column) -> Column:
+    """One number that rises with ledger and entry, and is the same whenever a message is read."""
+    return ledger * F.lit(LEDGER_ENTRIES) + entry
+
+
+def _numbers(message_id: bytes) -> dict[int, int]:
+    """The numbered fields of a message id: pairs of a tag and a number, both written in groups of seven bits."""
+    values, value, shift = [], 0, 0
+    for byte in message_id:
+        value |= (byte & 127) << shift
+        shift += 7
+        if byte < 128:
+            values.append(value)
+            value, shift = 0, 0
+    return {tag >> 3: number for tag, number in zip(values[::2], values[1::2], strict=False)}
+
+
+@F.pandas_udf(StructType().add("ledger_id", "long").add("entry_id", "long").add("partition", "integer"))
+def message_place(ids: pd.Series) -> pd.DataFrame:
+    """Ledger, entry and partition of serialized Pulsar message ids; topics without partitions have partition 0."""
+    found = [_numbers(i) for i in ids]
+    partition = [n.get(3, 0) if n.get(3, 0) < 1 << 31 else 0 for n in found]  # -1 is stored as a very large number
+    return pd.DataFrame({"ledger_id": [n[1] for n in found], "entry_id": [n[2] for n in found], "partition": partition})
+
+
 def pulsar_topic_stream(spark: SparkSession, service_url: str, admin_url: str, topic: str, starting: str = "latest") -> DataFrame:
-    """Stream a Pulsar topic as a message frame (needs the Pulsar connector on the classpath)."""
-    from pyspark.sql import functions as F
+    """Stream a Pulsar topic as messages numbered by ledger and entry (needs the Pulsar connector on the classpath).
 
-    raw = _connector_stream(
-        spark, "pulsar", {"service.url": service_url, "admin.url": admin_url, "topic": topic, "startingOffsets": starting}
-    )
-    return raw.select(
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        F.col("__messageId").cast("string").alias("message_id"),
-        F.col("__key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.col("__publishTime").alias("timestamp"),
+    ``streaming.relays.start_ledger_landing`` lands them with offsets.
+    """
+    options = {"service.url": service_url, "admin.url": admin_url, "topic": topic, "startingOffsets": starting}
+    return pulsar_messages(_connector_stream(spark, "pulsar", options), topic)
+
+
+def pulsar_messages(rows: DataFrame, topic: str) -> DataFrame:
+    """The connector's rows as messages."""
+    placed = rows.withColumn("_place", message_place("__messageId"))
+    return placed.select(
+        F.lit(topic).alias("topic"), "_place.partition", "_place.ledger_id", "_place.entry_id",
+        F.col("__key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.col("__publishTime").alias("timestamp"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.persons import classified_json, classify
 from tidepool.operators.ordered import running_aggregates, seq_block
+from tidepool.sources.streams import ledger_offset
 from tidepool.sources.topics import decoded_body
 from tidepool.streaming.versioned import exists, write_once
 
@@ -88,9 +89,37 @@ def round_robin_batch(output: str, partitions: int):
     return write
 
 
+def skip_present(messages: DataFrame, checkpoint: str) -> None:
+    """Take the messages that are there now as read, unless the checkpoint shows that the relay ran before."""
+    if not exists(messages.sparkSession, f"{checkpoint}/offsets"):
+        messages.writeStream.format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def start_ledger_landing(
+    messages: DataFrame, output: str, checkpoint: str, start: str = "latest", available_now: bool = True
+) -> StreamingQuery:
+    """Land messages that are numbered by ledger and entry in a topic folder, with an offset for the other relays.
+
+    ``start`` is earliest, or latest for the messages that arrive from now on.  Each micro-batch is a folder of the
+    output, ``batch_id=<number>``.
+    """
+    numbered = messages.dropDuplicates(["topic", "partition", "ledger_id", "entry_id"])
+    if start == "latest":
+        skip_present(numbered, checkpoint)
+    offset = ledger_offset(F.col("ledger_id"), F.col("entry_id")).alias("offset")
+    landed = numbered.select("topic", "partition", "ledger_id", "entry_id", offset, "key", "value", "timestamp")
+    write = lambda batch, batch_id: write_once(batch, f"{output}/batch_id={batch_id}")
+    writer = landed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
 def start_round_robin_relay(
-    messages: DataFrame, output: str, checkpoint: str, partitions: int, available_now: bool = True
+    messages: DataFrame, output: str, checkpoint: str, partitions: int, start: str = "latest", available_now: bool = True
 ) -> StreamingQuery:
+    """Copy messages to ``partitions`` output partitions in turn, from the ``earliest`` or from the ``latest`` on."""
+    if start == "latest":
+        skip_present(messages, checkpoint)
     writer = messages.writeStream.foreachBatch(round_robin_batch(output, partitions)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
