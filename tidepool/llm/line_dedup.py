@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import StructType
 
 from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
@@ -30,10 +30,8 @@ MARKS = ".,;:!?"
 # Lines also end behind these marks and a space, if there is one; many scripts write none.
 WIDE_MARKS = "。、！？，；：．｡､،؛؟۔।॥။၊។።፣"
 
-# Patterns of the same rule: the end of a line in bytes, between two characters, and with its characters.
 _WIDE_BYTES = "|".join(WIDE_MARKS).encode()
 _WIDE_END = re.compile(b"(?:%b)(?: |(?![ \n]|%b))" % (_WIDE_BYTES, _WIDE_BYTES))
-_BETWEEN = rf"(?<=\n)|(?<=[{MARKS}{WIDE_MARKS}] )|(?<=[{WIDE_MARKS}])(?![ \n{WIDE_MARKS}])"
 _IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 _TEXTS_AT_ONCE = 512
 
@@ -105,10 +103,24 @@ def _windows(documents: DataFrame, window_lines: int, min_bytes: int) -> DataFra
     return texts.mapInArrow(explode, schema)
 
 
-@F.pandas_udf(LongType())
-def count_lines(texts: pd.Series) -> pd.Series:
-    """Wrapped lines of each text; null has none."""
-    return pd.Series([0 if text is None else len(line_ends(text.encode())) for text in texts], dtype="int64")
+@F.pandas_udf(StructType().add("text", "string").add("n_lines", "long"))
+def without_lines(texts: pd.Series, covered: pd.Series) -> pd.DataFrame:
+    """Each text without its ``covered`` lines, null where there are none, and the number of its wrapped lines."""
+    shortened, counts = [], []
+    for text, lines in zip(texts, covered, strict=True):
+        data = (text or "").encode()
+        ends = line_ends(data)
+        counts.append(0 if text is None else len(ends))
+        if lines is None:
+            shortened.append(None)
+            continue
+        kept = np.ones(len(ends), bool)
+        kept[lines] = False
+        starts = np.concatenate([[0], ends[:-1]])
+        left = b"".join(data[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True))
+        # Without its last line, the text ends where the line before it does.
+        shortened.append((left if kept[-1] else left.removesuffix(b"\n")).decode())
+    return pd.DataFrame({"text": pd.Series(shortened, dtype=object), "n_lines": counts})
 
 
 def remove_repeated_lines(
@@ -149,20 +161,10 @@ def remove_repeated_lines(
         F.col("d._id").eqNullSafe(F.col("c._id")) & (F.col("d._hash") == F.col("c._hash")),
         "left",
     )
-    # These take no character, so the lines together are the text.
-    lines = F.split("_text", _BETWEEN)
-    marked = marked.select(
-        "_row", "_text", "_covered", F.when(F.col("_covered").isNotNull(), lines).alias("_lines")
-    )
-    last = F.size("_lines") - 1
-    left = F.array_except(F.sequence(F.lit(0).cast("long"), last.cast("long")), F.col("_covered"))
-    shortened = F.array_join(F.transform(left, lambda i: F.get("_lines", i.cast("int"))), "")
-    # Without its last line, the text ends where the line before it does.
-    shortened = F.when(F.array_contains("_covered", last.cast("long")), F.regexp_replace(shortened, r"\n\z", "")).otherwise(shortened)
-    text = F.when(F.col("_covered").isNull(), F.col("_text")).otherwise(shortened)
+    marked = marked.select("_row", "_text", "_covered", without_lines("_text", "_covered").alias("_left"))
     return marked.select(
-        *[text.alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in carried],
-        count_lines("_text").alias("n_lines"),
+        *[F.coalesce("_left.text", "_text").alias(c) if c == text_column else F.col("_row")[c].alias(c) for c in carried],
+        F.col("_left.n_lines").alias("n_lines"),
         F.coalesce(F.size("_covered"), F.lit(0)).cast("long").alias("n_removed"),
     )
 
