@@ -138,20 +138,39 @@ def test_join_and_length(spark, odd_dir, contacts):
     assert lengths == {i: (i + len(c["data"]) if c["data"] is not None else None) for i, c in contacts.items()}
 
 
-def test_bulk_writer_retries(spark, tmp_path):
-    from tidepool.sinks.index import bulk_write
-
-    class Flaky:
-        calls = defaultdict(int)
-
-        def bulk(self, index, name, docs):
-            out = tmp_path / f"{index}-{name}.json"
-            if not out.exists() and not (tmp_path / f"{index}-{name}.failed").exists():
-                (tmp_path / f"{index}-{name}.failed").write_text("x")
-                raise OSError("transient")
-            out.write_text(json.dumps(docs))
-
+CLIENTS = """
+import os
+from tidepool.sinks.index import FolderIndex
+
+class Flaky(FolderIndex):
+    # Made up for the test: the first try of every request fails.
+    def bulk(self, name, documents):
+        mark = os.path.join(self.folder, name + ".tried")
+        if not os.path.exists(mark):
+            open(mark, "w").close()
+            raise ConnectionError(name)
+        super().bulk(name, documents)
+
+class Down(FolderIndex):
+    def bulk(self, name, documents):
+        if any(d["doc_id"] == "7" for d in documents):
+            raise ConnectionError(name)
+        super().bulk(name, documents)
+"""
+
+
+def test_failed_bulk_requests_are_repeated_or_undone(spark, tmp_path):
+    from tidepool.sinks.index import write_documents
+
+    (tmp_path / "index_clients.py").write_text(CLIENTS)
+    spark.sparkContext.addPyFile(str(tmp_path / "index_clients.py"))
     docs = spark.createDataFrame([("i", str(n), {"n": str(n)}) for n in range(10)], "index string, doc_id string, doc map<string,string>")
-    bulk_write(docs.repartition(2), Flaky, bulk_size=3, retries=2, backoff_seconds=0.0)
-    written = [d for f in tmp_path.glob("*.json") for d in json.loads(f.read_text())]
-    assert sorted(d[0] for d in written) == sorted(str(n) for n in range(10))
+    for name in ("flaky", "down"):
+        (tmp_path / name).mkdir()
+    options = {"bulk_size": "3", "retries": "1", "pause": "0"}
+    write_documents(docs.repartition(2), "index_clients:Flaky", folder=str(tmp_path / "flaky"), **options)
+    found = spark.read.json(str(tmp_path / "flaky" / "*.json"))
+    assert sorted(r.doc_id for r in found.collect()) == [str(n) for n in range(10)]
+    with pytest.raises(Exception, match="ConnectionError"):
+        write_documents(docs.repartition(2), "index_clients:Down", folder=str(tmp_path / "down"), **options)
+    assert not list((tmp_path / "down").glob("*.json"))

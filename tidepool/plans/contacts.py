@@ -11,7 +11,7 @@ from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.session import job_dir
 from tidepool.sinks.console import printed
-from tidepool.sinks.index import latest_documents
+from tidepool.sinks.index import latest_documents, write_documents
 from tidepool.sources.tables import read_table
 
 CONTACTS = "contact_records"
@@ -223,7 +223,7 @@ def contact_documents(spark: SparkSession, data_dir: str, index: str | None = No
 
 def _write_index(spark: SparkSession, docs: DataFrame, job: str) -> DataFrame:
     out = job_dir(spark, job)
-    docs.write.mode("errorifexists").json(out)
+    write_documents(docs, folder=out.removeprefix("file:"))
     return spark.read.schema("index string, doc_id string, doc map<string,string>").json(out)
 
 

@@ -128,11 +128,10 @@ STREAM_WORDS = [
 ]
 
 
-def generated_word_ids(lines: DataFrame, seed: int) -> DataFrame:
-    """One generated row per line: a word id from 0 to 17 drawn from a seeded hash of the line's
-    identity, so the draw does not depend on partitioning or arrival order."""
-    ident = F.xxhash64(F.lit(seed), F.col("file_name"), F.col("line_no"))
-    return lines.select(F.pmod(ident, F.lit(len(STREAM_WORDS))).cast("int").alias("word_id"))
+def generated_words(numbers: DataFrame, seed: int) -> DataFrame:
+    """A random word for each row number in ``value``; the same seed gives the same words, however rows are split."""
+    word_id = F.pmod(F.xxhash64(F.lit(seed), F.col("value").cast("long")), F.lit(len(STREAM_WORDS))).cast("int")
+    return numbers.select(id_to_word(word_id).alias("word"))
 
 
 def id_to_word(word_id: Column) -> Column:
@@ -140,12 +139,10 @@ def id_to_word(word_id: Column) -> Column:
 
 
 def generated_word_counts(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    """Batch form of the generated word stream: counts of the words drawn for every line."""
+    """Batch form of the generated word stream: counts of as many random words as there are lines."""
     prepare(spark)
-    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES))
-    return generated_word_ids(lines, seed).select(id_to_word(F.col("word_id")).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, LINES)).count()
+    return generated_words(spark.range(lines).toDF("value"), seed).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 # Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.

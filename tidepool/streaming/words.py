@@ -6,9 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.plans.words import LINES, LINES_SCHEMA, STREAM_WORDS, generated_word_ids, id_to_word, word_counts
+from tidepool.plans.words import generated_words, word_counts
 from tidepool.session import prepare
-from tidepool.sources.streams import table_stream
 from tidepool.streaming.versioned import version_writer
 
 
@@ -34,24 +33,22 @@ def word_count_file_stream(
     return writer.start()
 
 
-def generated_word_stream(
-    spark: SparkSession, lines_dir: str, output_dir: str, checkpoint: str, seed: int = 7, files_per_batch: int = 1
+def start_generated_words(
+    spark: SparkSession, rows: int, output_dir: str, checkpoint: str, rows_per_second: int = 5, seed: int = 7, rows_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Stream one generated word per line of the line table and keep running counts per word."""
-    lines = table_stream(spark, lines_dir, LINES, LINES_SCHEMA, files_per_batch)
-    words = generated_word_ids(lines, seed).select(id_to_word(F.col("word_id")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(version_writer(output_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
+    """Keep counts of random words that are generated at a fixed rate, until there are ``rows``.
 
-def rate_word_stream(spark: SparkSession, rows_per_second: int = 5, seed: int = 7):
-    """Live form: the rate source emits ``rows_per_second`` rows, each mapped to one of the words."""
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    word_id = F.pmod(F.xxhash64(F.lit(seed), F.col("value")), F.lit(len(STREAM_WORDS)))
-    return ticks.select(id_to_word(word_id.cast("int")).alias("word")).groupBy("word").count()
+    By default the words come in real time.  With ``rows_per_batch``, the query makes one micro-batch of as many rows
+    without waiting, whose timestamps keep to the rate, and stops; started again, it goes on with the next ones.
+    """
+    prepare(spark)
+    if rows_per_batch is None:
+        numbers = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+        trigger = {"processingTime": "1 second"}
+    else:
+        options = {"rowsPerBatch": rows_per_batch, "advanceMillisPerBatch": max(1, rows_per_batch * 1000 // rows_per_second)}
+        numbers = spark.readStream.format("rate-micro-batch").options(**options).load()
+        trigger = {"availableNow": True}
+    counts = generated_words(numbers.filter(F.col("value") < rows), seed).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(version_writer(output_dir)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger).start()
