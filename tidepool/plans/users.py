@@ -3,6 +3,8 @@ changing), event-time windows, sessions, distinct counts and re-encoding."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +147,23 @@ def country_event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def user_country_switches(spark: SparkSession, data_dir: str, block_seconds: int = DAY_BLOCK) -> DataFrame:
+    """Events from another country than the user's event before, which point to shared or moved accounts.
+
+    Codes are compared without surrounding spaces and in upper case.  Events without a known country neither switch
+    nor count as the event before.
+    """
+    code = F.translate(F.trim("countryCode"), ascii_lowercase, ascii_uppercase)
+    events = identified_events(spark, data_dir).select("partition", "offset", "timestamp", "userId", code.alias("country_code"))
+    known = events.filter(~F.col("country_code").isin("", "XX"))
+    seen = F.struct("country_code", "timestamp")
+    order = ["timestamp", "partition", "offset"]
+    both = running_aggregates(known, ["userId"], order, [("last", "last", seen)], time_block("timestamp", block_seconds), with_previous=True)
+    return both.filter(F.col("last_prev.country_code") != F.col("country_code")).select(
+        *known.columns, F.col("last_prev.country_code").alias("previous_code"), F.col("last_prev.timestamp").alias("previous_timestamp")
+    )
+
+
 def approx_distinct_users_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact events and HyperLogLog-estimated distinct users per country code and UTC hour.
 
@@ -308,6 +327,12 @@ SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS window_
        countryName, COUNT(*) AS events, COUNT(DISTINCT userId) AS users
 FROM en GROUP BY ALL"""
 DECODE_SQL = USER_EVENTS_SQL + "SELECT \"partition\", \"offset\", \"timestamp\", userId, countryCode FROM e"
+COUNTRY_SWITCHES_SQL = USER_EVENTS_SQL + """, k AS (
+  SELECT "partition", "offset", "timestamp", userId, translate(trim(countryCode, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS country_code
+  FROM e WHERE userId IS NOT NULL AND countryCode IS NOT NULL),
+p AS (SELECT *, LAG(country_code) OVER w AS previous_code, LAG("timestamp") OVER w AS previous_timestamp
+      FROM k WHERE country_code NOT IN ('', 'XX') WINDOW w AS (PARTITION BY userId ORDER BY "timestamp", "partition", "offset"))
+SELECT * FROM p WHERE previous_code <> country_code"""
 DAILY_TABLE_SQL = USER_EVENTS_SQL + """SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS events, COUNT(DISTINCT userId) AS users,
   CAST(ceil(COUNT(*) / 1000000) AS BIGINT) AS files FROM e GROUP BY day"""
 TUMBLE_COUNTS_SQL = USER_EVENTS_SQL + """SELECT userId, to_timestamp(floor(epoch_us("timestamp") / 300000000) * 300) AS window_start,
@@ -340,6 +365,7 @@ EXPECTED_SQL = {
     "enrich_user_events_updating": (enrich_user_events_updating, ENRICH_UPDATING_SQL),
     "country_event_counts_hourly": (country_event_counts_hourly, COUNTRY_HOURLY_SQL),
     "user_events_decode": (user_events_decode, DECODE_SQL),
+    "user_country_switches": (user_country_switches, COUNTRY_SWITCHES_SQL),
     "user_tumble_counts": (user_tumble_counts, TUMBLE_COUNTS_SQL),
     "user_slide_counts": (user_slide_counts, SLIDE_COUNTS_SQL),
     "user_session_counts": (user_session_counts, SESSION_COUNTS_SQL),
