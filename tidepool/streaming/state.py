@@ -67,13 +67,15 @@ class TimerTotals(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.total = handle.getValueState("total", "total double")
-        self.asked = handle.getMapState("asked", "at long", "purchases long")
+        # Times that timers were ever asked for, as each fires once; one call reads or adds all of them at once.
+        self.asked = handle.getListState("asked", "at long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         total = self.total.get()[0] if self.total.exists() else 0.0
         stored = set(self.handle.listTimers())
         waiting = sorted(at * 1000 for at in stored)
-        fired = []
+        asked = {at for (at,) in self.asked.get()} if self.asked.exists() else set()
+        fired, new = [], []
 
         def fire(latest: float) -> None:
             """All timers that the time reached before the next purchase of this buyer."""
@@ -84,11 +86,14 @@ class TimerTotals(StatefulProcessor):
             fire(before)
             total += price
             timer = at + self.delay_us
-            if not self.asked.containsKey((timer,)):
-                self.asked.updateValue((timer,), (1,))
+            if timer not in asked:
+                asked.add(timer)
+                new.append((timer,))
                 heapq.heappush(waiting, timer)
             fire(after)
         self.total.update((total,))
+        if new:
+            self.asked.appendList(new)
         left = {at // 1000 for at in waiting}
         for at in left - stored:
             self.handle.registerTimer(at)
