@@ -159,8 +159,9 @@ def test_backoff_scores_equal_a_direct_count_of_all_words(spark, documents):
         for pair in zip((None, *words), words):
             pairs[pair] += 1
             where.setdefault(pair, set()).add(words)
-    for size in (0, 12, 1000):
-        found = {r.doc_id: r.score for r in score_documents(documents(rows), size=size).collect()}
+    for size, common, bucket in ((0, 0, 50), (12, 30, 10**6), (1000, 5000, 100)):
+        options = {"size": size, "common_size": common, "bucket_pairs": bucket}
+        found = {r.doc_id: r.score for r in score_documents(documents(rows), **options).collect()}
         for doc, words in worded:
             logs = [math.log(pairs[p] / single[p[0]] if len(where[p]) > 1 else 0.4 * single[p[1]] / total) for p in zip((None, *words), words)]
             assert abs(found[doc] - sum(logs) / len(logs)) < 1e-9, (size, doc)
