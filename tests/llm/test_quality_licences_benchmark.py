@@ -10,6 +10,7 @@ from tidepool.llm.backoff_scoring import score_documents
 from tidepool.llm.decontamination import mark_contaminated
 from tidepool.llm.kneser_ney import assess_perplexity, fit
 from tidepool.llm.licenses import scan_licenses
+from tidepool.llm.line_dedup import remove_repeated_lines
 from tidepool.llm.quality_rules import assess, repeated_words, text_measures, words_of, WordHashes
 
 # Made-up documents: sentences of common words are good, strings of symbols are not.
@@ -172,3 +173,16 @@ def test_texts_of_rare_words_score_below_all_others(documents):
     rows = [(i, good_text(i)) for i in range(40)] + [(100 + i, junk_text(i)) for i in range(40)]
     found = {r.doc_id: r.score for r in score_documents(documents(rows), size=10).collect()}
     assert max(s for i, s in found.items() if i >= 100) < min(s for i, s in found.items() if i < 100)
+
+
+def test_columns_named_like_inner_ones_come_back_unchanged(spark):
+    names = ["_", "_id", "_hash", "_text", "_n", "_m", "_path", "_own_hash", "_trusted", "_worded", "row", "text_hash", "measures", "trusted", "window", "ngram", "n", "limits"]
+    rows = spark.createDataFrame([(i, f"a/{i}", "en", good_text(i)) for i in range(8)], "doc_id long, path string, lang string, text string")
+    rows = rows.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    known = labels(spark, [(i, 1, 0) for i in range(6)])
+    benchmark = spark.createDataFrame([(7, good_text(3))], "item_id long, text string")
+    jobs = [scan_licenses(rows), assess(rows, known), assess_perplexity(rows, known), mark_contaminated(rows, benchmark), score_documents(rows), remove_repeated_lines(rows)]
+    for found in jobs:
+        found = found.select("doc_id", *names).collect()
+        assert sorted(r.doc_id for r in found) == list(range(8))
+        assert all(r[name] == f"{name} {r.doc_id}" for r in found for name in names)

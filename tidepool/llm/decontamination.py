@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import packed, unpacked
 from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
 
@@ -170,13 +171,17 @@ def contaminated(
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``documents`` with ``n_items`` found and ``kept``, false where there is one; see ``contaminated``."""
+    """``documents`` with ``n_items`` found and ``kept``, false where there is one; see ``contaminated``.
+
+    Long texts are searched whole.  Columns named like a result are replaced; all others stay as they are.
+    """
     found = contaminated(documents, benchmark, **options)
     found = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
-    carried = [F.col(f"`{c}`") for c in documents.columns if c not in ("n_items", "kept")]
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return documents.join(found, same, "left").select(
-        *carried, F.coalesce("_n", F.lit(0)).alias("n_items"), F.col("_n").isNull().alias("kept")
+    replaced = ("n_items", "kept")
+    rows = documents.select(packed(documents, replaced), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return rows.join(found, same, "left").select(
+        *unpacked(documents, replaced), F.coalesce("_n", F.lit(0)).alias("n_items"), F.col("_n").isNull().alias("kept")
     )
 
 

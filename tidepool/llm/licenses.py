@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import packed, unpacked
 from tidepool.llm.storage import written
 
 # Licence and wording of common short notices and header texts.
@@ -103,9 +104,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     Needs ``path`` and ``text``.  The most similar notice of a file decides, the last licence in order of name
     between equals.  Null and empty texts have no notice; a null path has no directory to inherit from.
-    Repeated rows are judged alike, and columns named like a result are replaced.
+    Repeated rows are judged alike, long texts are read whole, and columns named like a result are replaced.
     """
-    results = ("license", "cosine", "origin")
+    replaced = ("license", "cosine", "origin", "text")
     if templates is None:
         rows = F.inline(F.array(*(F.struct(*map(F.lit, t)) for t in TEMPLATES)))
         templates = files.sparkSession.range(1).select(rows).toDF("license", "text")
@@ -123,8 +124,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     licensed = own.filter(is_license_file).groupBy(directory_of(F.col("path")).alias("directory"))
     licensed = licensed.agg(F.max("own").getField("license").alias("license"))
     rows = files.select(
-        *[F.col(f"`{c}`") for c in files.columns if c not in (*results, "text")],
-        F.col("path").alias("_path"), F.xxhash64("text").alias("_hash"), directory_of(F.col("path")).alias("_directory"),
+        packed(files, replaced), F.col("path").alias("_path"), F.xxhash64("text").alias("_hash"),
+        directory_of(F.col("path")).alias("_directory"),
     )
     above = inherited(rows.select(F.col("_directory").alias("directory")).dropna().distinct(), licensed)
     own = own.select(F.col("path").alias("_own_path"), F.col("text_hash").alias("_own_hash"), "own")
@@ -132,7 +133,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     same = F.col("_path").eqNullSafe(F.col("_own_path")) & (F.col("_hash") == F.col("_own_hash"))
     joined = rows.join(own, same, "left").join(above, F.col("_directory") == F.col("_above"), "left")
     return joined.select(
-        *[F.col(f"`{c}`") for c in files.columns if c not in (*results, "text")],
+        *unpacked(files, replaced),
         F.coalesce("own.license", "_inherited").alias("license"),
         F.col("own.cosine").alias("cosine"),
         F.when(F.col("own").isNotNull(), "own").when(F.col("_inherited").isNotNull(), "directory").alias("origin"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidepool.llm.columns import packed
 from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
 
@@ -140,8 +141,8 @@ def remove_repeated_lines(
     """
     results = ("n_lines", "n_removed")
     carried = [c for c in documents.columns if c not in results]
-    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in carried if c != text_column])
-    rows = documents.select(others.alias("_row"), F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
+    others = packed(documents, (*results, text_column)).alias("_row")
+    rows = documents.select(others, F.col(f"`{id_column}`").alias("_id"), F.col(f"`{text_column}`").alias("_text"))
     windows = _windows(rows, window_lines, min_bytes)
     place = F.struct("_id", "_hash", "place")
     # One row per window and task leaves the first step, however common the window is.

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import packed, unpacked
+from tidepool.llm.storage import written
 from tidepool.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -25,10 +27,12 @@ WINDOW_WORDS = 3
 # Hashed features of each multinomial.
 BUCKETS = 10_000
 SMOOTHING = 0.5
-# The target multinomial and the threshold use at most this many trusted documents.
-MAX_TRUSTED = 20_000
+# The target multinomial is fitted to at most this many trusted documents.
+MAX_TRUSTED = 10_000
 # Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.002
+# Ratios are rounded to this many digits for the threshold, so that it takes little memory however many there are.
+THRESHOLD_DIGITS = 4
 
 RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed", "kept"]
 
@@ -92,10 +96,14 @@ def text_measures(text: str | None, hashes: np.ndarray) -> tuple[int, int, int,
     )
 
 
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled good and not toxic."""
+    return labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
+
+
 def trusted_sample(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """Ids of up to ``limit`` documents labelled good and not toxic, the same ones on every run."""
-    trusted = labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    return trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """Up to ``limit`` of the ``trusted_documents``, the same ones on every run."""
+    return trusted_documents(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def feature_counts(documents: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -150,26 +158,27 @@ def assess(documents: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUST
 
     Needs columns ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  ``kept`` is
     false for a failed limit or a ratio below the threshold.  A null or empty text has no words and fails.
-    Repeated rows are judged alike.  Columns of the input that are named like a result are replaced.
-    Without trusted documents only the limits decide.
+    Long texts are measured whole.  Repeated rows are judged alike.  Columns of the input that are named like a
+    result are replaced.  Half of the trusted documents may fit the ratio, and all others set the threshold.  Without trusted documents only the limits decide.
     """
+    texts = documents.select("doc_id", "text")
+    # Fitted texts score higher, so others set the threshold.
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
     # The sample has a fixed largest size, so it fits into every task.
-    trusted = F.broadcast(trusted_sample(labels, max_trusted).select(F.col("doc_id").alias("_trusted")))
-    texts = documents.select("doc_id", "text").join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
-    # One half of the sample fits the multinomial and the other sets the threshold, as fitted texts score higher.
-    fitted = F.pmod(F.xxhash64("_trusted", F.lit("half")), F.lit(2)) == 0
-    target = F.col("_trusted").isNotNull() & fitted
-    measure = _measures(log_ratios(feature_counts(texts.select("text", target.alias("trusted")))))
-
-    failed = (F.col("_m.n_words") < MIN_WORDS) | (
-        100 * F.col("_m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_m.n_words")
+    fitted = F.broadcast(trusted_sample(labels.filter(half == 0), max_trusted).withColumn("trusted", F.lit(True)))
+    marked = texts.join(fitted, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    measure = _measures(log_ratios(feature_counts(marked)))
+
+    failed = (F.col("measures.n_words") < MIN_WORDS) | (
+        100 * F.col("measures.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("measures.n_words")
     )
-    scores = texts.filter(F.col("_trusted").isNotNull() & ~fitted).select(measure("text").alias("_m")).filter(~failed)
-    threshold = scores.agg(F.percentile("_m.ratio", F.lit(TRUSTED_LOSS))).first()[0]
-    resembles = F.lit(True) if threshold is None else F.col("_m.ratio") >= threshold
-    carried = [F.col(f"`{c}`") for c in documents.columns if c not in RESULTS]
-    return documents.select(*carried, measure("text").alias("_m")).select(
-        *carried, "_m.*", failed.alias("base_failed"), (~failed & resembles).alias("kept")
+    others = texts.join(trusted_documents(labels).filter(half == 1), "doc_id", "left_semi")
+    # Written first, as Spark would measure each text once for the filter and once for the ratio.
+    scores = written(others.select(measure("text").alias("measures")), "trusted-measures").filter(~failed)
+    threshold = scores.agg(F.percentile(F.round("measures.ratio", THRESHOLD_DIGITS), F.lit(TRUSTED_LOSS))).first()[0]
+    resembles = F.lit(True) if threshold is None else F.col("measures.ratio") >= threshold
+    return documents.select(packed(documents, RESULTS), measure("text").alias("measures")).select(
+        *unpacked(documents, RESULTS), "measures.*", failed.alias("base_failed"), (~failed & resembles).alias("kept")
     )
 
 
