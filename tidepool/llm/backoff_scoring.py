@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.columns import packed, unpacked
 from tidepool.llm.quality_rules import WordHashes
 from tidepool.llm.storage import written
 from tidepool.session import default_parallelism
@@ -29,7 +30,7 @@ COMMON_PAIRS = 200_000
 # Texts, on average, from which the common pairs are chosen.
 SAMPLED_TEXTS = 5_000
 # Pairs that are counted together in memory, on average.
-BUCKET_PAIRS = 1_500_000
+BUCKET_PAIRS = 2_500_000
 BACKOFF = 0.4
 # Stands before the first word of each text.
 START = 0
@@ -142,19 +143,25 @@ def common_scores(common: DataFrame, counts: DataFrame, total: int, backoff: flo
 def bucketed_pairs(texts: DataFrame, numbered: np.ndarray, keys: np.ndarray, logs: np.ndarray, buckets: int) -> DataFrame:
     """The pairs of all texts, packed into one row for each bucket and some texts.
 
-    ``texts`` has ``sizes`` pairs each, given by ``firsts`` and ``seconds``: the place of a word in ``numbered`` or
-    else its hash.  Pairs in ``keys`` are summed per text instead, in rows that have ``logs``.
+    ``texts`` has ``sizes`` pairs each, given by ``firsts`` and ``seconds``: the place of a word in ``numbered``, or
+    -1 for the next of ``first_hashes`` or ``second_hashes``.  Pairs in ``keys`` are summed per text instead, in rows
+    that have ``logs``.
     """
     known = texts.sparkSession.sparkContext.broadcast((numbered, keys, logs))
-    names = ["bucket", "texts", "sizes", "firsts", "seconds", "logs"]
+    none = np.zeros(0, np.int64)
+    kinds = {
+        "bucket": pa.int32(), "texts": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "firsts": pa.list_(pa.int32()),
+        "first_hashes": pa.list_(pa.int64()), "seconds": pa.list_(pa.int32()), "second_hashes": pa.list_(pa.int64()), "logs": pa.list_(pa.float64()),
+    }
 
-    def packed(bucket, text, first, second, log=None):
+    def row(bucket, text, first=none, second=none, log=None):
         starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
         sizes = np.diff(np.append(starts, len(text)))
         sums = None if log is None else np.add.reduceat(log, starts)
-        row = [[bucket], [text[starts]], [sizes], [first], [second], [sums]]
-        types = pa.int32(), *[pa.list_(pa.int64())] * 4, pa.list_(pa.float64())
-        return pa.RecordBatch.from_arrays([pa.array(value, kind) for value, kind in zip(row, types, strict=True)], names)
+        words = [part for word in (first, second) for part in (np.maximum(word, -1).astype(np.int32), word[word < 0])]
+        values = bucket, text[starts], sizes.astype(np.int32), *words, sums
+        columns = [pa.array([value], kind) for value, kind in zip(values, kinds.values(), strict=True)]
+        return pa.RecordBatch.from_arrays(columns, list(kinds))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered, keys, logs = known.value
@@ -162,7 +169,7 @@ def bucketed_pairs(texts: DataFrame, numbered: np.ndarray, keys: np.ndarray, log
             mixed = _pair_keys(first, second)
             at, common = _find(mixed, keys)
             if common.any():
-                yield packed(int(mixed[0] % buckets), text[common], None, None, logs[at[common]])
+                yield row(int(mixed[0] % buckets), text[common], log=logs[at[common]])
             number, frequent = _find(second, numbered)
             second = np.where(frequent, number, second)
             first = np.where(first == START, len(numbered) - 1, np.roll(second, 1))
@@ -172,11 +179,14 @@ def bucketed_pairs(texts: DataFrame, numbered: np.ndarray, keys: np.ndarray, log
             rest, bucket = rest[order], bucket[order]
             for part in np.split(np.arange(len(rest)), np.flatnonzero(bucket[1:] != bucket[:-1]) + 1):
                 if len(part):
-                    rows = rest[part]
-                    yield packed(int(bucket[part[0]]), text[rows], first[rows], second[rows])
+                    chosen = rest[part]
+                    yield row(int(bucket[part[0]]), text[chosen], first[chosen], second[chosen])
 
-    schema = "bucket int, texts array<long>, sizes array<long>, firsts array<long>, seconds array<long>, logs array<double>"
-    return texts.mapInArrow(pack, schema)
+    return texts.mapInArrow(
+        pack,
+        "bucket int, texts array<long>, sizes array<int>, firsts array<int>, first_hashes array<long>,"
+        " seconds array<int>, second_hashes array<long>, logs array<double>",
+    )
 
 
 def bucket_scores(pairs: DataFrame, word_counts: np.ndarray, total: int, backoff: float) -> DataFrame:
@@ -189,11 +199,16 @@ def bucket_scores(pairs: DataFrame, word_counts: np.ndarray, total: int, backoff
     def flat(table: pa.Table, column: str) -> np.ndarray:
         return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
+    def words(table: pa.Table, numbers: str, hashes: str) -> np.ndarray:
+        found = flat(table, numbers).astype(np.int64)
+        found[found < 0] = flat(table, hashes)
+        return found
+
     def score(table: pa.Table) -> pa.Table:
         summed = table.column("logs").is_valid()
         sums, table = table.filter(summed), table.filter(pc.invert(summed))
         text = np.repeat(flat(table, "texts"), flat(table, "sizes"))
-        first, second = flat(table, "firsts"), flat(table, "seconds")
+        first, second = words(table, "firsts", "first_hashes"), words(table, "seconds", "second_hashes")
         order = np.lexsort((second, first))
         text, first, second = text[order], first[order], second[order]
         starts = np.flatnonzero(np.append(len(text) > 0, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
@@ -262,10 +277,9 @@ def score_documents(documents: DataFrame, **options) -> DataFrame:
     whole.  Another column named ``score`` is replaced; all others stay as they are.
     """
     scores = backoff_scores(documents.select(F.xxhash64("text").alias("text_hash"), "text"), **options)
-    carried = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in documents.columns if c not in ("text", "score")])
-    rows = documents.select(carried.alias("row"), F.xxhash64("text").alias("text_hash"))
-    names = [F.col(f"row.`{c}`") for c in documents.columns if c not in ("text", "score")]
-    return rows.join(scores, "text_hash", "left").select(*names, "score")
+    replaced = ("text", "score")
+    rows = documents.select(packed(documents, replaced), F.xxhash64("text").alias("text_hash"))
+    return rows.join(scores, "text_hash", "left").select(*unpacked(documents, replaced), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
