@@ -30,7 +30,7 @@ COMMON_PAIRS = 200_000
 # Texts, on average, from which the common pairs are chosen.
 SAMPLED_TEXTS = 5_000
 # Pairs that are counted together in memory, on average.
-BUCKET_PAIRS = 2_500_000
+BUCKET_PAIRS = 1_800_000
 BACKOFF = 0.4
 # Stands before the first word of each text.
 START = 0
