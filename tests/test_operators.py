@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.operators.windows import process_windows
 from tidepool.session import shared_dir
@@ -63,3 +64,10 @@ def test_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None, getConf=lambda: {})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(SimpleNamespace(sparkContext=context))
+
+
+def test_running_totals_never_copy_the_blocks_to_every_task(spark):
+    df = spark.range(10).selectExpr("id % 2 as key", "id as seq")
+    totals = running_aggregates(df, ["key"], ["seq"], [("total", "sum", "seq")], seq_block("seq", 3))
+    assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
+    assert {r.seq: r.total for r in totals.collect()} == {s: sum(range(s % 2, s + 1, 2)) for s in range(10)}
