@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 
 from helpers import decode, load_rows, unique_messages
 from tidepool.plans import persons, relays
-from tidepool.sources.streams import pulsar_messages
-from tidepool.streaming.relays import start_ledger_landing
+from tidepool.sources.streams import MESSAGE_SCHEMA, landed_topic_stream, pulsar_messages
+from tidepool.streaming.relays import start_ledger_landing, start_round_robin_relay
 
 
 def test_classified_relay_equals_batch(spark, odd_dir):
@@ -66,3 +66,18 @@ def test_pulsar_message_ids(spark):
     rows = spark.createDataFrame([(i, "k", "v", None) for i in ids], "__messageId binary, __key string, value string, __publishTime timestamp")
     found = pulsar_messages(rows, "t").select("partition", "ledger_id", "entry_id").collect()
     assert [tuple(r) for r in found] == [(2, 300, 7), (0, 300, 7)]
+
+
+def _topic_of_small_files(spark, folder):
+    # Made-up messages, one in each file.
+    for offset in range(3):
+        row = ("t", 0, offset, None, b'{"id": 1}', None, 0)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/small.parquet")
+    return landed_topic_stream(spark, str(folder), "small")
+
+
+def test_round_robin_relay_takes_small_files_together(spark, tmp_path):
+    messages = _topic_of_small_files(spark, tmp_path)
+    start_round_robin_relay(messages, f"{tmp_path}/out", f"{tmp_path}/checkpoint", 3, start="earliest").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out/data").collect()
+    assert sorted((r.batch_id, r.out_partition) for r in found) == [(0, 0), (0, 1), (0, 2)]

@@ -15,21 +15,24 @@ from tidepool.sources.tables import table_path
 
 MESSAGE_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestampType int"
 
+# A micro-batch takes files of this size together, or one larger file.  Each has fixed costs, so many small ones are slow.
+BATCH_BYTES = 1 << 30
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files of a table, oldest first; the table may be one file or a folder of files."""
     prepare(spark)
     folder, _, file = (path := table_path(data_dir, name)).rpartition("/")
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", file).parquet(folder)
 
 
-def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def landed_topic_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Stream the messages of a landed topic table."""
-    return table_stream(spark, data_dir, name, MESSAGE_SCHEMA, files_per_batch)
+    return table_stream(spark, data_dir, name, MESSAGE_SCHEMA, bytes_per_batch)
 
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest") -> DataFrame:

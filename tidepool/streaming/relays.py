@@ -16,13 +16,15 @@ from tidepool.functions.persons import classified_json, classify
 from tidepool.operators.ordered import running_aggregates, seq_block
 from tidepool.sources.streams import ledger_offset
 from tidepool.sources.topics import decoded_body
+from tidepool.streaming.state import state_on_disk
 from tidepool.streaming.versioned import exists, write_once
 
 
 def _start(frame: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = frame.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with state_on_disk(frame.sparkSession):
+        return writer.start()
 
 
 def classified_relay(messages: DataFrame) -> DataFrame:
@@ -68,7 +70,14 @@ def round_robin_batch(output: str, partitions: int):
         if exists(spark, counts_root):
             earlier = spark.read.parquet(counts_root).where(F.col("batch_id") < batch_id)
             base = earlier.groupBy("partition").agg(F.sum("messages").alias("_base"))
-        msgs = batch.dropDuplicates(["topic", "partition", "offset"])
+        # Kept, as each use would otherwise read the batch and the stream's state again.
+        msgs = batch.dropDuplicates(["topic", "partition", "offset"]).persist()
+        try:
+            place(msgs, base, batch_id)
+        finally:
+            msgs.unpersist()
+
+    def place(msgs: DataFrame, base: DataFrame, batch_id: int) -> None:
         ranked = running_aggregates(msgs, ["partition"], ["offset"], [("_k", "count", F.lit(1))], seq_block("offset", 1 << 20))
         placed = ranked.join(F.broadcast(base), "partition", "left").withColumn(
             "out_partition", F.pmod(F.coalesce("_base", F.lit(0)) + F.col("_k") - 1, F.lit(partitions)).cast("int")
@@ -83,7 +92,7 @@ def round_robin_batch(output: str, partitions: int):
         ), f"{output}/data/batch_id={batch_id}")
         write_once(
             msgs.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")).withColumn("batch_id", F.lit(batch_id)),
-            f"{counts_root}/batch={batch_id}",
+            f"{output}/_counts/batch={batch_id}",
         )
 
     return write
@@ -92,7 +101,9 @@ def round_robin_batch(output: str, partitions: int):
 def skip_present(messages: DataFrame, checkpoint: str) -> None:
     """Take the messages that are there now as read, unless the checkpoint shows that the relay ran before."""
     if not exists(messages.sparkSession, f"{checkpoint}/offsets"):
-        messages.writeStream.format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        writer = messages.writeStream.format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        with state_on_disk(messages.sparkSession):
+            writer.start().awaitTermination()
 
 
 def start_ledger_landing(
@@ -111,7 +122,8 @@ def start_ledger_landing(
     write = lambda batch, batch_id: write_once(batch, f"{output}/batch_id={batch_id}")
     writer = landed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with state_on_disk(messages.sparkSession):
+        return writer.start()
 
 
 def start_round_robin_relay(
@@ -122,7 +134,8 @@ def start_round_robin_relay(
         skip_present(messages, checkpoint)
     writer = messages.writeStream.foreachBatch(round_robin_batch(output, partitions)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with state_on_disk(messages.sparkSession):
+        return writer.start()
 
 
 def read_relay_output(spark: SparkSession, output: str) -> DataFrame:
