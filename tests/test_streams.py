@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 from helpers import decode, load_rows, unique_messages
 from tidepool.plans import persons, relays
 from tidepool.sources.streams import MESSAGE_SCHEMA, landed_topic_stream, pulsar_messages
-from tidepool.streaming.relays import start_ledger_landing, start_round_robin_relay
+from tidepool.streaming.relays import start_classified_relay, start_ledger_landing, start_round_robin_relay, start_uppercase_relay
+from tidepool.streaming.words import word_count_file_stream
 
 
 def test_classified_relay_equals_batch(spark, odd_dir):
@@ -81,3 +82,21 @@ def test_round_robin_relay_takes_small_files_together(spark, tmp_path):
     start_round_robin_relay(messages, f"{tmp_path}/out", f"{tmp_path}/checkpoint", 3, start="earliest").awaitTermination()
     found = spark.read.parquet(f"{tmp_path}/out/data").collect()
     assert sorted((r.batch_id, r.out_partition) for r in found) == [(0, 0), (0, 1), (0, 2)]
+
+
+def _batches(query):
+    query.awaitTermination()
+    return [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+
+
+def test_classified_relay_takes_small_files_together(spark, tmp_path):
+    assert _batches(start_classified_relay(_topic_of_small_files(spark, tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint")) == [3]
+
+
+def test_uppercase_relay_takes_small_files_together(spark, tmp_path):
+    assert _batches(start_uppercase_relay(_topic_of_small_files(spark, tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint")) == [3]
+
+
+def test_word_count_stream_takes_small_files_together(spark, tmp_path):
+    spark.createDataFrame([("a b",), ("b",), ("c",)], "value string").repartition(3).write.text(f"{tmp_path}/in")
+    assert _batches(word_count_file_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")) == [3]

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.plans.words import generated_words, word_counts
 from tidepool.session import prepare
+from tidepool.sources.streams import BATCH_BYTES
 from tidepool.streaming.versioned import version_writer
 
 
 def word_count_file_stream(
-    spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, input_dir: str, output_dir: str, checkpoint: str, bytes_per_batch: int = BATCH_BYTES, available_now: bool = True
 ) -> StreamingQuery:
     """Count words of text files as they arrive under ``input_dir``.
 
@@ -23,7 +24,7 @@ def word_count_file_stream(
     prepare(spark)
     lines = (
         spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("recursiveFileLookup", "true")
         .load(input_dir)
     )
