@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.columns import packed, unpacked
-from tidepool.llm.quality_rules import trusted_documents, trusted_sample
+from tidepool.llm.quality_rules import trusted_documents
 from tidepool.llm.storage import written
+from tidepool.operators.joins import checked_broadcast
 from tidepool.sources.tables import read_table
 
-# The model is fitted to at most this many trusted documents.
-MAX_TRAINING_DOCUMENTS = 4_000
 # A model of more n-grams is joined by hash partitions instead of being sent to every executor.
 BROADCAST_NGRAMS = 3_000_000
 # Share of held-out trusted documents of a language whose perplexity is within the limit.
@@ -125,21 +124,18 @@ def perplexities(documents: DataFrame, model: DataFrame, unknown: float, edges:
     return sums.select("text_hash", F.exp(-(F.col("log") + copies * edges) / F.col("pairs")).alias("perplexity"))
 
 
-def assess_perplexity(
-    documents: DataFrame, labels: DataFrame, max_training: int = MAX_TRAINING_DOCUMENTS, quantile: float = TRUSTED_QUANTILE
-) -> DataFrame:
+def assess_perplexity(documents: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:
     """``documents`` without ``text`` but with ``perplexity``, ``limit`` and ``kept``.
 
     Needs ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Half of the
-    trusted documents may train the model, the other half sets the limits.  Null and empty texts are not kept.
+    trusted documents train the model, the other half sets the limits.  Null and empty texts are not kept.
     A null language is a language of its own.  Repeated rows are judged alike.  Without trusted documents
     every text with a word is kept.  Long texts are read whole.  Columns named like a result are replaced.
     """
     replaced = ("perplexity", "limit", "kept", "text")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    training = trusted_sample(labels.filter(half == 0), max_training)
-    # The sample has a fixed largest size, so it fits into every task.
-    model = fit(documents.join(F.broadcast(training), "doc_id", "left_semi").select("text"))
+    training = checked_broadcast(trusted_documents(labels.filter(half == 0)))
+    model = fit(documents.join(training, "doc_id", "left_semi").select("text"))
     scores = written(perplexities(documents.select("text"), *model), "perplexities")
 
     rows = documents.select(

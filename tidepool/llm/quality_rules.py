@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.columns import packed, unpacked
 from tidepool.llm.storage import written
+from tidepool.operators.joins import checked_broadcast
 from tidepool.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -27,8 +28,6 @@ WINDOW_WORDS = 3
 # Hashed features of each multinomial.
 BUCKETS = 10_000
 SMOOTHING = 0.5
-# The target multinomial is fitted to at most this many trusted documents.
-MAX_TRUSTED = 10_000
 # Share of the trusted documents that may score below the threshold.
 TRUSTED_LOSS = 0.002
 # Ratios are rounded to this many digits for the threshold, so that it takes little memory however many there are.
@@ -101,11 +100,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
 
 
-def trusted_sample(labels: DataFrame, limit: int = MAX_TRUSTED) -> DataFrame:
-    """Up to ``limit`` of the ``trusted_documents``, the same ones on every run."""
-    return trusted_documents(labels).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-
-
 def feature_counts(documents: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Feature counts of the trusted documents and of all: an array of shape (2, buckets).
 
@@ -153,28 +147,28 @@ def _measures(ratios: np.ndarray):
     return measure
 
 
-def assess(documents: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def assess(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` with the measures, ``ratio``, ``base_failed`` and ``kept``, one row per input row.
 
     Needs columns ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  ``kept`` is
     false for a failed limit or a ratio below the threshold.  A null or empty text has no words and fails.
     Long texts are measured whole.  Repeated rows are judged alike.  Columns of the input that are named like a
-    result are replaced.  Half of the trusted documents may fit the ratio, and all others set the threshold.  Without trusted documents only the limits decide.
+    result are replaced.  Half of the trusted documents fit the ratio, and the others set the threshold.  Without
+    trusted documents only the limits decide.
     """
     texts = documents.select("doc_id", "text")
     # Fitted texts score higher, so others set the threshold.
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    # The sample has a fixed largest size, so it fits into every task.
-    fitted = F.broadcast(trusted_sample(labels.filter(half == 0), max_trusted).withColumn("trusted", F.lit(True)))
+    fitted = checked_broadcast(trusted_documents(labels.filter(half == 0)).withColumn("trusted", F.lit(True)))
     marked = texts.join(fitted, "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     measure = _measures(log_ratios(feature_counts(marked)))
 
     failed = (F.col("measures.n_words") < MIN_WORDS) | (
         100 * F.col("measures.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("measures.n_words")
     )
-    others = texts.join(trusted_documents(labels).filter(half == 1), "doc_id", "left_semi")
-    # Written first, as Spark would measure each text once for the filter and once for the ratio.
-    scores = written(others.select(measure("text").alias("measures")), "trusted-measures").filter(~failed)
+    # Written before the join, so that measures and not whole texts are shuffled, and each text is measured once.
+    scores = written(texts.filter(half == 1).select("doc_id", measure("text").alias("measures")), "held-out-measures")
+    scores = scores.join(trusted_documents(labels), "doc_id", "left_semi").filter(~failed)
     threshold = scores.agg(F.percentile(F.round("measures.ratio", THRESHOLD_DIGITS), F.lit(TRUSTED_LOSS))).first()[0]
     resembles = F.lit(True) if threshold is None else F.col("measures.ratio") >= threshold
     return documents.select(packed(documents, RESULTS), measure("text").alias("measures")).select(
