@@ -1,12 +1,15 @@
 """Per-buyer state on streams that arrive in several micro-batches.  All purchases are made up for the tests."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans.purchases import with_latest_times
-from tidepool.streaming.state import running_total_stream, start_with_state, timer_total_stream
+from tidepool.streaming.state import TimerTotals, running_total_stream, start_with_state, timer_total_stream
 
 NOON = dt.datetime(2026, 3, 1, 12)
 
@@ -66,3 +69,53 @@ def test_a_timer_that_waits_across_micro_batches_gives_the_total_when_it_fires(r
     assert sorted(got) == [
         ("ada", at(2), 15.0), ("ada", at(3), 15.0), ("ada", at(11), 23.0), ("bob", at(5), 2.0), ("bob", at(11), 2.0),
     ]
+
+
+class Store:
+    """The state of one buyer, kept in memory for tests that need no stream."""
+
+    def __init__(self):
+        self.values = []
+
+    def getValueState(self, name, schema):
+        return Store()
+
+    getListState = getValueState
+
+    def exists(self):
+        return bool(self.values)
+
+    def update(self, value):
+        self.values = [value]
+
+    def appendList(self, values):
+        self.values += values
+
+    def listTimers(self):
+        return iter(())
+
+    def registerTimer(self, time):
+        pass
+
+
+def bytes_per_purchase(processor, count=200_000):
+    """The most memory that the processor takes for each of a busy buyer's purchases."""
+    def rows():
+        for start in range(0, count, 1000):
+            seq = np.arange(start, start + 1000)
+            at = seq * 1_000_000
+            yield pd.DataFrame({"seq": seq, "at": at, "price": 1.0, "before": at - 1_000_000, "after": at})
+
+    processor.init(Store())
+    tracemalloc.start()
+    try:
+        given = sum(len(part) for part in processor.handleInputRows((True, "ada"), rows(), None))
+        return given, tracemalloc.get_traced_memory()[1] / count
+    finally:
+        tracemalloc.stop()
+
+
+def test_timers_of_a_busy_buyer_take_little_memory():
+    given, size = bytes_per_purchase(TimerTotals(2_000_000))
+    assert given == 200_000 - 5  # the last ones wait
+    assert size < 250
