@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans.purchases import with_latest_times
-from tidepool.streaming.state import TimerTotals, running_total_stream, start_with_state, timer_total_stream
+from tidepool.streaming.state import RunningTotal, TimerTotals, running_total_stream, start_with_state, timer_total_stream
 
 NOON = dt.datetime(2026, 3, 1, 12)
 
@@ -115,6 +115,12 @@ def bytes_per_purchase(processor, count=200_000):
         tracemalloc.stop()
 
 
+def test_running_totals_of_a_busy_buyer_take_little_memory():
+    given, size = bytes_per_purchase(RunningTotal(ttl_us=2_000_000))
+    assert given == 200_000
+    assert size < 150
+
+
 def test_timers_of_a_busy_buyer_take_little_memory():
     given, size = bytes_per_purchase(TimerTotals(2_000_000))
     assert given == 200_000 - 5  # the last ones wait
