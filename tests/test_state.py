@@ -47,6 +47,18 @@ def test_totals_go_on_after_a_restart_and_late_purchases_are_added(run, log):
     ]
 
 
+def test_totals_store_entries_per_buyer_and_not_per_purchase(spark, log, tmp_path):
+    spark.range(6000).selectExpr(
+        "id seq", "timestamp '2026-03-01 12:00:00' ts", "get(array('ada', 'bob'), int(id % 3)) name", "1f price"
+    ).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(log([]).schema).parquet(f"{tmp_path}/in")
+    query = start_with_state(running_total_stream(stream), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert sum(o.numRowsUpdated for p in query.recentProgress for o in p.stateOperators) < 50
+    last = spark.read.parquet(f"{tmp_path}/out").groupBy("name").agg(F.count("seq"), F.max("total"))
+    assert {tuple(r) for r in last.collect()} == {(name, 2000, 2000.0) for name in ("ada", "bob", None)}
+
+
 @pytest.mark.parametrize("cut", [1, 3, 4])
 def test_expiry_does_not_depend_on_micro_batches(run, log, cut):
     rows = [(1, at(0), "ada", 1.0), (2, at(1), "ada", 2.0), (3, at(2.5), "ada", 4.0), (4, at(0), "ada", 8.0), (5, at(1), "ada", 16.0), (6, at(2.001), "ada", 32.0)]
