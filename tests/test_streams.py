@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 from helpers import decode, load_rows, unique_messages
 from tidepool.plans import persons, relays
 from tidepool.sources.streams import MESSAGE_SCHEMA, landed_topic_stream, pulsar_messages
+from tidepool.streaming.enrichment import start_dimension_updates, start_event_enrichment
 from tidepool.streaming.relays import start_classified_relay, start_ledger_landing, start_round_robin_relay, start_uppercase_relay
+from tidepool.streaming.windows import start_window_counts, user_window_counts_stream
 from tidepool.streaming.words import word_count_file_stream
 
 
@@ -100,3 +102,16 @@ def test_uppercase_relay_takes_small_files_together(spark, tmp_path):
 def test_word_count_stream_takes_small_files_together(spark, tmp_path):
     spark.createDataFrame([("a b",), ("b",), ("c",)], "value string").repartition(3).write.text(f"{tmp_path}/in")
     assert _batches(word_count_file_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")) == [3]
+
+
+def test_places_of_messages_are_kept_on_disk(spark, tmp_path):
+    messages = _topic_of_small_files(spark, tmp_path)
+    queries = [
+        start_dimension_updates(messages, f"{tmp_path}/versions", f"{tmp_path}/dim-checkpoint"),
+        start_event_enrichment(spark, messages, f"{tmp_path}/none", f"{tmp_path}/out", f"{tmp_path}/checkpoint"),
+        start_window_counts(user_window_counts_stream(messages), f"{tmp_path}/counts", f"{tmp_path}/counts-checkpoint"),
+    ]
+    for query in queries:
+        query.awaitTermination()
+        stores = [o for p in query.recentProgress for o in p.stateOperators]
+        assert stores and all(any(m.startswith("rocksdb") for m in o.customMetrics) for o in stores)

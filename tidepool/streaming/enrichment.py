@@ -16,6 +16,7 @@ from tidepool.functions.topics import country_fields, user_event_fields
 from tidepool.plans.users import enrich_as_of
 from tidepool.sources.streams import once_per_message
 from tidepool.sources.topics import decoded_body
+from tidepool.streaming.state import state_on_disk
 from tidepool.streaming.versioned import exists, write_once
 
 VERSIONS_SCHEMA = "countryCode string, countryName string, population long, timestamp timestamp, partition int, offset long"
@@ -31,7 +32,9 @@ def country_versions_stream(messages: DataFrame) -> DataFrame:
 def start_dimension_updates(messages: DataFrame, versions: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = country_versions_stream(messages).writeStream.format("parquet").option("path", versions).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    # The places of all messages ever passed on would not fit into memory.
+    with state_on_disk(messages.sparkSession):
+        return writer.start()
 
 
 def enrich_batches(spark: SparkSession, versions: str, output: str):
@@ -53,4 +56,6 @@ def start_event_enrichment(
     events = events.where("is_event").select("partition", "offset", "timestamp", "userId", "countryCode")
     writer = events.writeStream.foreachBatch(enrich_batches(spark, versions, output)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    # The places of all messages ever passed on would not fit into memory.
+    with state_on_disk(messages.sparkSession):
+        return writer.start()

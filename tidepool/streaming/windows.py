@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tidepool.functions.topics import user_event_fields
 from tidepool.sources.streams import once_per_message
 from tidepool.sources.topics import decoded_body
+from tidepool.streaming.state import state_on_disk
 from tidepool.streaming.versioned import write_once
 
 
@@ -35,7 +36,8 @@ def start_window_counts(counts: DataFrame, output: str, checkpoint: str, availab
     write = lambda batch, batch_id: write_once(batch, f"{output}/batch_id={batch_id}")
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(counts.sparkSession):
+        return writer.start()
 
 
 def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
