@@ -14,7 +14,7 @@ from tidepool.operators.joins import checked_broadcast
 from tidepool.operators.ordered import running_aggregates, time_block
 from tidepool.operators.sessions import sessionize
 from tidepool.session import job_dir
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_spread, read_table
 from tidepool.sources.topics import decoded_body, unique_messages
 from tidepool.tables.catalog import Catalog
 
@@ -28,7 +28,7 @@ MISSING_POPULATION = -1
 
 def user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user event message with its decoded body and parsed fields."""
-    frame = unique_messages(read_table(spark, data_dir, USERS))
+    frame = unique_messages(read_spread(spark, data_dir, USERS))
     return user_event_fields(frame.select("partition", "offset", "timestamp", "key", decoded_body("value").alias("body")))
 
 
