@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tidepool.llm.kneser_ney import assess_perplexity, fit
 from tidepool.llm.licenses import scan_licenses
 from tidepool.llm.line_dedup import remove_repeated_lines
 from tidepool.llm.quality_rules import assess, repeated_words, text_measures, words_of, WordHashes
+from tidepool.session import shared_dir
 
 # Made-up documents: sentences of common words are good, strings of symbols are not.
 WORDS = "the a crab shell tide rock pool water sand of in under over small old moves sleeps hides".split()
@@ -71,6 +73,21 @@ def test_every_trusted_document_of_one_half_is_counted(spark, monkeypatch):
     assert half > 10_000 and seen == [half, half]
 
 
+def test_perplexity_needs_no_table_of_all_pairs_on_disk_or_in_memory(spark, monkeypatch):
+    texts = [good_text(i, 30 + i) for i in range(40)] + [good_text(3, 33), junk_text(1, 9), "Crab crab", " a\tb ", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    folders = lambda: {p.name for p in Path(shared_dir(spark).removeprefix("file:")).iterdir()}
+    before = folders()
+    model = fit(docs.limit(20))
+    assert {name.rsplit("-", 1)[0] for name in folders() - before} == {"pair-model"}  # the counts are gone
+    whole = {r.text_hash: r.perplexity for r in kneser_ney.perplexities(docs, *model).collect()}
+    assert len(whole) == len(set(texts))
+    for sent in (0, 15, 100):
+        monkeypatch.setattr(kneser_ney, "BROADCAST_NGRAMS", sent)
+        found = {r.text_hash: r.perplexity for r in kneser_ney.perplexities(docs, *model).collect()}
+        assert found.keys() == whole.keys() and all(math.isclose(found[k], whole[k]) for k in whole)
+
+
 def test_word_pair_model_is_a_distribution(spark):
     texts = [good_text(i, 30) for i in range(40)]
     model, unknown, _ = fit(spark.createDataFrame([(t,) for t in texts], "text string"))

@@ -4,6 +4,9 @@ The model is interpolated modified Kneser-Ney over words and pairs.  The log pro
 of one weight per word and one per known pair, so the whole model is a single table from n-gram hash to
 weight.  Documents are exploded to n-gram hashes, joined with that table and summed; each language has its own
 limit of perplexity.
+
+Frequent n-grams are sent to every executor, and only the others meet the table in a shuffle.  Large joins run in
+parts one after another, so the disk holds a share of their shuffles at a time.
 """
 
 from __future__ import annotations
@@ -15,12 +18,14 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.columns import packed, unpacked
 from tidepool.llm.quality_rules import trusted_documents
-from tidepool.llm.storage import written
+from tidepool.llm.storage import scratch, written, written_in_turn
 from tidepool.operators.joins import checked_broadcast
 from tidepool.sources.tables import read_table
 
-# A model of more n-grams is joined by hash partitions instead of being sent to every executor.
-BROADCAST_NGRAMS = 3_000_000
+# The most n-grams that are sent to every executor: the most frequent ones.
+BROADCAST_NGRAMS = 500_000
+# Joins of all word pairs run in so many parts.
+PARTS = 6
 # Share of held-out trusted documents of a language whose perplexity is within the limit.
 TRUSTED_QUANTILE = 0.995
 # Languages with fewer held-out documents use the limit of all languages.
@@ -29,17 +34,18 @@ MIN_HELD_OUT = 50
 START, END = "<s>", "</s>"
 
 
-def _hashes(text: Column) -> Column:
-    """Hashes of the lower-cased words; null texts have none."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
-
+def _positions(texts: DataFrame) -> DataFrame:
+    """``text_hash, at, v, w``: the hashes of each two neighbouring lower-cased words, the text's edges included.
 
-def _pairs(hashes: Column) -> Column:
-    """Hashes of neighbouring words."""
-    return F.transform(
-        F.when(F.size(hashes) > 1, F.sequence(F.lit(0), F.size(hashes) - 2)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.struct(F.get(hashes, i).alias("v"), F.get(hashes, i + 1).alias("w")),
+    Null texts have no words.
+    """
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), "")
+    marked = F.concat(F.array(F.lit(START)), words, F.array(F.lit(END)))
+    rows = texts.select(F.xxhash64("text").alias("text_hash"), marked.alias("words"))
+    pairs = F.size("words") - 1
+    neighbours = F.arrays_zip(F.slice("words", 1, pairs).alias("v"), F.slice("words", 2, pairs).alias("w"))
+    return rows.select("text_hash", F.posexplode(neighbours).alias("at", "p")).select(
+        "text_hash", "at", F.xxhash64("p.v").alias("v"), F.xxhash64("p.w").alias("w")
     )
 
 
@@ -62,66 +68,87 @@ def _discount(n: Column, discounts: dict[int, float]) -> Column:
 
 
 def fit(texts: DataFrame) -> tuple[DataFrame, float, float]:
-    """The model of the column ``text``: ``ngram, weight``, the weight of an unknown word and that of a text.
+    """The model of the column ``text``: ``ngram, n, weight``, the weight of an unknown word and that of a start.
 
-    A word's weight covers predicting it and leaving it as context; a pair's weight is what knowing the pair
-    adds.  Without words every text has the same probability per word.
+    ``n`` is how often the n-gram occurs.  A word's weight covers predicting it and leaving it as context; a pair's
+    weight is what knowing the pair adds.  Without words every text has the same probability per word.
     """
-    edge = lambda mark: F.array(F.xxhash64(F.lit(mark)))
-    marked = texts.select(F.concat(edge(START), _hashes(F.col("text")), edge(END)).alias("h"))
-    pairs = marked.select(F.explode(_pairs(F.col("h"))).alias("p")).select("p.*")
-    pairs = written(pairs.groupBy("v", "w").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
-
-    discounts = _discounts(pairs)
-    contexts = pairs.groupBy(F.col("v").alias("word")).agg(
-        F.sum("n").alias("total"), F.sum(_discount(F.col("n"), discounts)).alias("held_back")
-    ).withColumn("left", F.log(F.col("held_back") / F.col("total")))
-    follows = pairs.groupBy(F.col("w").alias("word")).agg(F.count(F.lit(1)).alias("n"))
-    lower = _discounts(follows)
-    words, types, held = follows.agg(F.count(F.lit(1)), F.sum("n"), F.sum(_discount(F.col("n"), lower))).first()
-    if not words:
-        return pairs.select(F.col("v").alias("ngram"), F.lit(0.0).alias("weight")), 0.0, 0.0
-    spread = held / types / (words + 1)
-    unigrams = follows.select("word", ((F.col("n") - _discount(F.col("n"), lower)) / types + spread).alias("p"))
-
-    known = pairs.join(contexts.select(F.col("word").alias("v"), "total", "left"), "v")
-    known = known.join(unigrams.select(F.col("word").alias("w"), "p"), "w")
-    backed_off = F.exp("left") * F.col("p")
-    direct = (F.col("n") - _discount(F.col("n"), discounts)) / F.col("total")
-    pair_weights = known.select(
-        _pair_hash(F.col("v"), F.col("w")).alias("ngram"), (F.log(direct + backed_off) - F.log(backed_off)).alias("weight")
-    )
-    word_weights = unigrams.join(contexts.select("word", "left"), "word", "full").select(
-        F.col("word").alias("ngram"), (F.log(F.coalesce("p", F.lit(spread))) + F.coalesce("left", F.lit(0.0))).alias("weight")
-    )
-    model = written(word_weights.union(pair_weights), "pair-model")
-    edges = model.filter(F.col("ngram").isin(_constant(texts, START), _constant(texts, END))).agg(F.sum("weight")).first()[0]
+    spark = texts.sparkSession
+    with scratch(spark) as keep:
+        pairs = keep(_positions(texts).groupBy("v", "w").agg(F.count(F.lit(1)).alias("n")), "pair-counts")
+
+        discounts = _discounts(pairs)
+        contexts = pairs.groupBy(F.col("v").alias("word")).agg(
+            F.sum("n").alias("total"), F.sum(_discount(F.col("n"), discounts)).alias("held_back")
+        ).withColumn("left", F.log(F.col("held_back") / F.col("total")))
+        follows = keep(pairs.groupBy(F.col("w").alias("word")).agg(F.count(F.lit(1)).alias("n")), "follows")
+        lower = _discounts(follows)
+        words, types, held = follows.agg(F.count(F.lit(1)), F.sum("n"), F.sum(_discount(F.col("n"), lower))).first()
+        if not words:
+            return spark.createDataFrame([], "ngram long, n long, weight double"), 0.0, 0.0
+        spread = held / types / (words + 1)
+        unigrams = follows.select("word", ((F.col("n") - _discount(F.col("n"), lower)) / types + spread).alias("p"))
+        known_words = keep(unigrams.join(contexts.select("word", "total", "left"), "word", "full"), "words")
+
+        ngram = _pair_hash(F.col("v"), F.col("w"))
+        first = known_words.select(F.col("word").alias("v"), "total", "left")
+        second = known_words.select(F.col("word").alias("w"), "p")
+        backed_off = F.exp("left") * F.col("p")
+        direct = (F.col("n") - _discount(F.col("n"), discounts)) / F.col("total")
+        pair_weight = F.log(direct + backed_off) - F.log(backed_off)
+        word_weight = F.log(F.coalesce("p", F.lit(spread))) + F.coalesce("left", F.lit(0.0))
+        model = written_in_turn([
+            known_words.select(F.col("word").alias("ngram"), F.coalesce("total", F.lit(1)).alias("n"), word_weight.alias("weight")),
+            *[
+                pairs.filter(F.pmod(ngram, F.lit(PARTS)) == part).join(first, "v").join(second, "w")
+                .select(ngram.alias("ngram"), "n", pair_weight.alias("weight"))
+                for part in range(PARTS)
+            ],
+        ], "pair-model")
+    start = model.filter(F.col("ngram") == F.xxhash64(F.lit(START))).agg(F.sum("weight")).first()[0]
     # The start is never predicted, so its weight as a word does not count.
     unknown = math.log(spread)
-    return model, unknown, edges - unknown
+    return model, unknown, start - unknown
 
 
-def _constant(frame: DataFrame, mark: str) -> int:
-    return frame.sparkSession.range(1).select(F.xxhash64(F.lit(mark))).first()[0]
+def _frequent_from(model: DataFrame) -> int:
+    """The least count of n-grams that, with all more frequent ones, can be sent to every executor."""
+    size = 0
+    for row in model.groupBy("n").count().orderBy(F.desc("n")).collect():
+        size += row["count"]
+        if size > BROADCAST_NGRAMS:
+            return row.n + 1
+    return 0
 
 
-def perplexities(documents: DataFrame, model: DataFrame, unknown: float, edges: float) -> DataFrame:
+def perplexities(documents: DataFrame, model: DataFrame, unknown: float, start: float) -> DataFrame:
     """``text_hash, perplexity`` of every distinct text."""
-    if model.count() <= BROADCAST_NGRAMS:
-        model = F.broadcast(model)
-    edge = lambda mark: F.array(F.xxhash64(F.lit(mark)))
-    hashed = documents.select(F.xxhash64("text").alias("text_hash"), _hashes(F.col("text")).alias("words"))
-    hashed = hashed.select("text_hash", "words", F.concat(edge(START), F.col("words"), edge(END)).alias("marked"))
-    pairs = F.transform(_pairs(F.col("marked")), lambda p: F.struct(_pair_hash(p["v"], p["w"]).alias("ngram"), F.lit(0).alias("word")))
-    words = F.transform("words", lambda w: F.struct(w.alias("ngram"), F.lit(1).alias("word")))
-    ngrams = hashed.select("text_hash", F.explode(F.concat(words, pairs)).alias("g")).select("text_hash", "g.*")
-    # Copies of one text add up alike in both sums, so their mean is that of one copy.
-    weight = F.coalesce("weight", F.when(F.col("word") == 1, unknown).otherwise(0.0))
-    sums = ngrams.join(model, "ngram", "left").groupBy("text_hash").agg(
-        F.sum(weight).alias("log"), F.sum("word").alias("words"), F.sum(1 - F.col("word")).alias("pairs")
-    )
-    copies = F.col("pairs") - F.col("words")  # each copy has one pair more than words
-    return sums.select("text_hash", F.exp(-(F.col("log") + copies * edges) / F.col("pairs")).alias("perplexity"))
+    least = _frequent_from(model)
+    frequent = F.broadcast(model.filter(F.col("n") >= least).select("ngram", "weight"))
+    pair = _pair_hash(F.col("v"), F.col("w"))
+    of_words = frequent.select(F.col("ngram").alias("w"), F.col("weight").alias("of_word"))
+    of_pairs = frequent.select(F.col("ngram").alias("pair"), F.col("weight").alias("of_pair"))
+    weighed = _positions(documents).withColumn("pair", pair).join(F.broadcast(of_words), "w", "left").join(F.broadcast(of_pairs), "pair", "left")
+    sums = [
+        weighed.groupBy("text_hash").agg(
+            F.sum(F.coalesce("of_word", F.lit(unknown)) + F.coalesce("of_pair", F.lit(0.0))).alias("log"),
+            F.count(F.lit(1)).alias("pairs"),
+            F.count_if(F.col("at") == 0).alias("copies"),
+        )
+    ]
+    if least:
+        # What the other n-grams of the model add to that.
+        others = model.filter(F.col("n") < least).select("ngram", "weight")
+        ngrams = F.array(F.struct(F.col("w").alias("ngram"), F.lit(True).alias("word")), F.struct(pair.alias("ngram"), F.lit(False).alias("word")))
+        added = F.col("weight") - F.when(F.col("word"), unknown).otherwise(0.0)
+        none = F.lit(0).cast("long")
+        for part in range(PARTS):
+            texts = documents.filter(F.pmod(F.xxhash64("text"), F.lit(PARTS)) == part)
+            rare = _positions(texts).select("text_hash", F.inline(ngrams)).join(frequent, "ngram", "left_anti")
+            sums.append(rare.join(others, "ngram").groupBy("text_hash").agg(F.sum(added).alias("log"), none.alias("pairs"), none.alias("copies")))
+    # Copies of one text add up alike in all sums, so their mean is that of one copy.
+    sums = written_in_turn(sums, "text-sums").groupBy("text_hash").agg(*[F.sum(c).alias(c) for c in ("log", "pairs", "copies")])
+    return sums.select("text_hash", F.exp(-(F.col("log") + F.col("copies") * start) / F.col("pairs")).alias("perplexity"))
 
 
 def assess_perplexity(documents: DataFrame, labels: DataFrame, quantile: float = TRUSTED_QUANTILE) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.session import job_dir
 
@@ -17,3 +20,33 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = f"{job_dir(spark, step)}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _stored(parts: Iterable[DataFrame], path: str, spark: SparkSession) -> DataFrame:
+    """The rows of all parts, written one after another.  Each part's shuffle files are removed when it is written."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        for part in parts:
+            part.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(name, before)
+    return spark.read.schema(part.schema).parquet(path)
+
+
+def written_in_turn(parts: Sequence[DataFrame], step: str) -> DataFrame:
+    """``written`` for the union of ``parts``; the disk holds the shuffles of one part at a time."""
+    spark = parts[0].sparkSession
+    return _stored(parts, f"{job_dir(spark, step)}/rows", spark)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A form of ``written`` for tables that are needed only within the ``with`` block; its end removes them."""
+    folder = job_dir(spark, "scratch")
+    try:
+        yield lambda df, step: _stored([df], f"{folder}/{step}", spark)
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
