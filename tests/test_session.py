@@ -26,6 +26,13 @@ def test_large_tasks_are_made_smaller_and_small_ones_stay(spark, settings):
     assert byte_size(spark.conf.get(shuffled)) == 16 << 20
 
 
+def test_tasks_of_sessions_are_smaller_than_those_of_other_jobs(spark, small_dir, settings):
+    for name in settings:
+        spark.conf.set(name, "64MB")
+    enriched_user_sessions(spark, small_dir)
+    assert [byte_size(spark.conf.get(name)) for name in settings] == [8 << 20, 8 << 20]
+
+
 @pytest.mark.parametrize(("setting", "size"), [("1024", 1024), ("67108864b", 64 << 20), ("16k", 16 << 10), ("64MB", 64 << 20), ("1g", 1 << 30)])
 def test_size_settings_are_read_with_their_units(setting, size):
     assert byte_size(setting) == size
