@@ -4,7 +4,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordered import running_aggregates, seq_block
+from tidepool.operators.ordered import running_aggregates, seq_block, time_block
+from tidepool.operators.sessions import sessionize
 from tidepool.operators.user_aggregates import Largest, SignedTotals, aggregate_with
 from tidepool.operators.windows import process_windows
 from tidepool.session import shared_dir
@@ -71,3 +72,24 @@ def test_running_totals_never_copy_the_blocks_to_every_task(spark):
     totals = running_aggregates(df, ["key"], ["seq"], [("total", "sum", "seq")], seq_block("seq", 3))
     assert "Broadcast" not in totals._jdf.queryExecution().executedPlan().toString()
     assert {r.seq: r.total for r in totals.collect()} == {s: sum(range(s % 2, s + 1, 2)) for s in range(10)}
+
+
+def test_sessions_across_blocks(spark):
+    # made-up sightings: crab, time in seconds, gap in seconds; blocks are 10 seconds long
+    rows = [
+        ("crab", 1, 2), ("crab", 3, 1), ("crab", 5, 2),  # the second touches the first, the third is alone
+        ("crab", 8, 30), ("crab", 12, 1), ("crab", 38, 2), ("crab", 40, 1),  # one long gap spans three blocks
+        ("crab", 42, 1), ("crab", 49, 1), ("crab", 50, 1),  # the last two touch on the edge of a block
+        (None, 9, 1), (None, 11, 1), (None, None, 1),  # a missing key is a key, a missing time is no sighting
+    ]
+    df = spark.createDataFrame(rows, "key string, t long, gap long").withColumn("ts", F.timestamp_seconds("t"))
+    gap = F.concat(F.col("gap").cast("string"), F.lit(" seconds"))
+    count, total = [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")]
+    out = sessionize(df, ["key"], "ts", gap, count, total, lambda c: time_block(c, 10), longest_gap="30 seconds")
+    got = out.select("key", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [("crab", 1, 4, 2), ("crab", 5, 7, 1), ("crab", 8, 41, 4), ("crab", 42, 43, 1), ("crab", 49, 51, 2), (None, 9, 10, 1), (None, 11, 12, 1)],
+        key=str,
+    )
+    with pytest.raises(ValueError, match="longest_gap"):
+        sessionize(df, ["key"], "ts", gap, count, total, lambda c: time_block(c, 10))

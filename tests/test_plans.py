@@ -42,3 +42,10 @@ def test_per_key_windows_are_partitioned(spark, odd_dir):
     text = plan_text(purchases.purchases_running_total(spark, odd_dir))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", text)
     assert windows and all("name" in keys for keys in windows)
+
+
+def test_sessions_shuffle_rows_and_partial_sessions_once(spark, odd_dir):
+    text = plan_text(purchases.purchases_session_dynamic(spark, odd_dir))
+    # removing copies, rows by block, partial sessions
+    assert text.count("Exchange hashpartitioning") == 3
+    assert "Join" not in text

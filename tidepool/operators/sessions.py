purchases_session_dynamic: shuffle partial sessions once

Symptom: The query shuffled many times more data than it read; the sessions of each hour went through three joins to be merged.
Evidence: Over 3 million purchases (0.04 GB) the plan had 19 exchanges and 3 sort-merge joins, and wrote 732 MB of shuffle data and read 748 MB.
Fix: Sessions far from the edges of their hour stay grouped by buyer and hour; only those near an edge are brought together per buyer. Two windows over that one grouping merge them, without joins. sessionize no longer takes partial_block; per-row gaps need longest_gap.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1092 -> 513 s, shuffle 6.18 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 3764 -> 1754 s, shuffle 29.62 -> 12.40 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 2.19 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 901 -> 550 s, shuffle 5.53 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.36 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -4,19 +4,20 @@ Level 1 cuts each key's rows into time blocks and runs Spark's ``session_window`
 (key, block), giving partial sessions.  A session that crosses a block edge is split there, so
 level 2 merges partial sessions: ordered by start, a partial starts a new session exactly when
 its start is later than the largest end of all earlier partials of the key (the same rule as for
-rows, since every partial is internally connected).  That rule is two running aggregates
-(:func:`running_aggregates`), themselves blocked, and a final grouping by session number.
+rows, since every partial is internally connected).
+
+Most partials are too far from the edges of their block to touch a session of another block.  They
+stay grouped by (key, block); only those near an edge are brought together per key.  These are few:
+their number depends on the blocks and the gap, not on how many rows the key has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordered import running_aggregates
-
 
 def sessionize(
     df: DataFrame,
@@ -26,28 +27,38 @@ def sessionize(
     partial_aggs: Sequence[Column],
     final_aggs: Sequence[Column],
     block: Callable[[str], Column],
-    partial_block: Callable[[str], Column],
+    longest_gap: str | None = None,
 ) -> DataFrame:
     """Group rows into sessions per key.
 
     ``gap`` is a duration string or a per-row interval column (dynamic gaps).  A row joins the open
     session when its time is at most the largest ``time + gap`` seen so far.  ``partial_aggs`` are
     aggregates over rows (named), ``final_aggs`` merge them over partial sessions.  ``block(col)``
-    and ``partial_block(col)`` give the time blocks for rows and for partial sessions.
+    gives the time block of a timestamp column.  Per-row gaps need ``longest_gap``, a duration
+    string that none of them exceeds.
 
     The result has ``keys``, ``session_start`` (first time), ``session_end`` (largest time + gap)
     and the final aggregates.
     """
+    if longest_gap is None:
+        if isinstance(gap, Column):
+            raise ValueError("per-row gaps need longest_gap")
+        longest_gap = gap
     keys = list(keys)
     rows = df.withColumn("_blk", block(ts))
     partial = rows.groupBy(*keys, "_blk", F.session_window(F.col(ts), gap).alias("_sw")).agg(*partial_aggs)
-    partial = partial.withColumn("_ps", F.col("_sw.start")).withColumn("_pe", F.col("_sw.end")).drop("_sw", "_blk")
-
-    ends = running_aggregates(partial, keys, ["_ps"], [("_max_end", "max", "_pe")], partial_block("_ps"), with_previous=True)
-    flagged = ends.withColumn(
-        "_new", (F.col("_max_end_prev").isNull() | (F.col("_ps") > F.col("_max_end_prev"))).cast("long")
-    ).drop("_max_end", "_max_end_prev")
-    numbered = running_aggregates(flagged, keys, ["_ps"], [("_sid", "sum", "_new")], partial_block("_ps"))
-    return numbered.groupBy(*keys, "_sid").agg(
+    partial = partial.withColumn("_ps", F.col("_sw.start")).withColumn("_pe", F.col("_sw.end")).drop("_sw")
+
+    # Rows of earlier blocks reach less than the longest gap into this one.
+    reached_from = partial.withColumn("_from", F.col("_ps") - F.lit(longest_gap).cast("interval"))
+    inside = (block("_from") == F.col("_blk")) & (block("_pe") == F.col("_blk"))
+    grouped = reached_from.withColumn("_group", F.when(inside, F.col("_blk"))).drop("_from", "_blk")
+
+    # All steps below share the grouping by key and _group, so partial sessions are shuffled once.
+    by_start = Window.partitionBy(*keys, "_group").orderBy("_ps")
+    earlier_end = F.max("_pe").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = grouped.withColumn("_new", F.coalesce(F.col("_ps") > earlier_end, F.lit(True)).cast("long"))
+    numbered = flagged.withColumn("_sid", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_group", "_sid").agg(
         F.min("_ps").alias("session_start"), F.max("_pe").alias("session_end"), *final_aggs
-    ).drop("_sid")
+    ).drop("_group", "_sid")

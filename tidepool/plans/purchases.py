@@ -25,7 +25,6 @@ PURCHASES = "purchase_log"
 # bounds the rows one task handles for a single buyer.
 SEQ_BLOCK = 1 << 20
 HOUR_BLOCK = 3600
-DAY_BLOCK = 86400
 
 def _price():
     """The 32-bit price widened to double before any sum."""
@@ -70,7 +69,6 @@ def purchases_session_sum(spark: SparkSession, data_dir: str, block_seconds: int
         partial_aggs=[F.sum(_price()).alias("total"), F.count(F.lit(1)).alias("n")],
         final_aggs=[F.sum("total").alias("total"), F.sum("n").alias("n")],
         block=lambda c: time_block(c, block_seconds),
-        partial_block=lambda c: time_block(c, DAY_BLOCK),
     ).select("name", "session_start", "session_end", "total", "n")
 
 
@@ -85,7 +83,7 @@ def purchases_session_dynamic(spark: SparkSession, data_dir: str, block_seconds:
         partial_aggs=[F.count(F.lit(1)).alias("n")],
         final_aggs=[F.sum("n").alias("n")],
         block=lambda c: time_block(c, block_seconds),
-        partial_block=lambda c: time_block(c, DAY_BLOCK),
+        longest_gap="12 minutes",
     ).select("name", "session_start", "session_end", "n")
 
 

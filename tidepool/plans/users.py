@@ -264,7 +264,6 @@ def user_session_counts(spark: SparkSession, data_dir: str, gap: str = "5 minute
         partial_aggs=[F.count(F.lit(1)).alias("events")],
         final_aggs=[F.sum("events").alias("events")],
         block=lambda c: time_block(c, block_seconds),
-        partial_block=lambda c: time_block(c, DAY_BLOCK),
     ).select("userId", "session_start", "session_end", "events")
 
 
@@ -283,7 +282,6 @@ def enriched_user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 mi
         ],
         final_aggs=[F.sum("events").alias("events"), F.max_by("countryCode", "_last").alias("countryCode")],
         block=lambda c: time_block(c, block_seconds),
-        partial_block=lambda c: time_block(c, DAY_BLOCK),
     )
     enriched = enrich_with_latest(sessions, latest_countries(spark, data_dir))
     return enriched.select("userId", "session_start", "session_end", "countryCode", "countryName", "events")
