@@ -84,7 +84,7 @@ def test_sessions_across_blocks(spark):
     ]
     df = spark.createDataFrame(rows, "key string, t long, gap long").withColumn("ts", F.timestamp_seconds("t"))
     gap = F.concat(F.col("gap").cast("string"), F.lit(" seconds"))
-    count, total = [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")]
+    count, total = [F.count(F.lit(1)).alias("n")], {"n": F.sum("n")}
     out = sessionize(df, ["key"], "ts", gap, count, total, lambda c: time_block(c, 10), longest_gap="30 seconds")
     got = out.select("key", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "n").collect()
     assert sorted(map(tuple, got), key=str) == sorted(

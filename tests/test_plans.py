@@ -45,7 +45,13 @@ def test_per_key_windows_are_partitioned(spark, odd_dir):
 
 
 def test_sessions_shuffle_rows_and_partial_sessions_once(spark, odd_dir):
-    text = plan_text(purchases.purchases_session_dynamic(spark, odd_dir))
-    # removing copies, rows by block, partial sessions
-    assert text.count("Exchange hashpartitioning") == 3
-    assert "Join" not in text
+    for job in (purchases.purchases_session_sum, purchases.purchases_session_dynamic):
+        text = plan_text(job(spark, odd_dir))
+        # removing copies, rows by block, partial sessions
+        assert text.count("Exchange hashpartitioning") == 3, job.__name__
+        assert "Join" not in text, job.__name__
+
+
+def test_sessions_are_merged_without_hash_tables(spark, odd_dir):
+    last_stage = plan_text(purchases.purchases_session_sum(spark, odd_dir)).split("Exchange")[0]
+    assert "Window" in last_stage and "HashAggregate" not in last_stage

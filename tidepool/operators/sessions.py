purchases_session_sum: merge partial sessions without hash tables

Symptom: The query shuffled over twenty times what it read. Since partial sessions are shuffled only once that is settled, but the tasks that merge them took more memory than before.
Evidence: Over 3 million purchases (0.04 GB) it wrote 929 MB of shuffle data and read 945 MB; with partial sessions shuffled once, 258 MB each. The largest task went from 103 to 109 MB, as the last stage built two hash tables of all sessions.
Fix: A window over each session merges its partials, and the first of them is kept. sessionize takes final_aggs as a mapping of column names to aggregates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 984 -> 502 s, shuffle 7.97 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 4206 -> 1857 s, shuffle 43.50 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 2.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 966 -> 496 s, shuffle 7.03 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.36 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -13,7 +13,7 @@ their number depends on the blocks and the gap, not on how many rows the key has
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def sessionize(
     ts: str,
     gap: str | Column,
     partial_aggs: Sequence[Column],
-    final_aggs: Sequence[Column],
+    final_aggs: Mapping[str, Column],
     block: Callable[[str], Column],
     longest_gap: str | None = None,
 ) -> DataFrame:
@@ -33,9 +33,9 @@ def sessionize(
 
     ``gap`` is a duration string or a per-row interval column (dynamic gaps).  A row joins the open
     session when its time is at most the largest ``time + gap`` seen so far.  ``partial_aggs`` are
-    aggregates over rows (named), ``final_aggs`` merge them over partial sessions.  ``block(col)``
-    gives the time block of a timestamp column.  Per-row gaps need ``longest_gap``, a duration
-    string that none of them exceeds.
+    aggregates over rows (named), ``final_aggs`` merge them over partial sessions: an aggregate for
+    each column of the result.  ``block(col)`` gives the time block of a timestamp column.  Per-row
+    gaps need ``longest_gap``, a duration string that none of them exceeds.
 
     The result has ``keys``, ``session_start`` (first time), ``session_end`` (largest time + gap)
     and the final aggregates.
@@ -54,11 +54,18 @@ def sessionize(
     inside = (block("_from") == F.col("_blk")) & (block("_pe") == F.col("_blk"))
     grouped = reached_from.withColumn("_group", F.when(inside, F.col("_blk"))).drop("_from", "_blk")
 
-    # All steps below share the grouping by key and _group, so partial sessions are shuffled once.
+    # The windows below share the grouping by key and _group, so partial sessions are shuffled once.
     by_start = Window.partitionBy(*keys, "_group").orderBy("_ps")
     earlier_end = F.max("_pe").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     flagged = grouped.withColumn("_new", F.coalesce(F.col("_ps") > earlier_end, F.lit(True)).cast("long"))
     numbered = flagged.withColumn("_sid", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return numbered.groupBy(*keys, "_group", "_sid").agg(
-        F.min("_ps").alias("session_start"), F.max("_pe").alias("session_end"), *final_aggs
-    ).drop("_group", "_sid")
+    # Most sessions are a single partial: windows sort them, which takes less memory than hash tables of them all.
+    session = Window.partitionBy(*keys, "_group", "_sid")
+    merged = numbered.select(
+        *keys,
+        "_new",
+        F.col("_ps").alias("session_start"),
+        F.max("_pe").over(session).alias("session_end"),
+        *[agg.over(session).alias(name) for name, agg in final_aggs.items()],
+    )
+    return merged.filter(F.col("_new") == 1).drop("_new")

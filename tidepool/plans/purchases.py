@@ -67,7 +67,7 @@ def purchases_session_sum(spark: SparkSession, data_dir: str, block_seconds: int
         ts="ts",
         gap="5 seconds",
         partial_aggs=[F.sum(_price()).alias("total"), F.count(F.lit(1)).alias("n")],
-        final_aggs=[F.sum("total").alias("total"), F.sum("n").alias("n")],
+        final_aggs={"total": F.sum("total"), "n": F.sum("n")},
         block=lambda c: time_block(c, block_seconds),
     ).select("name", "session_start", "session_end", "total", "n")
 
@@ -81,7 +81,7 @@ def purchases_session_dynamic(spark: SparkSession, data_dir: str, block_seconds:
         ts="ts",
         gap=gap,
         partial_aggs=[F.count(F.lit(1)).alias("n")],
-        final_aggs=[F.sum("n").alias("n")],
+        final_aggs={"n": F.sum("n")},
         block=lambda c: time_block(c, block_seconds),
         longest_gap="12 minutes",
     ).select("name", "session_start", "session_end", "n")

@@ -262,7 +262,7 @@ def user_session_counts(spark: SparkSession, data_dir: str, gap: str = "5 minute
         ts="timestamp",
         gap=gap,
         partial_aggs=[F.count(F.lit(1)).alias("events")],
-        final_aggs=[F.sum("events").alias("events")],
+        final_aggs={"events": F.sum("events")},
         block=lambda c: time_block(c, block_seconds),
     ).select("userId", "session_start", "session_end", "events")
 
@@ -280,7 +280,7 @@ def enriched_user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 mi
             F.max_by("countryCode", "_ord").alias("countryCode"),
             F.max("_ord").alias("_last"),
         ],
-        final_aggs=[F.sum("events").alias("events"), F.max_by("countryCode", "_last").alias("countryCode")],
+        final_aggs={"events": F.sum("events"), "countryCode": F.max_by("countryCode", "_last")},
         block=lambda c: time_block(c, block_seconds),
     )
     enriched = enrich_with_latest(sessions, latest_countries(spark, data_dir))
