@@ -55,3 +55,10 @@ def test_sessions_shuffle_rows_and_partial_sessions_once(spark, odd_dir):
 def test_sessions_are_merged_without_hash_tables(spark, odd_dir):
     last_stage = plan_text(purchases.purchases_session_sum(spark, odd_dir)).split("Exchange")[0]
     assert "Window" in last_stage and "HashAggregate" not in last_stage
+
+
+def test_user_events_are_shuffled_before_they_are_aggregated(spark, odd_dir):
+    text = plan_text(users.enriched_user_sessions(spark, odd_dir))
+    by_user = re.findall(r"Exchange hashpartitioning\(userId.*\n\W*(\w+)", text)
+    # partial sessions, then events as rows
+    assert len(by_user) == 2 and by_user[1] in ("Project", "Filter")

@@ -112,3 +112,29 @@ def test_user_sessions(spark, odd_dir, events):
             cur[2] += 1
     got = {(r["userId"], r["session_start"]): [r["session_start"], r["session_end"], r["events"]] for r in rows_of(U.user_session_counts(spark, odd_dir, block_seconds=600))}
     assert got == exp
+
+
+def test_enriched_sessions_take_the_last_event(spark, tmp_path):
+    def write(name, messages):
+        rows = [(name, p, o, None, bytearray(body.encode()), dt.datetime(2024, 5, 1, 9, minute), 0) for p, o, minute, body in messages]
+        schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, timestampType int"
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    # made-up messages: partition, offset, minute, body
+    write("country_feed", [(0, 0, 0, '{"countryCode": "AA", "countryName": "Aland"}'), (0, 1, 1, '{"countryCode": "BB", "countryName": "Bland"}')])
+    write("user_feed", [
+        (0, 0, 1, '{"userId": "eel", "countryCode": "AA"}'),
+        (1, 0, 20, '{"userId": "eel", "countryCode": "BB"}'),  # the last: same time, higher partition
+        (1, 0, 20, '{"userId": "eel", "countryCode": "BB"}'),  # a copy
+        (0, 9, 20, '{"userId": "eel", "countryCode": "AA"}'),
+        (0, 1, 1, '{"userId": "cod", "countryCode": "AA"}'),
+        (0, 2, 2, '{"userId": "cod"}'),  # the last has no country
+        (0, 3, 3, '{"userId": "ray", "countryCode": "AA"}'),
+        (0, 4, 40, '{"userId": "ray", "countryCode": "ZZ"}'),  # a new session, in a country without a name
+        (0, 5, 5, '{"countryCode": "AA"}'),
+    ])
+    for block_seconds in (3600, 60):
+        found = U.enriched_user_sessions(spark, str(tmp_path), block_seconds=block_seconds).collect()
+        assert sorted((r.userId, r.session_start.minute, r.countryCode, r.countryName, r.events) for r in found) == [
+            ("cod", 1, None, "Unknown", 2), ("eel", 1, "BB", "Bland", 3), ("ray", 3, "AA", "Aland", 1), ("ray", 40, "ZZ", "Unknown", 1),
+        ]

enriched_user_sessions: shuffle user events as rows

Symptom: The query shuffled over fifteen times what it read, and parsed the JSON of every event three times.
Evidence: Over 1.5 million events (0.03 GB) it wrote 498 MB of shuffle data and read 607 MB. With partial sessions shuffled once these were 159 MB each, 67 MB of it events as aggregates that hold their place in the topic twice.
Fix: Events are shuffled by user and hour as they are and aggregated afterwards, with one struct for the last event and its country. This is the new option shuffle_rows of sessionize.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1233 -> 550 s, shuffle 4.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 117 -> 109 MB; at 6 GB of input CPU 5130 -> 2062 s, shuffle 25.66 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 189 -> 113 MB; with hot keys, at 1 GB of input CPU 1267 -> 534 s, shuffle 4.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -28,6 +28,7 @@ def sessionize(
     final_aggs: Mapping[str, Column],
     block: Callable[[str], Column],
     longest_gap: str | None = None,
+    shuffle_rows: bool = False,
 ) -> DataFrame:
     """Group rows into sessions per key.
 
@@ -35,7 +36,9 @@ def sessionize(
     session when its time is at most the largest ``time + gap`` seen so far.  ``partial_aggs`` are
     aggregates over rows (named), ``final_aggs`` merge them over partial sessions: an aggregate for
     each column of the result.  ``block(col)`` gives the time block of a timestamp column.  Per-row
-    gaps need ``longest_gap``, a duration string that none of them exceeds.
+    gaps need ``longest_gap``, a duration string that none of them exceeds.  With ``shuffle_rows``
+    rows are shuffled as they are and aggregated afterwards, which is less data when
+    ``partial_aggs`` hold structs or text.
 
     The result has ``keys``, ``session_start`` (first time), ``session_end`` (largest time + gap)
     and the final aggregates.
@@ -46,6 +49,8 @@ def sessionize(
         longest_gap = gap
     keys = list(keys)
     rows = df.withColumn("_blk", block(ts))
+    if shuffle_rows:
+        rows = rows.repartition(*keys, "_blk")
     partial = rows.groupBy(*keys, "_blk", F.session_window(F.col(ts), gap).alias("_sw")).agg(*partial_aggs)
     partial = partial.withColumn("_ps", F.col("_sw.start")).withColumn("_pe", F.col("_sw.end")).drop("_sw")
 

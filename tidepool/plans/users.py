@@ -269,20 +269,18 @@ def user_session_counts(spark: SparkSession, data_dir: str, gap: str = "5 minute
 
 def enriched_user_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes", block_seconds: int = HOUR_BLOCK) -> DataFrame:
     """User sessions (30-minute gap) with the country of the session's last event and its name."""
-    events = identified_events(spark, data_dir).withColumn("_ord", F.struct("timestamp", "partition", "offset"))
+    # The greatest of these is the last event, and carries its country.
+    event = F.struct("timestamp", "partition", "offset", "countryCode")
     sessions = sessionize(
-        events,
+        identified_events(spark, data_dir),
         keys=["userId"],
         ts="timestamp",
         gap=gap,
-        partial_aggs=[
-            F.count(F.lit(1)).alias("events"),
-            F.max_by("countryCode", "_ord").alias("countryCode"),
-            F.max("_ord").alias("_last"),
-        ],
-        final_aggs={"events": F.sum("events"), "countryCode": F.max_by("countryCode", "_last")},
+        partial_aggs=[F.count(F.lit(1)).alias("events"), F.max(event).alias("last")],
+        final_aggs={"events": F.sum("events"), "last": F.max("last")},
         block=lambda c: time_block(c, block_seconds),
-    )
+        shuffle_rows=True,
+    ).withColumn("countryCode", F.col("last.countryCode")).drop("last")
     enriched = enrich_with_latest(sessions, latest_countries(spark, data_dir))
     return enriched.select("userId", "session_start", "session_end", "countryCode", "countryName", "events")
 
